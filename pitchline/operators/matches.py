@@ -49,8 +49,8 @@ def scored_matches(df: DataFrame, need_week: bool = False, extra: list[str] | No
     Team names are trimmed, case kept.
     """
     extra = extra or []
-    base = distinct_records(df, ["competition", "event", "matchweek",
-                                 "team1_name", "team2_name", *extra])
+    needed = ["competition", "event", "matchweek", "team1_name", "team2_name"]
+    base = distinct_records(df, needed + [c for c in extra if c not in needed])
     out = (base.where(F.col("competition").isNotNull())
                .withColumn("_g", scores.strict_goals(F.col("event")))
                .where(F.col("_g").isNotNull())
