@@ -56,7 +56,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return _norm(tuple(v))
     if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
