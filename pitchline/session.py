@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,18 +35,22 @@ def checkpoint_root(spark: SparkSession, explicit: str | None = None) -> str:
     """The shared folder for checkpoints and lineage cuts.
 
     An explicit argument wins; otherwise the cluster's ``spark.checkpoint.dir``
-    is used. There is deliberately no machine-local fallback: executors on
-    other hosts could not read it.
+    (or the context's checkpoint folder) is used. Only a local-mode session,
+    whose executors share one machine, may fall back to a fresh temporary
+    folder; on a cluster a missing setting is an error, since executors on
+    other hosts could not read a machine-local folder.
     """
     if explicit:
         return explicit.rstrip("/")
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "no checkpoint location: pass one or set spark.checkpoint.dir "
-            "to a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                "no checkpoint location: pass one or set spark.checkpoint.dir "
+                "to a folder every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pitchline-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
