@@ -104,13 +104,18 @@ def lineup_sides(df: DataFrame) -> DataFrame:
                        F.inline(F.array(side1, side2)))
 
 
-def stat_sides(df: DataFrame) -> DataFrame:
-    """Every row's two sides as (team_names, stat), copies included, one scan."""
-    side1 = F.struct(scores.offside_name(F.col("team1_name")).alias("team_names"),
-                     F.col("team1_stat").alias("stat"))
-    side2 = F.struct(scores.offside_name(F.col("team2_name")).alias("team_names"),
-                     F.col("team2_stat").alias("stat"))
-    return df.select(F.inline(F.array(side1, side2)))
+def stat_sides(df: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Every row's two sides as (team_names, stat), copies included, one scan.
+
+    With ``fields`` only those statistics are carried (as top-level columns),
+    so the Parquet scan reads just those nested fields.
+    """
+    def side(i: int):
+        name = scores.offside_name(F.col(f"team{i}_name")).alias("team_names")
+        if fields is None:
+            return F.struct(name, F.col(f"team{i}_stat").alias("stat"))
+        return F.struct(name, *[F.col(f"team{i}_stat.{f}").alias(f) for f in fields])
+    return df.select(F.inline(F.array(side(1), side(2))))
 
 
 def feed_parts(df: DataFrame, with_week: bool = True) -> DataFrame:

@@ -118,7 +118,20 @@ def duplicate_key_report(landing: DataFrame, prefix: str = DEFAULT_PREFIX) -> Da
 
 def consolidate_landing_documents(landing: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """One record per valid key: the occurrence in the greatest path, later position winning."""
-    members = _valid_members(landing, prefix)
+    return consolidate_decoded(_decoded(landing, prefix))
+
+
+def decoded_documents(landing: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Selected live files with their decoded members (null when undecodable)."""
+    return _decoded(landing, prefix)
+
+
+def consolidate_decoded(decoded: DataFrame) -> DataFrame:
+    """Consolidation over :func:`decoded_documents` output."""
+    members = (decoded.where(F.col("members").isNotNull())
+               .select("file_path", F.inline("members"))
+               .select("file_path", "position", F.col("key").alias("match_key"), F.col("value").alias("record"))
+               .where(J.valid_match_key(F.col("match_key"))))
     winners = members.groupBy("match_key").agg(
         F.max_by(F.struct("file_path", "record"), F.struct("file_path", "position")).alias("w"))
     return winners.select("match_key", F.col("w.file_path").alias("source_file"),
@@ -139,12 +152,17 @@ def stage_consolidated(consolidated: DataFrame, staged_path: str, single_file: b
     ``single_file`` only for small batches: it funnels the rows through one
     task. An empty selection writes nothing. Returns the number of lines.
     """
-    ordered = consolidated.orderBy(*key_order(F.col("match_key"))).select(F.col("record").alias("value"))
-    if single_file:
-        ordered = ordered.coalesce(1)
-    lines = consolidated.count()
-    if lines:
-        ordered.write.mode("overwrite").text(staged_path)
+    # one row per match key; kept so the count and the write decode once
+    kept = consolidated.persist()
+    try:
+        lines = kept.count()
+        if lines:
+            ordered = kept.orderBy(*key_order(F.col("match_key"))).select(F.col("record").alias("value"))
+            if single_file:
+                ordered = ordered.coalesce(1)
+            ordered.write.mode("overwrite").text(staged_path)
+    finally:
+        kept.unpersist()
     return lines
 
 

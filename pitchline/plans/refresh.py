@@ -38,7 +38,9 @@ def refresh_match_reports(spark: SparkSession, landing: DataFrame, match_table:
                           reports_root: str, staging_root: str,
                           prefix: str = L.DEFAULT_PREFIX) -> dict[str, str]:
     """Run the pipeline; returns the paths of the tables it wrote."""
-    consumed = L.retire_consumed_files(landing, prefix)
+    # documents are decoded once and reused for the merge and the consumed list
+    decoded = L.decoded_documents(landing, prefix).persist()
+    consumed = decoded.where(F.col("members").isNotNull()).select("file_path", "generation")
     # order-independent digest of the consumed (path, generation) set
     fingerprint = consumed.agg(F.coalesce(F.bit_xor(F.xxhash64("file_path", "generation")),
                                           F.lit(0).cast("bigint"))).first()[0]
@@ -47,7 +49,7 @@ def refresh_match_reports(spark: SparkSession, landing: DataFrame, match_table:
         spark.read.parquet(loads).where(F.col("fingerprint") == fingerprint).limit(1).count() > 0
     outputs = {"match_table": match_table}
     if not already:
-        merged = L.consolidate_landing_documents(landing, prefix)
+        merged = L.consolidate_decoded(decoded)
         last = spark.read.parquet(match_table).agg(F.max("batch_id")).first()[0] \
             if _path_exists(spark, match_table) else None
         batch_id = (last or 0) + 1
@@ -62,6 +64,7 @@ def refresh_match_reports(spark: SparkSession, landing: DataFrame, match_table:
              .write.mode("append").parquet(loads)
         consumed.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
                 .write.mode("append").parquet(f"{staging_root}/retired")
+    decoded.unpersist()
     matches = spark.read.parquet(match_table)
     for name, report in R.build_reports(matches).items():
         path = f"{reports_root}/{name}"
