@@ -17,6 +17,8 @@ on the same inventory does not append the same matches twice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,10 +68,15 @@ def refresh_match_reports(spark: SparkSession, landing: DataFrame, match_table:
                 .write.mode("append").parquet(f"{staging_root}/retired")
     decoded.unpersist()
     matches = spark.read.parquet(match_table)
-    for name, report in R.build_reports(matches).items():
-        path = f"{reports_root}/{name}"
-        R.save_report(report, path)
-        outputs[name] = path
+    reports = R.build_reports(matches)
+    # the four reports are independent jobs; submitting them together lets
+    # their stages share the cluster instead of queueing one after another
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        jobs = {name: pool.submit(R.save_report, report, f"{reports_root}/{name}")
+                for name, report in reports.items()}
+        for name, job in jobs.items():
+            job.result()
+            outputs[name] = f"{reports_root}/{name}"
     outputs["retired"] = f"{staging_root}/retired"
     return outputs
 
