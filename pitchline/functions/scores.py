@@ -60,6 +60,16 @@ def part_goals(part: Column) -> Column:
     return F.substring(part, -1, 1).cast("bigint")
 
 
+def clean_part_team(part: Column) -> Column:
+    """Team of a part without its trailing score, trimmed (the ``clean`` reading)."""
+    return F.trim(F.regexp_replace(part, r"\s*[0-9]+$", ""))
+
+
+def clean_part_goals(part: Column) -> Column:
+    """The whole trailing number of a part (the ``clean`` reading)."""
+    return F.regexp_extract(part, r"([0-9]+)$", 1).try_cast("bigint")
+
+
 def feed_week(matchweek: Column) -> Column:
     """Last two characters of ``matchweek``, trimmed, as an integer (or null)."""
     text = F.trim(F.substring(matchweek, -2, 2))

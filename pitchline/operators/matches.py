@@ -118,22 +118,35 @@ def stat_sides(df: DataFrame, fields: list[str] | None = None) -> DataFrame:
     return df.select(F.inline(F.array(side(1), side(2))))
 
 
-def feed_parts(df: DataFrame, with_week: bool = True) -> DataFrame:
+def feed_parts(df: DataFrame, with_week: bool = True, clean: bool = False,
+               strict: bool = False) -> DataFrame:
     """The feed reading of every row, copies included: one row per score part.
 
     Columns: team_name, goals (+ game_week). Unreadable rows add nothing; with
     ``with_week`` a non-null matchweek that does not parse also drops the row.
+
+    ``clean`` trims team names, removes only the trailing score and reads it
+    whole (so a 12 counts 12 and 'Fir 04 2' stays 'Fir 04'). ``strict`` raises
+    on the first unreadable row instead of skipping it.
     """
     cols = ["event", "matchweek"] if with_week else ["event"]
-    base = df.select(*cols).where(scores.feed_readable(F.col("event")))
+    ok = scores.feed_readable(F.col("event"))
     if with_week:
-        base = base.where(scores.feed_week_ok(F.col("matchweek")))
+        ok = ok & scores.feed_week_ok(F.col("matchweek"))
+    base = df.select(*cols)
+    if strict:
+        base = base.where(F.when(ok, F.lit(True)).otherwise(
+            F.raise_error(F.lit("match row without a readable final score or week"))))
+    else:
+        base = base.where(ok)
     exploded = base.select(
         *([scores.feed_week(F.col("matchweek")).alias("game_week")] if with_week else []),
         F.explode(scores.score_parts(F.col("event"))).alias("_part"))
-    return exploded.select(scores.part_team(F.col("_part")).alias("team_name"),
-                           *(["game_week"] if with_week else []),
-                           scores.part_goals(F.col("_part")).alias("goals"))
+    part = F.col("_part")
+    team = scores.clean_part_team(part) if clean else scores.part_team(part)
+    goals = scores.clean_part_goals(part) if clean else scores.part_goals(part)
+    return exploded.select(team.alias("team_name"), *(["game_week"] if with_week else []),
+                           goals.alias("goals"))
 
 
 def unreadable_matches(df: DataFrame, with_week: bool = True) -> DataFrame:

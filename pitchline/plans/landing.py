@@ -55,6 +55,15 @@ def discover_landing_files(landing: DataFrame, prefix: str = DEFAULT_PREFIX) ->
                           ["file_path", "file_name", "generation", "size_bytes", "updated_at"])
 
 
+def from_manifest(landing: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Only the object versions a discovery run listed; later arrivals wait.
+
+    A semi-join on (file_path, generation); adaptive execution broadcasts the
+    manifest when its measured size is small and shuffles it otherwise.
+    """
+    return landing.join(manifest.select("file_path", "generation"), ["file_path", "generation"], "left_semi")
+
+
 def discover_landing_files_sql(prefix: str = DEFAULT_PREFIX) -> str:
     return f"""
 SELECT file_path, arg_max(file_name, generation) AS file_name, max(generation) AS generation,

@@ -123,3 +123,28 @@ def test_other_prefix_is_ignored_and_retired_files_are_consumed_ones(spark):
     land = landing_frame(spark)
     retired = {r.file_path for r in L.retire_consumed_files(land, "feed_").collect()}
     assert retired == {"landing/feed_01.json", "landing/feed_02.json"}
+
+
+def _one_match(spark, line, week="Matchweek 1"):
+    # a made-up match row with only the fields the score reading uses
+    return spark.createDataFrame([([line], week)], "event array<string>, matchweek string")
+
+
+def test_feed_reading_edge_cases(spark):
+    from pitchline.operators.matches import feed_parts
+    rows = feed_parts(_one_match(spark, "Match ends, Ash 12, Birch 10.")).collect()
+    assert [(r.team_name, r.goals) for r in rows] == [(" Ash", 2), (" Birch", 0)]
+    rows = feed_parts(_one_match(spark, "Match ends, Ash 12, Birch 10."), clean=True).collect()
+    assert [(r.team_name, r.goals) for r in rows] == [("Ash", 12), ("Birch", 10)]
+    rows = feed_parts(_one_match(spark, "Match ends, Fir 04 2, Birch 1.")).collect()
+    assert [(r.team_name, r.goals) for r in rows] == [(" Fir", 2), (" Birch", 1)]
+    rows = feed_parts(_one_match(spark, "Match ends, Fir 04 2, Birch 1."), clean=True).collect()
+    assert [r.team_name for r in rows] == ["Fir 04", "Birch"]
+    assert feed_parts(_one_match(spark, "Match ends, St. Oak 1, Birch 0.")).count() == 0
+    assert feed_parts(_one_match(spark, "Abandoned")).count() == 0
+
+
+def test_strict_reading_raises_on_unreadable_rows(spark):
+    from pitchline.operators.matches import feed_parts
+    with pytest.raises(Exception):
+        feed_parts(_one_match(spark, "Match postponed."), strict=True).collect()

@@ -224,3 +224,12 @@ def test_infer_presence_and_kinds(spark, folder):
     if "team1_stat.possession" in got:
         assert got["team1_stat.possession"].inferred_type == "double"
     assert got["event"].inferred_type == "array<string>"
+
+
+def test_manifest_keeps_listed_versions_only(spark):
+    from pyspark.sql import functions as F
+    land = spark.read.parquet(f"{data_root()}/odd/landing_files.parquet")
+    manifest = L.discover_landing_files(land).where(F.col("file_path").contains("mw0"))
+    kept = L.from_manifest(land, manifest)
+    assert {tuple(r) for r in kept.select("file_path", "generation").collect()} == \
+        {tuple(r) for r in manifest.select("file_path", "generation").collect()}
