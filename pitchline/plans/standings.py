@@ -446,3 +446,48 @@ side_goal_split_from_dir = _from_dir(side_goal_split)
 goals_by_week_vector_from_dir = _from_dir(goals_by_week_vector)
 missing_fixtures_from_dir = _from_dir(missing_fixtures)
 competition_summary_from_dir = _from_dir(competition_summary)
+
+
+# --------------------------------------------------------- team season summary
+
+SEASON_STATS = ["shots", "shots_on_target", "corners", "fouls", "yellow_cards", "red_cards"]
+
+
+def team_season_summary(df: DataFrame) -> DataFrame:
+    """One dashboard row per competition and team: table line plus statistic totals.
+
+    The table line is :func:`league_standings`; the statistics are summed over
+    the same distinct records (copies once), per trimmed team name, from the
+    sides whose stat struct is present. Teams without scored matches have no
+    table line and are left out.
+    """
+    table = league_standings(df).select("competition", "team", "position", "points", "played",
+                                        "goal_diff")
+    recs = M.distinct_records(df, ["competition", "team1_name", "team2_name", "team1_stat", "team2_stat"])
+    sides = recs.where(F.col("competition").isNotNull()).select("competition", F.inline(F.array(
+        F.struct(F.trim("team1_name").alias("team"), F.col("team1_stat").alias("s")),
+        F.struct(F.trim("team2_name").alias("team"), F.col("team2_stat").alias("s")))))
+    stats = sides.groupBy("competition", "team").agg(
+        *[F.sum(F.col(f"s.{c}")).alias(c) for c in SEASON_STATS],
+        F.avg(F.col("s.possession")).alias("avg_possession"))
+    on = (table["competition"] == stats["competition"]) & table["team"].eqNullSafe(stats["team"])
+    return table.join(stats, on, "left").select(
+        table["competition"], table["team"], "position", "points", "played", "goal_diff",
+        *[stats[c] for c in SEASON_STATS], stats["avg_possession"])
+
+
+TEAM_SEASON_SUMMARY_SQL = r"""
+WITH tbl AS (SELECT competition, team, position, points, played, goal_diff FROM (""" + LEAGUE_STANDINGS_SQL + r""")),
+d2 AS (SELECT DISTINCT competition, event, matchweek, team1_name, team1_startings, team1_stat,
+              team2_name, team2_startings, team2_stat FROM match_stats WHERE competition IS NOT NULL),
+s AS (SELECT competition, trim(team1_name) AS team, team1_stat AS st FROM d2
+      UNION ALL SELECT competition, trim(team2_name), team2_stat FROM d2),
+agg AS (SELECT competition, team, """ + ", ".join(
+    f"CAST(sum(st.{c}) AS BIGINT) AS {c}" for c in SEASON_STATS) + r""",
+        avg(st.possession) AS avg_possession FROM s GROUP BY ALL)
+SELECT tbl.competition, tbl.team, tbl.position, tbl.points, tbl.played, tbl.goal_diff, """ + ", ".join(
+    f"agg.{c}" for c in SEASON_STATS) + r""", agg.avg_possession
+FROM tbl LEFT JOIN agg ON tbl.competition = agg.competition AND tbl.team IS NOT DISTINCT FROM agg.team
+"""
+
+team_season_summary_from_dir = _from_dir(team_season_summary)
