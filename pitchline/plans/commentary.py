@@ -7,12 +7,12 @@ string functions, so everything stays inside generated JVM code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.functions import scores
 from pitchline.operators import matches as M
-from pitchline.sources.tables import match_stats
+from pitchline.sources.tables import over_table
 
 # Kinds of commentary line, tested in this order; the first that applies wins.
 LINE_KINDS = [
@@ -224,17 +224,11 @@ FROM m WHERE contains(after, ')') GROUP BY ALL
 """
 
 
-def _from_dir(fn):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(match_stats(spark, data_dir))
-    run.__name__ = f"{fn.__name__}_from_dir"
-    run.__doc__ = f"Run :func:`{fn.__name__}` over ``match_stats`` of a data folder."
-    return run
 
 
-commentary_event_counts_from_dir = _from_dir(commentary_event_counts)
-score_commentary_consistency_from_dir = _from_dir(score_commentary_consistency)
-offside_count_mismatches_from_dir = _from_dir(offside_count_mismatches)
-outlier_matches_from_dir = _from_dir(outlier_matches)
-top_scorers_from_commentary_from_dir = _from_dir(top_scorers_from_commentary)
-player_discipline_from_dir = _from_dir(player_discipline)
+commentary_event_counts_from_dir = over_table(commentary_event_counts)
+score_commentary_consistency_from_dir = over_table(score_commentary_consistency)
+offside_count_mismatches_from_dir = over_table(offside_count_mismatches)
+outlier_matches_from_dir = over_table(outlier_matches)
+top_scorers_from_commentary_from_dir = over_table(top_scorers_from_commentary)
+player_discipline_from_dir = over_table(player_discipline)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.functions import json_text as J
-from pitchline.sources.tables import arrival_events, landing_files
+from pitchline.sources.tables import over_table, arrival_events, landing_files
 
 DEFAULT_PREFIX = "feed_"
 
@@ -301,23 +301,17 @@ SELECT 'no_object', * FROM (SELECT * FROM n EXCEPT SELECT * FROM s)
 
 # ------------------------------------------------------- folder entry points
 
-def _landing_from_dir(fn):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(landing_files(spark, data_dir))
-    run.__name__ = f"{fn.__name__}_from_dir"
-    run.__doc__ = f"Run :func:`{fn.__name__}` over ``landing_files`` of a data folder."
-    return run
-
-
-discover_landing_files_from_dir = _landing_from_dir(discover_landing_files)
-decode_landing_documents_from_dir = _landing_from_dir(decode_landing_documents)
-quarantine_landing_files_from_dir = _landing_from_dir(quarantine_landing_files)
-duplicate_key_report_from_dir = _landing_from_dir(duplicate_key_report)
-consolidate_landing_documents_from_dir = _landing_from_dir(consolidate_landing_documents)
-retire_consumed_files_from_dir = _landing_from_dir(retire_consumed_files)
-upsert_matches_by_arrival_from_dir = _landing_from_dir(upsert_matches_by_arrival)
-rewritten_landing_paths_from_dir = _landing_from_dir(rewritten_landing_paths)
-landing_backlog_from_dir = _landing_from_dir(landing_backlog)
+
+
+discover_landing_files_from_dir = over_table(discover_landing_files, "landing_files")
+decode_landing_documents_from_dir = over_table(decode_landing_documents, "landing_files")
+quarantine_landing_files_from_dir = over_table(quarantine_landing_files, "landing_files")
+duplicate_key_report_from_dir = over_table(duplicate_key_report, "landing_files")
+consolidate_landing_documents_from_dir = over_table(consolidate_landing_documents, "landing_files")
+retire_consumed_files_from_dir = over_table(retire_consumed_files, "landing_files")
+upsert_matches_by_arrival_from_dir = over_table(upsert_matches_by_arrival, "landing_files")
+rewritten_landing_paths_from_dir = over_table(rewritten_landing_paths, "landing_files")
+landing_backlog_from_dir = over_table(landing_backlog, "landing_files")
 
 
 def reconcile_arrivals_with_landing_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:

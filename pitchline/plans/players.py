@@ -6,11 +6,11 @@ copies of a record count once and rows without a competition are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchline.operators import matches as M
-from pitchline.sources.tables import match_stats
+from pitchline.sources.tables import over_table
 
 # DuckDB statement of the line-up sides shared by the oracles below.
 LINEUP_SIDES_SQL = r"""
@@ -99,14 +99,8 @@ FROM pv
 """
 
 
-def _from_dir(fn):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(match_stats(spark, data_dir))
-    run.__name__ = f"{fn.__name__}_from_dir"
-    run.__doc__ = f"Run :func:`{fn.__name__}` over ``match_stats`` of a data folder."
-    return run
 
 
-player_start_counts_by_team_from_dir = _from_dir(player_start_counts_by_team)
-player_start_streaks_from_dir = _from_dir(player_start_streaks)
-lineup_changes_per_match_from_dir = _from_dir(lineup_changes_per_match)
+player_start_counts_by_team_from_dir = over_table(player_start_counts_by_team)
+player_start_streaks_from_dir = over_table(player_start_streaks)
+lineup_changes_per_match_from_dir = over_table(lineup_changes_per_match)

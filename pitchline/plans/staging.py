@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchline.functions import json_text as J
-from pitchline.sources.tables import match_stats, staged_lines
+from pitchline.sources.tables import over_table, match_stats, staged_lines
 
 ROUTE_MARK = ".json"
 
@@ -197,18 +197,12 @@ def schema_drift_report(lines: DataFrame, table: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- folder entry points
 
-def _staged_from_dir(fn):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(staged_lines(spark, data_dir))
-    run.__name__ = f"{fn.__name__}_from_dir"
-    run.__doc__ = f"Run :func:`{fn.__name__}` over ``staged_lines`` of a data folder."
-    return run
 
 
-route_staged_files_from_dir = _staged_from_dir(route_staged_files)
-infer_staged_schema_from_dir = _staged_from_dir(infer_staged_schema)
-load_staged_records_from_dir = _staged_from_dir(load_staged_records)
-duplicate_staged_records_from_dir = _staged_from_dir(duplicate_staged_records)
+route_staged_files_from_dir = over_table(route_staged_files, "staged_lines")
+infer_staged_schema_from_dir = over_table(infer_staged_schema, "staged_lines")
+load_staged_records_from_dir = over_table(load_staged_records, "staged_lines")
+duplicate_staged_records_from_dir = over_table(duplicate_staged_records, "staged_lines")
 
 
 def schema_drift_report_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ its number of teams, not its number of matches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchline.functions import scores
 from pitchline.operators import matches as M
-from pitchline.sources.tables import match_stats
+from pitchline.sources.tables import over_table
 
 # DuckDB statement of the shared inputs: distinct records, strictly scored.
 SCORED_MATCHES_SQL = r"""
@@ -426,26 +426,20 @@ FROM agg JOIN dr ON agg.competition IS NOT DISTINCT FROM dr.competition
 
 # ------------------------------------------------------- folder entry points
 
-def _from_dir(fn):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(match_stats(spark, data_dir))
-    run.__name__ = f"{fn.__name__}_from_dir"
-    run.__doc__ = f"Run :func:`{fn.__name__}` over ``match_stats`` of a data folder."
-    return run
 
 
-league_standings_from_dir = _from_dir(league_standings)
-standings_by_week_from_dir = _from_dir(standings_by_week)
-head_to_head_records_from_dir = _from_dir(head_to_head_records)
-team_form_last_five_from_dir = _from_dir(team_form_last_five)
-clean_sheets_per_team_from_dir = _from_dir(clean_sheets_per_team)
-goals_per_matchweek_from_dir = _from_dir(goals_per_matchweek)
-biggest_wins_from_dir = _from_dir(biggest_wins)
-scoreline_frequency_from_dir = _from_dir(scoreline_frequency)
-side_goal_split_from_dir = _from_dir(side_goal_split)
-goals_by_week_vector_from_dir = _from_dir(goals_by_week_vector)
-missing_fixtures_from_dir = _from_dir(missing_fixtures)
-competition_summary_from_dir = _from_dir(competition_summary)
+league_standings_from_dir = over_table(league_standings)
+standings_by_week_from_dir = over_table(standings_by_week)
+head_to_head_records_from_dir = over_table(head_to_head_records)
+team_form_last_five_from_dir = over_table(team_form_last_five)
+clean_sheets_per_team_from_dir = over_table(clean_sheets_per_team)
+goals_per_matchweek_from_dir = over_table(goals_per_matchweek)
+biggest_wins_from_dir = over_table(biggest_wins)
+scoreline_frequency_from_dir = over_table(scoreline_frequency)
+side_goal_split_from_dir = over_table(side_goal_split)
+goals_by_week_vector_from_dir = over_table(goals_by_week_vector)
+missing_fixtures_from_dir = over_table(missing_fixtures)
+competition_summary_from_dir = over_table(competition_summary)
 
 
 # --------------------------------------------------------- team season summary
@@ -490,4 +484,4 @@ SELECT tbl.competition, tbl.team, tbl.position, tbl.points, tbl.played, tbl.goal
 FROM tbl LEFT JOIN agg ON tbl.competition = agg.competition AND tbl.team IS NOT DISTINCT FROM agg.team
 """
 
-team_season_summary_from_dir = _from_dir(team_season_summary)
+team_season_summary_from_dir = over_table(team_season_summary)

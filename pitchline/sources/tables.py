@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,3 +30,14 @@ def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "arrival_events")
+
+
+def over_table(fn: Callable[[DataFrame], DataFrame], table: str = "match_stats"
+               ) -> Callable[[SparkSession, str], DataFrame]:
+    """Wrap a DataFrame job as ``job(spark, data_dir)`` reading one table of a folder."""
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(read_table(spark, data_dir, table))
+    run.__name__ = f"{fn.__name__}_from_dir"
+    run.__qualname__ = run.__name__
+    run.__doc__ = f"Run :func:`{fn.__name__}` over ``{table}`` of a data folder."
+    return run
