@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchline.functions import scores
 from pitchline.operators import matches as M
+from pitchline.operators.expand import expand_counts, preceding_values, run_positions
 from pitchline.sources.tables import over_table
 
 # DuckDB statement of the shared inputs: distinct records, strictly scored.
@@ -184,16 +185,45 @@ FROM pr GROUP BY ALL
 
 # ------------------------------------------------------------------ team form
 
-def team_form_last_five(df: DataFrame) -> DataFrame:
+FORM_MATCHES = 5
+
+
+def team_form_last_five(df: DataFrame, k: int = FORM_MATCHES) -> DataFrame:
+    """Results of each team-match and up to four before it, oldest first.
+
+    Team-matches that tie on every sort key (week, opponent, goals for and
+    against) are interchangeable, so the window runs over the compact runs
+    ``(week, opponent, goals, n)`` and the rows are regenerated in chunks:
+    a team with a huge number of rows does not sort them all in one task.
+    """
     sides = _sides(df, need_week=True)
     gf, ga = F.col("goals_for"), F.col("goals_against")
-    w = (Window.partitionBy("competition", "team")
-         .orderBy("week", F.asc_nulls_last("opponent"), "goals_for", "goals_against")
-         .rowsBetween(-4, 0))
-    return sides.select(
+    runs = sides.groupBy("competition", "team", "week", "opponent", "goals_for", "goals_against") \
+                .agg(F.count(F.lit(1)).alias("n"))
+    runs = runs.withColumn("letter", scores.result_letter(gf, ga)) \
+               .withColumn("points", scores.result_points(gf, ga).cast("bigint"))
+    w = Window.partitionBy("competition", "team").orderBy(
+        "week", F.asc_nulls_last("opponent"), "goals_for", "goals_against")
+    back = k - 1
+    summarised = runs.select(
+        "competition", "team", "week", "opponent", "letter", "points", "n",
+        preceding_values("letter", "n", w, back).alias("prev_letters"),
+        preceding_values("points", "n", w, back).alias("prev_points"))
+    per_kind = summarised.select("*", F.inline(run_positions("n", back))).drop("n")
+    # row idx of a run looks back at min(idx, back) rows of its own run and
+    # back - idx rows before the run
+    own = F.least(F.col("idx"), F.lit(back)) + 1
+    before = F.greatest(F.lit(back) - F.col("idx"), F.lit(0)).cast("int")
+    older_letters = F.reverse(F.slice("prev_letters", 1, before))
+    older_points = F.slice("prev_points", 1, before)
+    valued = per_kind.select(
         "competition", "team", "week", "opponent",
-        F.array_join(F.collect_list(scores.result_letter(gf, ga)).over(w), "").alias("form"),
-        F.sum(scores.result_points(gf, ga)).over(w).cast("bigint").alias("form_points"))
+        F.concat(F.array_join(older_letters, ""), F.repeat(F.col("letter"), own.cast("int"))).alias("form"),
+        (F.aggregate(older_points, F.lit(0).cast("bigint"), lambda a, x: a + x)
+         + F.col("points") * own).cast("bigint").alias("form_points"),
+        "mult")
+    rows = expand_counts(valued, "mult", ["competition", "team", "week", "opponent", "form"])
+    return rows.select("competition", "team", "week", "opponent", "form", "form_points")
 
 
 TEAM_FORM_SQL = SCORED_MATCHES_SQL + r"""

@@ -69,3 +69,30 @@ def test_weekly_chart_agrees_with_scoring_teams(spark, sf001):
     totals = {r.team_name: r.t for r in last.collect()}
     # the chart drops matches with an unreadable week, so it can only be lower
     assert all(totals.get(k, 0) <= v for k, v in top.items())
+
+
+def test_team_form_on_hot_team_equals_plain_window(spark):
+    from pitchline.plans import standings as S
+    # made-up rows: one club plays the same fixture many times in some weeks
+    line = "Match ends, Hot {a}, Cold {b}."
+    rows = []
+    for w in range(1, 9):
+        for i in range((w % 3) * 4 + 1):
+            rows.append(("C", f"Matchweek {w}", "Hot", "Cold", [line.format(a=i % 2, b=(w + i) % 3)], w * 100 + i))
+    df = spark.createDataFrame(rows, "competition string, matchweek string, team1_name string, team2_name string, "
+                                     "event array<string>, batch_id long")
+    for col, typ in [("team1_startings", "array<string>"), ("team2_startings", "array<string>"),
+                     ("team1_stat", "struct<offsides:bigint>"), ("team2_stat", "struct<offsides:bigint>")]:
+        df = df.withColumn(col, F.lit(None).cast(typ))
+    # copies count once, so make each row distinct through its commentary
+    df = df.withColumn("event", F.concat("event", F.array(F.col("batch_id").cast("string"))))
+    got = rows_of(S.team_form_last_five(df))
+    sides = S._sides(df, need_week=True)
+    w = Window.partitionBy("competition", "team").orderBy(
+        "week", F.asc_nulls_last("opponent"), "goals_for", "goals_against").rowsBetween(-4, 0)
+    from pitchline.functions import scores
+    gf, ga = F.col("goals_for"), F.col("goals_against")
+    want = rows_of(sides.select("competition", "team", "week", "opponent",
+                                F.array_join(F.collect_list(scores.result_letter(gf, ga)).over(w), "").alias("form"),
+                                F.sum(scores.result_points(gf, ga)).over(w).cast("bigint").alias("form_points")))
+    assert got == want
