@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchline.operators import matches as M
+from pitchline.operators.expand import expand_counts, run_positions
 from pitchline.sources.tables import over_table
 
 # DuckDB statement of the line-up sides shared by the oracles below.
@@ -80,17 +81,32 @@ FROM ranked WHERE rn = 1
 
 
 def lineup_changes_per_match(df: DataFrame) -> DataFrame:
-    sides = (M.lineup_sides(df).where(F.col("week").isNotNull() & (F.size("players") > 0)))
-    w = Window.partitionBy("competition", "team").orderBy("week", F.asc_nulls_last("opponent"))
+    """Starters changed from the team's previous team-match.
+
+    Team-matches with the same week, opponent and players are
+    interchangeable (each after the first changes nobody), so the lag runs
+    over the compact runs and rows are regenerated in chunks. Ties in week
+    and opponent are ordered by the sorted line-up.
+    """
+    sides = (M.lineup_sides(df).where(F.col("week").isNotNull() & (F.size("players") > 0))
+             .withColumn("players", F.array_sort("players")))
+    runs = sides.groupBy("competition", "team", "week", "opponent", "players") \
+                .agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("competition", "team").orderBy("week", F.asc_nulls_last("opponent"), "players")
     prev = F.lag("players").over(w)
-    return sides.select("competition", "team", "week", "opponent",
-                        F.when(prev.isNotNull(), F.size(F.array_except("players", prev)))
-                         .cast("bigint").alias("changes"))
+    first = F.when(prev.isNotNull(), F.size(F.array_except("players", prev))).cast("bigint")
+    per_kind = runs.select("competition", "team", "week", "opponent", first.alias("first_changes"),
+                           F.inline(run_positions("n", 1)))
+    valued = per_kind.select("competition", "team", "week", "opponent",
+                             F.when(F.col("idx") == 0, F.col("first_changes"))
+                              .otherwise(F.lit(0).cast("bigint")).alias("changes"), "mult")
+    rows = expand_counts(valued, "mult", ["competition", "team", "week", "opponent"])
+    return rows.select("competition", "team", "week", "opponent", "changes")
 
 
 LINEUP_CHANGES_SQL = LINEUP_SIDES_SQL + r""",
 pv AS (SELECT *, lag(players) OVER (PARTITION BY competition, team
-                                    ORDER BY week, opponent NULLS LAST) AS prev
+                                    ORDER BY week, opponent NULLS LAST, list_sort(players)) AS prev
        FROM sides WHERE week IS NOT NULL AND len(players) > 0)
 SELECT competition, team, week, opponent,
        CASE WHEN prev IS NOT NULL THEN
