@@ -233,6 +233,52 @@ def merge_keyed(existing: DataFrame | None, updates: DataFrame) -> DataFrame:
         "w.position", "writes")
 
 
+def _latest_version(spark: SparkSession, root: str) -> int | None:
+    """Highest committed snapshot number under ``root`` (its uploads list written)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root}/snapshots")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    done = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "uploads/_SUCCESS")
+        if name.startswith("v=") and fs.exists(marker):
+            done.append(int(name[2:]))
+    return max(done) if done else None
+
+
+def merge_uploads_into_table(spark: SparkSession, landing: DataFrame, root: str,
+                             prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Merge new uploads into the keyed match table under ``root``; return it.
+
+    Each merge writes snapshot ``v=<n>`` with the keyed table and the list of
+    uploads merged so far; a snapshot counts once its upload list is
+    committed. Uploads already listed are skipped, so running the merge again
+    over the same inventory changes nothing; keys are updated or inserted,
+    never deleted.
+    """
+    version = _latest_version(spark, root)
+    uploads = landing.select("file_path", "generation").distinct()
+    if version is None:
+        existing, merged_before = None, None
+        fresh = landing
+    else:
+        existing = spark.read.parquet(f"{root}/snapshots/v={version}/table")
+        merged_before = spark.read.parquet(f"{root}/snapshots/v={version}/uploads")
+        fresh = landing.join(merged_before, ["file_path", "generation"], "left_anti")
+    if version is not None and fresh.limit(1).count() == 0:
+        return existing.select("match_key", "record", "source_path", "source_created_at", "writes")
+    updates = latest_writes(_upload_writes(fresh, prefix))
+    target = f"{root}/snapshots/v={(version or 0) + 1}"
+    merge_keyed(existing, updates).write.mode("errorifexists").parquet(f"{target}/table")
+    done = uploads if merged_before is None else merged_before.unionByName(uploads).distinct()
+    done.write.mode("errorifexists").parquet(f"{target}/uploads")
+    return spark.read.parquet(f"{target}/table").select(
+        "match_key", "record", "source_path", "source_created_at", "writes")
+
+
 # -------------------------------------------------------------- inventory checks
 
 def rewritten_landing_paths(landing: DataFrame) -> DataFrame:

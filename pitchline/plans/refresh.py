@@ -6,8 +6,9 @@ inventory, in order:
 1. merge the live feed documents into one record per match key;
 2. stage the merged records as JSON Lines (key order);
 3. load the staged lines into the match table as a new batch (append);
-4. rebuild the four report tables (overwrite);
-5. record which landing objects were consumed, for archiving.
+4. rebuild the four report tables and the unreadable-score side output (overwrite);
+5. record which landing objects were consumed, for archiving, and which
+   files and keys were set aside (quarantine).
 
 Only consumed objects are listed for retirement: unrelated, undecodable or
 newer files stay in the landing area. A load is recorded under the
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.functions import json_text as J
+from pitchline.operators import matches as M
 from pitchline.plans import landing as L
 from pitchline.plans import reports as R
 from pitchline.session import scratch_path
@@ -66,9 +68,15 @@ def refresh_match_reports(spark: SparkSession, landing: DataFrame, match_table:
              .write.mode("append").parquet(loads)
         consumed.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
                 .write.mode("append").parquet(f"{staging_root}/retired")
+        L.quarantine_landing_files(landing, prefix).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+            .write.mode("append").parquet(f"{staging_root}/quarantine")
     decoded.unpersist()
+    outputs["quarantine"] = f"{staging_root}/quarantine"
     matches = spark.read.parquet(match_table)
     reports = R.build_reports(matches)
+    # side output of the score reports: rows whose final line gives no score
+    reports["unreadable_matches"] = M.unreadable_matches(matches, with_week=False).select(
+        "batch_id", "competition", "matchweek", "team1_name", "team2_name")
     # the four reports are independent jobs; submitting them together lets
     # their stages share the cluster instead of queueing one after another
     with ThreadPoolExecutor(max_workers=len(reports)) as pool:

@@ -58,3 +58,15 @@ def test_landing_folder_stream_loads_once_and_archives_consumed_files(spark, scr
     assert os.path.exists(f"{landing}/other.json")
     run_available_now(SL.ingest_landing_stream(docs, root))
     assert spark.read.parquet(f"{root}/matches").count() == 5
+
+
+def test_keyed_merge_is_idempotent_and_never_deletes(spark, scratch_dir):
+    from pitchline.plans import landing as L
+    from conftest import rows_of
+    land = spark.read.parquet(f"{data_root()}/odd/landing_files.parquet")
+    early = land.where(F.col("file_name") < "feed_l00000_2018_mw10")
+    first = rows_of(L.merge_uploads_into_table(spark, early, f"{scratch_dir}/keyed"))
+    full = rows_of(L.merge_uploads_into_table(spark, land, f"{scratch_dir}/keyed"))
+    again = rows_of(L.merge_uploads_into_table(spark, land, f"{scratch_dir}/keyed"))
+    assert full == again == rows_of(L.upsert_matches_by_arrival(land))
+    assert {r[0] for r in first} <= {r[0] for r in full}
