@@ -56,3 +56,15 @@ def test_restart_resumes_without_loss_or_repeats(spark, scratch_dir):
     got = rows_of(latest_view(spark, f"{scratch_dir}/out", ["starters"]))
     want = rows_of(SM.starter_counts(spark.read.parquet(src)))
     assert got == want
+
+
+def test_compacted_changelog_reads_the_same(spark, scratch_dir):
+    from pitchline.streaming.common import compact_changelog
+    src = f"{data_root()}/odd/arrival_events.parquet"
+    split_table(src, f"{scratch_dir}/in", 4, order="delivered_at")
+    events = table_stream(spark, f"{scratch_dir}/in", max_files_per_trigger=1)
+    writer = A.notifications_stream(events, f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    run_available_now(writer.option("maxFilesPerTrigger", 1))
+    before = rows_of(A.notifications_view(spark, f"{scratch_dir}/out"))
+    assert compact_changelog(spark, f"{scratch_dir}/out", ["event_id"]) is not None
+    assert rows_of(A.notifications_view(spark, f"{scratch_dir}/out")) == before
