@@ -119,6 +119,8 @@ FIELD_KIND_TYPE = T.ArrayType(T.StructType([
 def _walk(prefix, value, out, top):
     kind = json_kind(value)
     if kind is None:
+        if top:
+            out.add((prefix, None, top))
         return
     out.add((prefix, kind, top))
     if kind == "object":
@@ -131,11 +133,13 @@ def _walk(prefix, value, out, top):
 
 @F.pandas_udf(FIELD_KIND_TYPE)
 def field_kinds(texts: pd.Series) -> pd.Series:
-    """Distinct (path, kind) pairs of one record's non-null values.
+    """Distinct (path, kind) pairs of one record's values.
 
-    Object members give ``parent.member`` paths (``top`` true); elements of an
-    array at path p are reported under ``p[]`` (``top`` false), so element
-    types can be inferred by the same rules. Null for non-objects.
+    Object members give ``parent.member`` paths (``top`` true); a member
+    holding JSON null is reported with a null kind, so a field that is always
+    null still has a path. Elements of an array at path p are reported under
+    ``p[]`` (``top`` false), so element types can be inferred by the same
+    rules. Null for non-objects.
     """
     def one(text):
         members = parse_object(text)
@@ -144,7 +148,7 @@ def field_kinds(texts: pd.Series) -> pd.Series:
         out: set = set()
         for k, v in _plain(members).items():
             _walk(k, v, out, True)
-        return [{"path": p, "kind": kd, "top": t} for p, kd, t in sorted(out)]
+        return [{"path": p, "kind": kd, "top": t} for p, kd, t in sorted(out, key=lambda x: (x[0], x[1] or ""))]
     return texts.map(one)
 
 

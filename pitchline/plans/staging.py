@@ -83,7 +83,7 @@ def infer_staged_schema(lines: DataFrame) -> DataFrame:
     pairs = _records(lines).select(F.inline(J.field_kinds(F.col("line"))))
     per_path = pairs.groupBy("path").agg(
         F.array_sort(F.collect_set("kind")).alias("kinds"),
-        F.sum(F.when(F.col("top"), 1).otherwise(0)).alias("present"),
+        F.sum(F.when(F.col("top") & F.col("kind").isNotNull(), 1).otherwise(0)).alias("present"),
         F.max(F.col("top").cast("int")).alias("is_top"))
     depth = F.size(F.split("path", r"\[\]", -1)) - 1
     # schema-sized (one row per distinct path); kept for the per-level joins

@@ -59,3 +59,11 @@ def test_typed_record_rejects_non_objects():
 def test_json_kind():
     assert [J.json_kind(v) for v in [True, 1, 1.5, "s", {}, [], None]] == \
         ["boolean", "integer", "fraction", "string", "object", "array", None]
+
+
+def test_field_kinds_keep_always_null_members():
+    out = set()
+    for k, v in J._plain(J.parse_object('{"a": null, "b": {"c": null, "d": [null, 1]}}')).items():
+        J._walk(k, v, out, True)
+    assert ("a", None, True) in out and ("b.c", None, True) in out
+    assert ("b.d[]", "integer", False) in out and ("b.d[]", None, False) not in out

@@ -205,6 +205,7 @@ def test_infer_presence_and_kinds(spark, folder):
 
     def walk(prefix, v):
         if v is None:
+            present[prefix] += 0
             return
         present[prefix] += 1
         kind = ("boolean" if isinstance(v, bool) else "integer" if isinstance(v, int) else
@@ -223,6 +224,7 @@ def test_infer_presence_and_kinds(spark, folder):
         assert r.present == present[p] and r.kinds == sorted(kinds[p])
     if "team1_stat.possession" in got:
         assert got["team1_stat.possession"].inferred_type == "double"
+    assert all(r.inferred_type == "string" for r in got.values() if not r.kinds)
     assert got["event"].inferred_type == "array<string>"
 
 

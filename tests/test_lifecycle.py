@@ -70,3 +70,17 @@ def test_keyed_merge_is_idempotent_and_never_deletes(spark, scratch_dir):
     again = rows_of(L.merge_uploads_into_table(spark, land, f"{scratch_dir}/keyed"))
     assert full == again == rows_of(L.upsert_matches_by_arrival(land))
     assert {r[0] for r in first} <= {r[0] for r in full}
+
+
+def test_schema_inference_on_made_up_lines(spark):
+    # made-up staged lines: a field that is always null, mixed numbers, nested arrays
+    lines = spark.createDataFrame([
+        ("a.json", 1, '{"x": null, "n": 1, "m": [[1, 2]], "s": {"p": 1.5}}'),
+        ("a.json", 2, '{"x": null, "n": 2.5, "m": [[3]], "s": {"p": 2}}'),
+        ("a.json", 3, '{"x": null, "n": 3} trailing'),
+        ("b.csv", 1, '{"x": 1}'),
+    ], "file_name string, line_no long, line string")
+    got = {r.field_path: (r.kinds, r.present, r.inferred_type) for r in S.infer_staged_schema(lines).collect()}
+    assert got == {"x": ([], 0, "string"), "n": (["fraction", "integer"], 2, "double"),
+                   "m": (["array"], 2, "array<array<bigint>>"), "s": (["object"], 2, "struct"),
+                   "s.p": (["fraction", "integer"], 2, "double")}
