@@ -7,6 +7,8 @@
 Uploads are rows of the landing inventory (``file_path``, ``generation``,
 ``created_at``, ``body`` ...); :func:`landing_directory_stream` gives the same
 shape for a real landing folder, with ``cleanSource`` archiving consumed files.
+With ``reports_root`` the ingest stream also rebuilds the four reports after
+each micro-batch, which is the arrival-triggered form of the refresh job.
 """
 
 from __future__ import annotations
@@ -17,8 +19,10 @@ from pyspark.sql import types as T
 
 from pitchline.functions import json_text as J
 from pitchline.plans import landing as L
+from pitchline.plans import reports as R
 from pitchline.plans import staging as S
 from pitchline.session import scratch_path
+from pitchline.sources.landing import stream_landing_folder
 from pitchline.sources.tables import table_path
 from pitchline.streaming.common import (latest_view, run_available_now, table_stream,
                                         update_changelog)
@@ -26,22 +30,8 @@ from pitchline.streaming.common import (latest_view, run_available_now, table_st
 
 def landing_directory_stream(spark: SparkSession, folder: str, prefix: str = L.DEFAULT_PREFIX,
                              archive_dir: str | None = None) -> DataFrame:
-    """New documents of a landing folder as uploads, one row per whole file.
-
-    A document cannot be split, so each file is one task's input and scale
-    comes from the number of files. With ``archive_dir`` the source moves
-    files it has committed into the archive (the last batch's files move
-    when the next batch runs).
-    """
-    reader = spark.readStream.option("pathGlobFilter", f"{prefix}*")
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    docs = reader.text(folder, wholetext=True)
-    return docs.select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"),
-        F.unix_micros(F.col("_metadata.file_modification_time")).alias("generation"),
-        F.col("_metadata.file_modification_time").alias("created_at"),
-        F.col("_metadata.file_size").alias("size_bytes"), F.col("value").alias("body"))
+    """New documents of a landing folder as uploads (see :mod:`pitchline.sources.landing`)."""
+    return stream_landing_folder(spark, folder, prefix, archive_dir)
 
 
 # ---------------------------------------------------------- keyed upsert stream
@@ -142,9 +132,10 @@ class IngestBatch:
     that is run again replaces its own output.
     """
 
-    def __init__(self, root: str, prefix: str = L.DEFAULT_PREFIX):
+    def __init__(self, root: str, prefix: str = L.DEFAULT_PREFIX, reports_root: str | None = None):
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self.reports_root = reports_root
 
     def __call__(self, uploads: DataFrame, batch_id: int) -> None:
         merged = L.consolidate_landing_documents(uploads, self.prefix)
@@ -156,10 +147,16 @@ class IngestBatch:
         rows = lines.select(J.typed_match_record(F.col("line")).alias("r")).where(F.col("r.is_object"))
         rows.select(*[F.col(f"r.{c}").alias(c) for c in J.MATCH_FIELDS]) \
             .write.mode("overwrite").parquet(f"{self.root}/matches/batch_id={batch_id}")
+        if self.reports_root:
+            # every arrival refreshes the reports over all matches loaded so far
+            for name, report in R.build_reports(spark.read.parquet(f"{self.root}/matches")).items():
+                R.save_report(report, f"{self.reports_root}/{name}")
 
 
-def ingest_landing_stream(uploads: DataFrame, root: str, prefix: str = L.DEFAULT_PREFIX):
-    return (uploads.writeStream.foreachBatch(IngestBatch(root, prefix))
+def ingest_landing_stream(uploads: DataFrame, root: str, prefix: str = L.DEFAULT_PREFIX,
+                          reports_root: str | None = None):
+    """Writer that consolidates and loads each micro-batch (and refreshes reports if asked)."""
+    return (uploads.writeStream.foreachBatch(IngestBatch(root, prefix, reports_root))
                    .option("checkpointLocation", f"{root}/checkpoint"))
 
 

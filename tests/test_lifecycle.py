@@ -84,3 +84,21 @@ def test_schema_inference_on_made_up_lines(spark):
     assert got == {"x": ([], 0, "string"), "n": (["fraction", "integer"], 2, "double"),
                    "m": (["array"], 2, "array<array<bigint>>"), "s": (["object"], 2, "struct"),
                    "s.p": (["fraction", "integer"], 2, "double")}
+
+
+def test_refresh_over_a_landing_folder(spark, scratch_dir):
+    from pitchline.plans import refresh
+    from pitchline.sources.landing import read_landing_folder
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(f"{landing}/week1")
+    with open(f"{landing}/week1/feed_a.json", "w") as f:
+        f.write(_doc([1, 2]))
+    with open(f"{landing}/feed_b.json", "w") as f:
+        f.write(_doc([2, 3]))
+    with open(f"{landing}/notes.json", "w") as f:
+        f.write(_doc([7]))
+    docs = read_landing_folder(spark, landing, "feed_")
+    assert docs.count() == 2
+    out = refresh.refresh_match_reports(spark, docs, f"{scratch_dir}/mt", f"{scratch_dir}/rep", f"{scratch_dir}/stg")
+    assert sorted(r.team1_name for r in spark.read.parquet(f"{scratch_dir}/mt").collect()) == ["A1", "A2", "A3"]
+    assert spark.read.parquet(out["top10_scoring_teams"]).count() == 6
