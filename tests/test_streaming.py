@@ -68,3 +68,28 @@ def test_compacted_changelog_reads_the_same(spark, scratch_dir):
     before = rows_of(A.notifications_view(spark, f"{scratch_dir}/out"))
     assert compact_changelog(spark, f"{scratch_dir}/out", ["event_id"]) is not None
     assert rows_of(A.notifications_view(spark, f"{scratch_dir}/out")) == before
+
+
+def test_bucketed_sessions_equal_one_ordered_pass(spark):
+    import datetime as dt
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    # made-up notifications: one busy object with bursts crossing bucket edges
+    base = dt.datetime(2024, 1, 1)
+    gaps = [0, 3, 9, 10, 11, 2, 25, 1, 1, 9, 9, 9, 30, 0, 0, 12, 8, 8, 8, 8]
+    rows, t = [], base
+    for i, g in enumerate(gaps * 5):
+        t = t + dt.timedelta(minutes=g, seconds=i % 2)
+        rows.append(("busy", f"e{i}", t))
+    rows += [("quiet", "q1", base), ("quiet", "q2", base + dt.timedelta(hours=5))]
+    notes = spark.createDataFrame(rows, "object_name string, event_id string, updated timestamp")
+    w = Window.partitionBy("object_name").orderBy("updated", "event_id")
+    ts = F.unix_micros("updated")
+    plain = (notes.withColumn("new", F.when(ts - F.lag(ts).over(w) <= 600_000_000, 0).otherwise(1))
+             .withColumn("s", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy("object_name", "s").agg(F.min("updated").alias("a"),
+                                              (F.max("updated") + F.expr("INTERVAL 10 MINUTES")).alias("b"),
+                                              F.count_distinct("event_id").alias("n")).drop("s"))
+    want = rows_of(plain)
+    assert rows_of(A.activity_sessions(notes, bucket_hours=1)) == want
+    assert rows_of(A.activity_sessions(notes)) == want
