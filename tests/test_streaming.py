@@ -93,3 +93,18 @@ def test_bucketed_sessions_equal_one_ordered_pass(spark):
     want = rows_of(plain)
     assert rows_of(A.activity_sessions(notes, bucket_hours=1)) == want
     assert rows_of(A.activity_sessions(notes)) == want
+
+
+def test_windowed_hourly_stream_equals_view_when_redeliveries_repeat(spark, scratch_dir):
+    from pyspark.sql import functions as F
+    src = f"{data_root()}/sf0.01/arrival_events.parquet"
+    events = spark.read.parquet(src)
+    # this feed's redeliveries carry equal values, the case the windowed stream assumes
+    spread = events.groupBy("event_id").agg(F.count_distinct("updated", "event_type", "size_bytes").alias("v"))
+    assert spread.where("v > 1").count() == 0
+    split_table(src, f"{scratch_dir}/in", 3, order="delivered_at")
+    stream = table_stream(spark, f"{scratch_dir}/in", max_files_per_trigger=1)
+    run_available_now(A.hourly_counts_stream(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck"))
+    from pitchline.streaming.common import latest_view
+    got = rows_of(latest_view(spark, f"{scratch_dir}/out", ["hour_start", "event_type"]))
+    assert got == rows_of(A.hourly_counts(A.notifications(events)))
