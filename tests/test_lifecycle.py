@@ -102,3 +102,9 @@ def test_refresh_over_a_landing_folder(spark, scratch_dir):
     out = refresh.refresh_match_reports(spark, docs, f"{scratch_dir}/mt", f"{scratch_dir}/rep", f"{scratch_dir}/stg")
     assert sorted(r.team1_name for r in spark.read.parquet(f"{scratch_dir}/mt").collect()) == ["A1", "A2", "A3"]
     assert spark.read.parquet(out["top10_scoring_teams"]).count() == 6
+
+
+def test_command_line_report(spark, scratch_dir):
+    from pitchline.__main__ import main
+    main(["report", "league_standings", "--data", f"{data_root()}/sf0.01", "--out", f"{scratch_dir}/ls"])
+    assert spark.read.parquet(f"{scratch_dir}/ls").count() > 0
