@@ -13,7 +13,9 @@ checkpoint in the shared checkpoint folder.
 
 PageRank runs per competition on its aggregated result graph (at most one
 weighted edge per ordered pair of teams), so a competition's group is bounded
-by its number of teams squared, not by its number of matches.
+by its number of teams squared, not by its number of matches. Competitions
+whose graph has more than ``local_edge_limit`` edges are not solved in one
+task: they run as a distributed power iteration over DataFrames instead.
 """
 
 from __future__ import annotations
@@ -143,21 +145,65 @@ def _pagerank_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"competition": comp, "team": teams, "rank": r})
 
 
-def team_pagerank(df: DataFrame) -> DataFrame:
+DISTRIBUTED_TOLERANCE = 1e-12
+LOCAL_EDGE_LIMIT = 2_000_000
+
+
+def _pagerank_distributed(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
+    """Power iteration over DataFrames for all given competitions at once."""
+    key = ["competition", "team"]
+    n = nodes.groupBy("competition").agg(F.count(F.lit(1)).alias("n"))
+    out = edges.groupBy("competition", "src").agg(F.sum("w").alias("out"))
+    links = _cut(edges.join(out, ["competition", "src"])
+                 .select("competition", "src", F.col("dst").alias("team"), (F.col("w") / F.col("out")).alias("share")))
+    sinks = _cut(nodes.join(out.select("competition", F.col("src").alias("team")), key, "left_anti"))
+    sized = _cut(nodes.join(n, "competition"))
+    ranks = _cut(sized.select(*key, "n", (1.0 / F.col("n")).alias("r")))
+    while True:
+        flow = links.join(ranks.select("competition", F.col("team").alias("src"), "r"), ["competition", "src"]) \
+            .select(*key, F.lit(0.0).alias("old"), (F.col("r") * F.col("share")).alias("c"), F.lit(None).cast("long").alias("n"))
+        spill = ranks.join(sinks, key, "left_semi").groupBy("competition").agg(F.sum("r").alias("d"))
+        spread = sized.join(spill, "competition").select(
+            *key, F.lit(0.0).alias("old"), (F.col("d") / F.col("n")).alias("c"), F.lit(None).cast("long").alias("n"))
+        base = ranks.select(*key, F.col("r").alias("old"), F.lit(0.0).alias("c"), "n")
+        new = (base.unionByName(flow).unionByName(spread).groupBy(*key)
+               .agg(F.max("n").alias("n"), F.sum("old").alias("old"), F.sum("c").alias("c"))
+               .select(*key, "n", "old", ((1 - DAMPING) / F.col("n") + DAMPING * F.col("c")).alias("r")))
+        new = _cut(new)
+        change = new.agg(F.max(F.abs(F.col("r") - F.col("old")))).first()[0] or 0.0
+        ranks = new.drop("old")
+        if change < tolerance:
+            return ranks.select(*key, F.col("r").alias("rank"))
+
+
+def team_pagerank(df: DataFrame, local_edge_limit: int = LOCAL_EDGE_LIMIT,
+                  tolerance: float = DISTRIBUTED_TOLERANCE) -> DataFrame:
     m = M.scored_matches(df)
-    nodes = m.select("competition", F.explode(F.array("team1", "team2")).alias("src")).distinct() \
-             .select("competition", F.lit("node").alias("kind"), "src",
-                     F.lit(None).cast("string").alias("dst"), F.lit(None).cast("long").alias("w"))
-    decided = m.where(F.col("goals1") != F.col("goals2"))
+    nodes = (m.select("competition", F.explode(F.array("team1", "team2")).alias("team"))
+             .where(F.col("team").isNotNull()).distinct())
+    decided = m.where((F.col("goals1") != F.col("goals2")) & F.col("team1").isNotNull() & F.col("team2").isNotNull())
     one = F.col("goals1") > F.col("goals2")
     edges = (decided.select("competition",
                             F.when(one, F.col("team2")).otherwise(F.col("team1")).alias("src"),
                             F.when(one, F.col("team1")).otherwise(F.col("team2")).alias("dst"))
-             .groupBy("competition", "src", "dst").agg(F.count(F.lit(1)).alias("w"))
-             .select("competition", F.lit("edge").alias("kind"), "src", "dst", "w"))
-    graph = nodes.unionByName(edges).where(
-        F.col("src").isNotNull() & ((F.col("kind") == "node") | F.col("dst").isNotNull()))
-    return graph.groupBy("competition").applyInPandas(_pagerank_group, PAGERANK_SCHEMA)
+             .groupBy("competition", "src", "dst").agg(F.count(F.lit(1)).alias("w")))
+    edges = _cut(edges)
+    sizes = edges.groupBy("competition").agg(F.count(F.lit(1)).alias("edges"))
+    large = sizes.where(F.col("edges") > local_edge_limit).select("competition")
+    parts = []
+    if large.limit(1).count():
+        parts.append(_pagerank_distributed(nodes.join(large, "competition", "left_semi"),
+                                           edges.join(large, "competition", "left_semi"), tolerance))
+    small_nodes = nodes.join(large, "competition", "left_anti")
+    small_edges = edges.join(large, "competition", "left_anti")
+    graph = (small_nodes.select("competition", F.lit("node").alias("kind"), F.col("team").alias("src"),
+                                F.lit(None).cast("string").alias("dst"), F.lit(None).cast("long").alias("w"))
+             .unionByName(small_edges.select("competition", F.lit("edge").alias("kind"), "src", "dst", "w")))
+    parts.append(graph.groupBy("competition").applyInPandas(_pagerank_group, PAGERANK_SCHEMA))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
 
 
 # ------------------------------------------------------- folder entry points
