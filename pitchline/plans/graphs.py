@@ -9,7 +9,7 @@ players is linked as a star (every player to the line-up's smallest name),
 which has the same connected components with n - 1 edges instead of
 n(n - 1)/2, and distances are walked on the bipartite player-line-up graph.
 Both iterate joins until nothing changes; each round cuts its lineage with a
-checkpoint in the shared checkpoint folder.
+table written to the shared checkpoint folder.
 
 PageRank runs per competition on its aggregated result graph (at most one
 weighted edge per ordered pair of teams), so a competition's group is bounded
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.operators import matches as M
-from pitchline.session import checkpoint_root
+from pitchline.session import cut_lineage, materialize
 from pitchline.sources.tables import match_stats
 
 
@@ -47,8 +47,7 @@ def lineups(df: DataFrame) -> DataFrame:
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a round's result in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "graph-round")
 
 
 # ------------------------------------------------------------- components
@@ -154,11 +153,11 @@ def _pagerank_distributed(nodes: DataFrame, edges: DataFrame, tolerance: float)
     key = ["competition", "team"]
     n = nodes.groupBy("competition").agg(F.count(F.lit(1)).alias("n"))
     out = edges.groupBy("competition", "src").agg(F.sum("w").alias("out"))
-    links = _cut(edges.join(out, ["competition", "src"])
+    links = cut_lineage(edges.join(out, ["competition", "src"])
                  .select("competition", "src", F.col("dst").alias("team"), (F.col("w") / F.col("out")).alias("share")))
-    sinks = _cut(nodes.join(out.select("competition", F.col("src").alias("team")), key, "left_anti"))
-    sized = _cut(nodes.join(n, "competition"))
-    ranks = _cut(sized.select(*key, "n", (1.0 / F.col("n")).alias("r")))
+    sinks = cut_lineage(nodes.join(out.select("competition", F.col("src").alias("team")), key, "left_anti"))
+    sized = cut_lineage(nodes.join(n, "competition"))
+    ranks = cut_lineage(sized.select(*key, "n", (1.0 / F.col("n")).alias("r")))
     while True:
         flow = links.join(ranks.select("competition", F.col("team").alias("src"), "r"), ["competition", "src"]) \
             .select(*key, F.lit(0.0).alias("old"), (F.col("r") * F.col("share")).alias("c"), F.lit(None).cast("long").alias("n"))
@@ -169,7 +168,7 @@ def _pagerank_distributed(nodes: DataFrame, edges: DataFrame, tolerance: float)
         new = (base.unionByName(flow).unionByName(spread).groupBy(*key)
                .agg(F.max("n").alias("n"), F.sum("old").alias("old"), F.sum("c").alias("c"))
                .select(*key, "n", "old", ((1 - DAMPING) / F.col("n") + DAMPING * F.col("c")).alias("r")))
-        new = _cut(new)
+        new = cut_lineage(new)
         change = new.agg(F.max(F.abs(F.col("r") - F.col("old")))).first()[0] or 0.0
         ranks = new.drop("old")
         if change < tolerance:
@@ -187,7 +186,7 @@ def team_pagerank(df: DataFrame, local_edge_limit: int = LOCAL_EDGE_LIMIT,
                             F.when(one, F.col("team2")).otherwise(F.col("team1")).alias("src"),
                             F.when(one, F.col("team1")).otherwise(F.col("team2")).alias("dst"))
              .groupBy("competition", "src", "dst").agg(F.count(F.lit(1)).alias("w")))
-    edges = _cut(edges)
+    edges = cut_lineage(edges)
     sizes = edges.groupBy("competition").agg(F.count(F.lit(1)).alias("edges"))
     large = sizes.where(F.col("edges") > local_edge_limit).select("competition")
     parts = []

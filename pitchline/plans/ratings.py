@@ -14,7 +14,10 @@ problem, whose matrix is the graph Laplacian of who-played-whom. The
 per-competition input is aggregated to one row per ordered pair of teams, so
 its size is bounded by the number of teams squared. The minimum-norm solution
 is orthogonal to each connected group's all-ones vector, i.e. each group's
-ratings sum to zero, as required.
+ratings sum to zero, as required. Competitions whose pair list is longer than
+``local_pair_limit`` are solved by conjugate gradients over DataFrames
+instead: started from zero on this consistent system, the iteration stays in
+the matrix's range and converges to the same minimum-norm solution.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchline.operators import matches as M
-from pitchline.session import checkpoint_root
+from pitchline.session import cut_lineage, materialize
 from pitchline.sources.tables import match_stats
 
 START_RATING = 1500.0
@@ -42,12 +45,11 @@ def elo_ratings(df: DataFrame, k: float = K_FACTOR, start: float = START_RATING)
     step = F.dense_rank().over(Window.partitionBy("competition").orderBy("week"))
     m = m.join(weeks.withColumn("step", step), ["competition", "week"]) \
          .withColumn("match", F.monotonically_increasing_id())
-    checkpoint_root(spark)
-    m = m.checkpoint(eager=True)
+    m = cut_lineage(m)
     sides = M.team_sides(m, keep=["competition", "step", "match"])
     ratings = (sides.groupBy("competition", "team").agg(F.count(F.lit(1)).alias("matches"))
                .withColumn("rating", F.lit(start)))
-    ratings = ratings.checkpoint(eager=True)
+    ratings = cut_lineage(ratings)
     rounds = m.agg(F.max("step")).first()[0] or 0
     both = Window.partitionBy("match")
     score = F.when(F.col("goals_for") > F.col("goals_against"), 1.0) \
@@ -65,7 +67,7 @@ def elo_ratings(df: DataFrame, k: float = K_FACTOR, start: float = START_RATING)
                    .groupBy("competition", "team")
                    .agg(F.max("matches").alias("matches"), (F.sum("rating") + F.sum("d")).alias("rating")))
         # cut the lineage every round: the next round reads these ratings again
-        ratings = ratings.checkpoint(eager=True)
+        ratings = cut_lineage(ratings)
     return ratings.select("competition", "team", "rating", "matches")
 
 
@@ -93,11 +95,73 @@ def _massey_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"competition": comp, "team": teams, "rating": ratings})
 
 
-def massey_ratings(df: DataFrame) -> DataFrame:
+LOCAL_PAIR_LIMIT = 2_000_000
+CG_TOLERANCE = 1e-11
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise one round in the shared checkpoint folder."""
+    return materialize(df, "ratings-round")
+
+
+def _massey_distributed(pairs: DataFrame, tolerance: float) -> DataFrame:
+    """Conjugate gradients on the Laplacian system of each competition at once."""
+    key = ["competition", "team"]
+    played = pairs.where(F.col("team1") != F.col("team2"))
+    both = played.select("competition", F.col("team1").alias("team"), F.col("team2").alias("other"), "games") \
+        .unionByName(played.select("competition", F.col("team2").alias("team"), F.col("team1").alias("other"),
+                                   "games"))
+    links = _cut(both.groupBy("competition", "team", "other").agg(F.sum("games").alias("g")))
+    rhs = played.select("competition", F.col("team1").alias("team"), F.col("margin").alias("b")) \
+        .unionByName(played.select("competition", F.col("team2").alias("team"), (-F.col("margin")).alias("b")))
+    teams = pairs.select("competition", F.explode(F.array("team1", "team2")).alias("team")).distinct()
+    degree = links.groupBy(*key).agg(F.sum("g").alias("d"))
+    state = (teams.join(rhs.groupBy(*key).agg(F.sum("b").alias("b")), key, "left")
+             .join(degree, key, "left")
+             .select(*key, F.coalesce("d", F.lit(0)).cast("double").alias("d"),
+                     F.lit(0.0).alias("x"), F.coalesce("b", F.lit(0)).cast("double").alias("r"),
+                     F.coalesce("b", F.lit(0)).cast("double").alias("p")))
+    state = _cut(state)
+    scale = _cut(state.groupBy("competition").agg(F.sum(F.col("r") * F.col("r")).alias("rs"))
+                 .withColumn("norm_b", F.sqrt("rs")))
+    rs = scale.select("competition", "rs")
+    while True:
+        neighbour = links.join(state.select("competition", F.col("team").alias("other"), "p"),
+                               ["competition", "other"]) \
+            .select(*key, (-F.col("g") * F.col("p")).alias("v"))
+        own = state.select(*key, (F.col("d") * F.col("p")).alias("v"))
+        ap = _cut(own.unionByName(neighbour).groupBy(*key).agg(F.sum("v").alias("ap")))
+        joined = state.join(ap, key)
+        pap = joined.groupBy("competition").agg(F.sum(F.col("p") * F.col("ap")).alias("pap"))
+        alpha = rs.join(pap, "competition").select(
+            "competition", F.when(F.col("pap") != 0, F.col("rs") / F.col("pap")).otherwise(0.0).alias("alpha"))
+        stepped = _cut(joined.join(alpha, "competition").select(
+            *key, "d", "p", (F.col("x") + F.col("alpha") * F.col("p")).alias("x"),
+            (F.col("r") - F.col("alpha") * F.col("ap")).alias("r")))
+        rs_new = _cut(stepped.groupBy("competition").agg(F.sum(F.col("r") * F.col("r")).alias("rs")))
+        coeff = rs.join(rs_new.withColumnRenamed("rs", "rs_new"), "competition").select(
+            "competition", F.when(F.col("rs") != 0, F.col("rs_new") / F.col("rs")).otherwise(0.0).alias("beta"))
+        state = _cut(stepped.join(coeff, "competition").select(
+            *key, "d", "x", "r", (F.col("r") + F.col("beta") * F.col("p")).alias("p")))
+        rs = rs_new
+        worst = rs_new.join(scale.select("competition", "norm_b"), "competition") \
+            .agg(F.max(F.sqrt("rs") / (1 + F.col("norm_b")))).first()[0] or 0.0
+        if worst < tolerance:
+            return state.select(*key, F.col("x").alias("rating"))
+
+
+def massey_ratings(df: DataFrame, local_pair_limit: int = LOCAL_PAIR_LIMIT,
+                   tolerance: float = CG_TOLERANCE) -> DataFrame:
     m = M.scored_matches(df).where(F.col("team1").isNotNull() & F.col("team2").isNotNull())
-    pairs = m.groupBy("competition", "team1", "team2").agg(
-        F.count(F.lit(1)).alias("games"), F.sum(F.col("goals1") - F.col("goals2")).alias("margin"))
-    return pairs.groupBy("competition").applyInPandas(_massey_group, MASSEY_SCHEMA)
+    pairs = _cut(m.groupBy("competition", "team1", "team2").agg(
+        F.count(F.lit(1)).alias("games"), F.sum(F.col("goals1") - F.col("goals2")).alias("margin")))
+    sizes = pairs.groupBy("competition").agg(F.count(F.lit(1)).alias("pairs"))
+    large = sizes.where(F.col("pairs") > local_pair_limit).select("competition")
+    local = pairs.join(large, "competition", "left_anti") \
+        .groupBy("competition").applyInPandas(_massey_group, MASSEY_SCHEMA)
+    if large.limit(1).count() == 0:
+        return local
+    return local.unionByName(_massey_distributed(pairs.join(large, "competition", "left_semi"), tolerance))
 
 
 def elo_ratings_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,3 +57,27 @@ def checkpoint_root(spark: SparkSession, explicit: str | None = None) -> str:
 def scratch_path(spark: SparkSession, purpose: str, explicit: str | None = None) -> str:
     """A fresh, run-unique folder under the checkpoint root."""
     return f"{checkpoint_root(spark, explicit)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Reliable checkpoint in the shared checkpoint folder (eager).
+
+    Suits loops whose plans join a fixed input with the previous round: the
+    checkpoint keeps the size estimate of the plan before it, which then
+    grows by a constant factor per round.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def materialize(df, purpose: str = "round"):
+    """Write ``df`` as a Parquet table under the checkpoint root and read it back.
+
+    This cuts the lineage of iterative jobs like ``checkpoint()`` does, and the
+    re-read table carries statistics from its files. Use it for loops that
+    join a round's result with itself (or with something derived from it):
+    there a checkpoint's carried size estimate squares every round.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
