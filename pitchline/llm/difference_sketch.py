@@ -1,14 +1,14 @@
 """Fingerprints of texts that tell how much of two versions differs.
 
-A text is read as a set of paragraph digests: lines, cut after every sixteen
+A text is read as a set of paragraph digests: lines, cut after every 32
 words. The digests go into an invertible Bloom lookup table (Goodrich and
 Mitzenmacher, 2011), each into three cells that keep a count, the XOR of the
 digests and the XOR of their checks. Cells of two versions subtract, which
 leaves only the digests that differ, and peeling recovers them: a cell with a
 single digest gives it away and frees its other cells. If peeling fails, a
-larger table is tried. The fingerprint is the smallest table, so a few changes
-can be read from it alone; texts with more differences are compared in groups
-of digests with a table each. Everything runs as built-in expressions.
+larger table is tried. The fingerprint is one small table; texts are
+compared in groups of a few digests with a table each, so that a failure costs
+little. Everything runs as built-in expressions.
 """
 
 from __future__ import annotations
@@ -16,11 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PARAGRAPH = r"\s*+(?:\S++[^\S\n]*+){1,16}+\n*+|\s++"
-#: Cells in each of a table's three parts: the fingerprint's, then those tried after a failure.
-CELLS = (8, 32, 256, 4096, 32768)
+PARAGRAPH = r"\s*+(?:\S++[^\S\n]*+){1,32}+\n*+|\s++"
+#: Digest bits that choose a cell in each of a table's three parts: in the fingerprint, and in the tables tried in turn.
+FINGERPRINT_BITS = 3
+CELL_BITS = (2, 4, 7, 10, 14)
+#: Digest bits below this one choose cells, those above it groups.
+_GROUP_BIT = 42
 ROUNDS = 10
-GROUP_DIGESTS = 8
+GROUP_DIGESTS = 4
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -34,74 +37,106 @@ def _once(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _holds(digest: Column, cell: Column, cells: Column) -> Column:
-    """Whether a digest belongs to a cell of a table with three parts of ``cells`` cells each."""
-    part = F.floor(cell / cells).cast("int")
-    return F.pmod(F.shiftrightunsigned(digest, 1).bitwiseXOR(F.xxhash64(digest, part)), cells.cast("long")) == cell % cells
+def _up(value: Column, bits: Column) -> Column:
+    return F.call_function("shiftleft", value, bits)
 
 
-def _cell(count: Column, digest: Column, check: Column) -> Column:
-    return F.struct(count.cast("int").alias("count"), digest.alias("digest"), check.alias("check"))
+def _own(digests: Column, mask: Column, value: Column) -> Column:
+    return F.filter(digests, lambda d: d.bitwiseAND(mask) == value)
 
 
-def _add(cell: Column, digest: Column, times: Column) -> Column:
-    return _cell(cell["count"] + times, cell["digest"].bitwiseXOR(digest), cell["check"].bitwiseXOR(F.xxhash64(digest)))
+def _marks(cell: Column, bits: Column) -> Column:
+    """The digest bits that decide on a cell's part of the table, and their values in this cell."""
+    part = F.call_function("shiftright", cell, bits) * bits
+    low = _up(F.lit(1).cast("long"), bits) - 1
+    return F.struct(_up(low, part).alias("mask"), _up(low.bitwiseAND(cell.cast("long")), part).alias("value"))
 
 
-def table(digests: Column, cells: Column) -> Column:
-    """The lookup table of some digests."""
+def _cell(marks: Column, count: Column, digest: Column, check: Column) -> Column:
+    return F.struct(marks.alias("marks"), count.alias("count"), digest.alias("digest"), check.alias("check"))
+
+
+def table(digests: Column, bits: Column) -> Column:
+    """The lookup table of some digests, with three parts of 2**bits cells."""
     zero = F.lit(0).cast("long")
-    return F.transform(F.sequence(F.lit(0), cells * 3 - 1), lambda i: F.aggregate(
-        F.filter(digests, lambda d: _holds(d, i, cells)), _cell(F.lit(0), zero, zero), lambda c, d: _add(c, d, F.lit(1))))
+    cells = F.sequence(F.lit(0), _up(F.lit(3), bits) - 1)
+    return F.transform(F.transform(cells, lambda i: _marks(i, bits)), lambda m: _once(
+        _own(digests, m["mask"], m["value"]), lambda own: _cell(
+            m, F.size(own), F.aggregate(own, zero, lambda c, d: c.bitwiseXOR(d)),
+            F.aggregate(own, zero, lambda c, d: c.bitwiseXOR(F.xxhash64(d))))))
 
 
 def subtract(old: Column, new: Column) -> Column:
-    """What is left of one table after another of the same size."""
-    return F.zip_with(old, new, lambda a, b: _cell(a["count"] - b["count"], a["digest"].bitwiseXOR(b["digest"]),
-                                                   a["check"].bitwiseXOR(b["check"])))
+    """The cells that still differ after taking one table from another of the same size."""
+    return _differ(F.zip_with(old, new, lambda a, b: _cell(a["marks"], a["count"] - b["count"], a["digest"].bitwiseXOR(b["digest"]),
+                                                           a["check"].bitwiseXOR(b["check"]))))
+
+
+def _differ(cells: Column) -> Column:
+    return F.filter(cells, lambda c: (c["count"] != 0) | (c["digest"] != 0))
 
 
-def peel(cells: Column, size: Column) -> Column:
+def peel(cells: Column) -> Column:
     """The digests that differ, with 1 for the old text's and -1 for the new one's; null if some can't be recovered."""
-    kind = "array<struct<digest: bigint, times: int>>"
+    kind = "array<struct<digest: bigint, times: int, check: bigint>>"
+
+    def remove(cell: Column, found: Column) -> Column:
+        marks = cell["marks"]
+        own = F.filter(found, lambda d: d["digest"].bitwiseAND(marks["mask"]) == marks["value"])
+        return _once(own, lambda ds: F.when(F.size(ds) == 0, cell).otherwise(F.aggregate(ds, cell, lambda c, d: _cell(
+            marks, c["count"] - d["times"], c["digest"].bitwiseXOR(d["digest"]), c["check"].bitwiseXOR(d["check"])))))
 
     def peeled(state: Column, _: Column) -> Column:
-        single = F.array_distinct(F.transform(F.filter(state["cells"], lambda c: (F.abs(c["count"]) == 1) & (
-            c["check"] == F.xxhash64(c["digest"]))), lambda c: F.struct(c["digest"].alias("digest"), c["count"].alias("times"))))
-        return _once(single, lambda found: F.when(F.size(found) == 0, state).otherwise(F.struct(
-            F.transform(state["cells"], lambda c, i: F.aggregate(
-                F.filter(found, lambda d: _holds(d["digest"], i, size)), c, lambda c, d: _add(c, d["digest"], -d["times"]))).alias("cells"),
-            F.concat(state["found"], found).alias("found"))))
+        single = F.filter(state["cells"], lambda c: c["count"].isin(1, -1) & (c["check"] == F.xxhash64(c["digest"])))
+        single = F.array_distinct(F.transform(single, lambda c: F.struct(
+            c["digest"].alias("digest"), c["count"].alias("times"), c["check"].alias("check"))))
+        return F.when(state["ended"], state).otherwise(_once(single, lambda found: F.struct(
+            _differ(F.transform(state["cells"], lambda c: remove(c, found))).alias("cells"),
+            F.concat(state["found"], found).alias("found"), (F.size(found) == 0).alias("ended"))))
 
-    start = F.struct(cells.alias("cells"), F.array().cast(kind).alias("found"))
-    return _once(F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peeled), lambda end: F.when(
-        F.forall(end["cells"], lambda c: (c["count"] == 0) & (c["digest"] == 0)), end["found"]))
+    start = F.struct(cells.alias("cells"), F.array().cast(kind).alias("found"), F.lit(False).alias("ended"))
+    return _once(F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peeled),
+                 lambda end: F.when(F.size(end["cells"]) == 0, end["found"]))
 
 
-def recover(old: Column, new: Column, sizes: tuple[int, ...] = CELLS) -> Column:
+def recover(old: Column, new: Column, sizes: tuple[int, ...] = CELL_BITS) -> Column:
     """Digests that differ between two sets, from the smallest table that gives them all."""
-    kind = "array<struct<digest: bigint, times: int>>"
-    return F.aggregate(F.array(*map(F.lit, sizes)), F.lit(None).cast(kind), lambda found, size: F.when(
-        found.isNotNull(), found).otherwise(peel(subtract(table(old, size), table(new, size)), size)))
+    kind = "array<struct<digest: bigint, times: int, check: bigint>>"
+    return F.aggregate(F.array(*map(F.lit, sizes)), F.lit(None).cast(kind), lambda found, bits: F.when(
+        found.isNotNull(), found).otherwise(peel(subtract(table(old, bits), table(new, bits)))))
+
+
+def _split(pair: Column, doublings: Column, first_bit: Column) -> Column:
+    """Deal both texts' digests into 2**doublings groups by their bits from ``first_bit`` on."""
+    last = _up(F.lit(1).cast("long"), doublings) - 1
+    return _once(F.struct(pair.alias("pair"), _up(last, first_bit).alias("mask"), first_bit.alias("bit")), lambda x: F.transform(
+        F.transform(F.sequence(F.lit(0).cast("long"), last), lambda g: _up(g, x["bit"])), lambda value: F.struct(
+            _own(x["pair"]["old"], x["mask"], value).alias("old"), _own(x["pair"]["new"], x["mask"], value).alias("new"))))
 
 
-def differing(old: Column, new: Column) -> Column:
-    """Digests that differ between two texts' digests, compared in groups of about eight."""
-    groups = F.greatest(F.ceil((F.size(old) + F.size(new)) / GROUP_DIGESTS), F.lit(1)).cast("int")
+def differing(pair: Column) -> Column:
+    """Digests that differ between a struct's ``old`` and ``new`` ones, compared in groups of about four.
 
-    def own(digests: Column, group: Column) -> Column:
-        return F.filter(digests, lambda d: F.pmod(d, groups) == group)
-    return F.flatten(F.transform(F.sequence(F.lit(0), groups - 1), lambda g: _once(
-        F.struct(own(old, g).alias("old"), own(new, g).alias("new")), lambda x: recover(x["old"], x["new"]))))
+    Groups are made in two steps, so that the work on a long text stays well below its length squared.
+    """
+    total = F.greatest(F.size(pair["old"]) + F.size(pair["new"]), F.lit(1))
+    doublings = F.greatest(F.ceil(F.log2(total / GROUP_DIGESTS)), F.lit(0)).cast("int")
+    outer = F.shiftright(doublings, 1)
+    return _once(F.struct(outer.alias("outer"), (doublings - outer).alias("inner")), lambda n: F.flatten(F.transform(
+        _split(pair, n["outer"], F.lit(_GROUP_BIT)), lambda part: F.flatten(F.transform(
+            _split(part, n["inner"], F.lit(_GROUP_BIT) + n["outer"]), lambda x: recover(x["old"], x["new"]))))))
 
 
 def likeness(old: Column, new: Column) -> Column:
     """Share of two texts' digests that both have, from 0 to 1; 1 for two empty texts."""
-    total = F.size(old) + F.size(new)
-    return F.when(total == 0, F.lit(1.0)).otherwise(1 - F.size(differing(old, new)) / total)
+    def compare(x: Column) -> Column:
+        total = F.size(x["old"]) + F.size(x["new"])
+        return F.when(total == 0, F.lit(1.0)).otherwise(1 - F.size(differing(x)) / total)
+    return _once(F.struct(old.alias("old"), new.alias("new")), compare)
 
 
 def fingerprint(digests: Column) -> Column:
     """The smallest table as text: each cell's count and XOR of digests in hexadecimal digits."""
-    return F.array_join(F.transform(table(digests, F.lit(CELLS[0])), lambda c: F.concat(
+    cells = _once(digests, lambda d: table(d, F.lit(FINGERPRINT_BITS)))
+    return F.array_join(F.transform(cells, lambda c: F.concat(
         F.lpad(F.hex(c["count"].cast("long")), 4, "0"), F.lpad(F.hex(c["digest"]), 16, "0"))), "")

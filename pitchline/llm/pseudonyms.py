@@ -23,6 +23,8 @@ DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 MAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+"
 CREDENTIAL = r"(?i:\b(?:password|passwd|secret|token|api[_-]?key))\s*[=:]\s*[\"']?[\w/+=-]{8,}"
 PRIVATE = "|".join([CREDENTIAL, MAIL, DATE, CARD, PHONE, ADDRESS])
+#: Every private value holds one of these characters, so texts without them need no closer look.
+_SIGNS = "[0-9@=:]"
 
 #: The calendar repeats after 400 years of 189 * 773 days; dates of 1800 to 2199 are permuted.
 _FIRST_DAY, _DAYS = "1800-01-01", (189, 773)
@@ -133,7 +135,7 @@ def replace_private(documents: DataFrame, key: str) -> DataFrame:
         F.array_join(F.flatten(F.zip_with(gaps, v, lambda gap, x: F.array(gap, F.coalesce(x["new"], F.lit(""))))), "").alias("text"),
         F.size(F.filter(v, lambda x: x["old"] != x["new"])).alias("replaced")))
     same = F.struct(F.col("text").alias("text"), F.lit(0).alias("replaced"))
-    return documents.select("doc_id", F.when(F.col("text").rlike(PRIVATE), woven).otherwise(same).alias("result")
+    return documents.select("doc_id", F.when(F.col("text").rlike(_SIGNS), woven).otherwise(same).alias("result")
                             ).select("doc_id", "result.*")
 
 
