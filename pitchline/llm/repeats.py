@@ -54,14 +54,21 @@ def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors of all passages within the data."""
+    """Places and hashes of the anchors of all passages within the data.
+
+    The lowest two bytes of each hash stand for the bytes right before and
+    right after the anchor: equal passages agree on at least one of the two,
+    as they reach far enough on one side.
+    """
     if len(data) < PASSAGE:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     hashes = anchor_hashes(data)
     edge = np.zeros(SIDE, np.uint64)
     smallest = np.concatenate([edge, _sliding(hashes, SIDE + 1, np.minimum), edge])
     places = np.flatnonzero(_sliding(smallest, SIDE + 1, np.maximum) == hashes)
-    return places, hashes[places]
+    around = np.concatenate([np.zeros(ANCHOR, np.uint64), hashes & np.uint64(255), np.zeros(ANCHOR, np.uint64)])
+    sides = (around[places] << np.uint64(8)) | around[places + 2 * ANCHOR]
+    return places, (hashes[places] & ~np.uint64(0xFFFF)) | sides
 
 
 def _column(batch: pa.RecordBatch, name: str) -> np.ndarray:
@@ -82,16 +89,20 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of a task's anchors, those that several documents hold."""
-    table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-    if table is None or not len(table):
+    """Of a task's anchors, those that several documents hold with the same bytes on one side."""
+    batches = [b for b in batches if b.num_rows]
+    if not batches:
         return
+    table = pa.Table.from_batches(batches)
     anchor, doc = table["anchor"].to_numpy(), table["doc"].to_numpy()
-    order = np.argsort(anchor, kind="stable")
-    starts = np.flatnonzero(np.diff(anchor[order], prepend=anchor[order[0]] - 1))
-    low, high = (f.reduceat(doc[order], starts) for f in (np.minimum, np.maximum))
-    shared = np.repeat(low < high, np.diff(starts, append=len(order)))
-    yield from table.select([*_KEYS, "place"]).take(pa.array(np.sort(order[shared]))).combine_chunks().to_batches()
+    shared = np.zeros(len(doc), bool)
+    for other_side in (0xFF, 0xFF00):
+        key = anchor & ~other_side
+        order = np.argsort(key)
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0]))
+        low, high = (f.reduceat(doc[order], starts) for f in (np.minimum, np.maximum))
+        shared[order[np.repeat(low < high, np.diff(starts, append=len(order)))]] = True
+    yield from table.select([*_KEYS, "place"]).filter(pa.array(shared)).combine_chunks().to_batches()
 
 
 def _cut_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,13 +215,13 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     keyed = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"),
-                             F.xxhash64(text).alias("text_hash"), text.alias("text"))
+                             F.hash(text).alias("text_hash"), text.alias("text"))
     digests = keyed.select(*_KEYS, F.sha2("text", 256).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     copies = digests.join(firsts, "digest").where("doc > first").select(*_KEYS).distinct()
-    key = "doc long, text_hash long"
+    key = "doc long, text_hash int"
     placed = (keyed.join(copies, _KEYS, "left_anti")
-                   .mapInArrow(_find_anchors, f"anchor long, {key}, place int").repartition("anchor")
+                   .mapInArrow(_find_anchors, f"anchor long, {key}, place int").repartition(F.shiftright("anchor", 16))
                    .mapInArrow(_keep_shared, f"{key}, place int")
                    .groupBy(*_KEYS).agg(F.collect_set("place").alias("places")))
     ranges = keyed.join(placed, _KEYS).mapInArrow(
