@@ -56,9 +56,10 @@ def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the anchors of all passages within the data.
 
-    The lowest two bytes of each hash stand for the bytes right before and
-    right after the anchor: equal passages agree on at least one of the two,
-    as they reach far enough on one side.
+    The last 24 bits of each hash stand for the bytes right before and right
+    after the anchor: equal passages agree on at least one of the two,
+    as they reach far enough on one side. Hashes have seven bytes; the lowest
+    one is zero, which shortens the many rows made from them.
     """
     if len(data) < PASSAGE:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -66,9 +67,9 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edge = np.zeros(SIDE, np.uint64)
     smallest = np.concatenate([edge, _sliding(hashes, SIDE + 1, np.minimum), edge])
     places = np.flatnonzero(_sliding(smallest, SIDE + 1, np.maximum) == hashes)
-    around = np.concatenate([np.zeros(ANCHOR, np.uint64), hashes & np.uint64(255), np.zeros(ANCHOR, np.uint64)])
-    sides = (around[places] << np.uint64(8)) | around[places + 2 * ANCHOR]
-    return places, (hashes[places] & ~np.uint64(0xFFFF)) | sides
+    around = np.concatenate([np.zeros(ANCHOR, np.uint64), hashes & np.uint64(0xFFF), np.zeros(ANCHOR, np.uint64)])
+    sides = (around[places] << np.uint64(12)) | around[places + 2 * ANCHOR]
+    return places, (hashes[places] & ~np.uint64(0xFFFFFFFF)) | (sides << np.uint64(8))
 
 
 def _column(batch: pa.RecordBatch, name: str) -> np.ndarray:
@@ -84,7 +85,7 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             inside = (places + ANCHOR <= offsets[row + 1]) & (np.diff(offsets)[row] >= PASSAGE)
             places, hashes, row = places[inside], hashes[inside], row[inside]
             yield pa.RecordBatch.from_pydict({
-                "anchor": hashes.view(np.int64), "doc": doc[first + row], "text_hash": text_hash[first + row],
+                "doc": doc[first + row], "text_hash": text_hash[first + row], "anchor": hashes.view(np.int64),
                 "place": (places - offsets[row]).astype(np.int32)})
 
 
@@ -96,7 +97,7 @@ def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = pa.Table.from_batches(batches)
     anchor, doc = table["anchor"].to_numpy(), table["doc"].to_numpy()
     shared = np.zeros(len(doc), bool)
-    for other_side in (0xFF, 0xFF00):
+    for other_side in (0xFFF00, 0xFFF00000):
         key = anchor & ~other_side
         order = np.argsort(key)
         starts = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0]))
@@ -106,7 +107,12 @@ def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes before and after each shared anchor, as far as a passage can reach."""
+    """The bytes before and after each shared anchor, as far as passages can reach in which it is the smallest.
+
+    A passage that also holds a neighbouring anchor of smaller hash is left to
+    that one, so the bytes that only such passages need are zeros.
+    """
+    aside = np.arange(SIDE)
     for batch in batches:
         doc, text_hash, lists = _column(batch, "doc"), _column(batch, "text_hash"), batch.column("places")
         for first, data, offsets in texts.runs(batch.column("text")):
@@ -117,22 +123,26 @@ def _cut_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in range(0, len(row), 50_000):
                 r, p = row[part:part + 50_000], place[part:part + 50_000]
                 at = (offsets[r] + p + SIDE)[:, None]
-                before, after = padded[at + np.arange(-SIDE, 0)], padded[at + np.arange(ANCHOR, PASSAGE)]
-                sides = np.ascontiguousarray(np.concatenate([before, after], axis=1))
+                anchor = anchor_hashes(padded[at + np.arange(ANCHOR)])[:, 0]
+                gap = np.where(r[1:] == r[:-1], p[1:] - p[:-1] - 1, SIDE)
+                before, after = np.minimum(p, SIDE), np.minimum(np.diff(offsets)[r] - p - ANCHOR, SIDE)
+                before[1:] = np.minimum(before[1:], np.where(anchor[:-1] < anchor[1:], gap, SIDE))
+                after[:-1] = np.minimum(after[:-1], np.where(anchor[1:] < anchor[:-1], gap, SIDE))
+                left = padded[at + aside - SIDE] * (aside >= SIDE - before[:, None])
+                right = padded[at + aside + ANCHOR] * (aside < after[:, None])
+                sides = np.ascontiguousarray(np.concatenate([left, right], axis=1, dtype=np.uint8))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(anchor_hashes(padded[at + np.arange(ANCHOR)])[:, 0].view(np.int64)),
-                    pa.array(doc[first + r]), pa.array(text_hash[first + r]), pa.array(p.astype(np.int32)),
-                    pa.array(np.minimum(np.diff(offsets)[r] - p - ANCHOR, SIDE).astype(np.int32)),
+                    pa.array(doc[first + r]), pa.array(text_hash[first + r]), pa.array(anchor.view(np.int64)),
+                    pa.array((p << 12 | before << 6 | after).astype(np.int64)),
                     pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * SIDE), len(r), [None, pa.py_buffer(sides)]).cast(pa.binary()),
-                ], ["anchor", *_KEYS, "place", "room", "sides"])
+                ], [*_KEYS, "anchor", "reach", "sides"])
 
 
 def earlier_starts(anchor: np.ndarray, sides: np.ndarray, doc: np.ndarray, before: np.ndarray,
                    after: np.ndarray) -> np.ndarray:
     """For each string and each number of symbols before its anchor: does a smaller document hold that passage?
 
-    ``before`` and ``after`` say how many bytes on either side belong to the
-    string's own document. The digest of the next ``PASSAGE`` bytes follows
+    ``before`` and ``after`` say how many bytes on either side count. The digest of the next ``PASSAGE`` bytes follows
     each inserted symbol, which tells where neighbours' common prefixes reach
     that length.
     """
@@ -169,10 +179,10 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not batches:
         return
     table = pa.Table.from_batches(batches).combine_chunks()
-    doc, text_hash, place = (table[c].to_numpy() for c in (*_KEYS, "place"))
+    doc, text_hash, reach = (table[c].to_numpy() for c in (*_KEYS, "reach"))
+    place = reach >> 12
     sides = np.frombuffer(b"".join(table["sides"].to_pylist()), np.uint8).reshape(-1, 2 * SIDE)
-    found = earlier_starts(table["anchor"].to_numpy().view(np.uint64), sides, doc, np.minimum(place, SIDE),
-                           table["room"].to_numpy())
+    found = earlier_starts(table["anchor"].to_numpy().view(np.uint64), sides, doc, reach >> 6 & 63, reach & 63)
     edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     row, least = np.nonzero(edges == 1)
     _, most = np.nonzero(edges == -1)
@@ -221,11 +231,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     copies = digests.join(firsts, "digest").where("doc > first").select(*_KEYS).distinct()
     key = "doc long, text_hash int"
     placed = (keyed.join(copies, _KEYS, "left_anti")
-                   .mapInArrow(_find_anchors, f"anchor long, {key}, place int").repartition(F.shiftright("anchor", 16))
+                   .mapInArrow(_find_anchors, f"{key}, anchor long, place int").repartition(F.shiftright("anchor", 32))
                    .mapInArrow(_keep_shared, f"{key}, place int")
-                   .groupBy(*_KEYS).agg(F.collect_set("place").alias("places")))
+                   .groupBy(*_KEYS).agg(F.sort_array(F.collect_set("place")).alias("places")))
     ranges = keyed.join(placed, _KEYS).mapInArrow(
-        _cut_sides, f"anchor long, {key}, place int, room int, sides binary").repartition("anchor").mapInArrow(
+        _cut_sides, f"{key}, anchor long, reach long, sides binary").repartition("anchor").mapInArrow(
         _judge, f"{key}, start int, end int").groupBy(*_KEYS).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     result = F.arrow_udf(_removed, _RESULT)(F.col("text"), F.col("copied"), F.col("ranges"))
     return (keyed.join(copies.withColumn("is_copy", F.lit(True)), _KEYS, "left").join(ranges, _KEYS, "left")
