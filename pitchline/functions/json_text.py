@@ -12,7 +12,9 @@ per row, with Spark doing all partitioning, shuffling and aggregation.
 from __future__ import annotations
 
 import json
+import math
 import re
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column
@@ -24,25 +26,72 @@ class _Members(list):
     """Object members as parsed: (name, value) pairs in document order."""
 
 
+class _Whole(str):
+    """A whole number as written, however long."""
+
+
+class _Fraction(str):
+    """Any other number as written, so that no digit or exponent is lost."""
+
+
+class _Mark(str):
+    """Punctuation between values on the writer's stack."""
+
+
 def _reject_constant(token):
     raise ValueError(f"not JSON: {token}")
 
 
-_DECODER = json.JSONDecoder(object_pairs_hook=_Members, parse_constant=_reject_constant)
+_DECODER = json.JSONDecoder(object_pairs_hook=_Members, parse_constant=_reject_constant,
+                            parse_int=_Whole, parse_float=_Fraction)
 
 
-def _plain(value):
-    """Turn parsed pairs into ordinary dicts (a repeated inner name: last wins)."""
-    if isinstance(value, _Members):
-        return {k: _plain(v) for k, v in value}
-    if isinstance(value, list):
-        return [_plain(v) for v in value]
-    return value
+def _number(value) -> str:
+    """The usual short form where it is the same number, else the text as read."""
+    if isinstance(value, _Whole):
+        return "0" if value == "-0" else str(value)
+    short = repr(float(value))
+    return short if math.isfinite(float(value)) and Decimal(short) == Decimal(value) else str(value)
+
+
+def _storable(text: str) -> str:
+    """Text with lone surrogates, which no UTF-8 string can hold, written as escapes."""
+    return json.dumps(text)[1:-1] if _SURROGATE.search(text) else text
+
+
+_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
 def canonical_json(value) -> str:
-    """Compact JSON with members sorted at every depth and non-ASCII kept."""
-    return json.dumps(_plain(value), sort_keys=True, ensure_ascii=False, separators=(",", ":"))
+    """Compact JSON with members sorted at every depth and non-ASCII kept.
+
+    Of members with the same name the last wins. A stack replaces recursion,
+    so documents may be nested to any depth that parses.
+    """
+    out, stack = [], [value]
+    while stack:
+        v = stack.pop()
+        if isinstance(v, _Mark):
+            out.append(v)
+        elif isinstance(v, (_Whole, _Fraction)):
+            out.append(_number(v))
+        elif isinstance(v, (_Members, dict)):
+            parts = [_Mark("{")]
+            for i, (name, member) in enumerate(sorted(dict(v).items())):
+                parts += [_Mark("," * (i > 0) + _quoted(name) + ":"), member]
+            stack += reversed([*parts, _Mark("}")])
+        elif isinstance(v, list):
+            parts = [_Mark("[")]
+            for i, member in enumerate(v):
+                parts += [_Mark(",")] * (i > 0) + [member]
+            stack += reversed([*parts, _Mark("]")])
+        else:
+            out.append(_quoted(v) if isinstance(v, str) else json.dumps(v))
+    return "".join(out)
+
+
+def _quoted(text: str) -> str:
+    return json.dumps(text, ensure_ascii=bool(_SURROGATE.search(text)))
 
 
 def parse_object(text):
@@ -70,10 +119,14 @@ def object_members(texts: pd.Series) -> pd.Series:
         members = parse_object(text)
         if members is None:
             return None
-        return [{"position": i, "key": k, "value": canonical_json(v)} for i, (k, v) in enumerate(members)]
+        return [{"position": i, "key": _storable(k), "value": canonical_json(v)} for i, (k, v) in enumerate(members)]
     return texts.map(one)
 
 
+# Spark would copy a deterministic function into each filter on its result and decode every document again.
+object_members = object_members.asNondeterministic()
+
+
 @F.pandas_udf(T.BooleanType())
 def is_json_object(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: parse_object(t) is not None)
@@ -98,9 +151,9 @@ def json_kind(value) -> str | None:
         return None
     if isinstance(value, bool):
         return "boolean"
-    if isinstance(value, int):
+    if isinstance(value, (int, _Whole)):
         return "integer"
-    if isinstance(value, float):
+    if isinstance(value, (float, _Fraction)):
         return "fraction"
     if isinstance(value, str):
         return "string"
@@ -116,19 +169,20 @@ FIELD_KIND_TYPE = T.ArrayType(T.StructType([
 ]))
 
 
-def _walk(prefix, value, out, top):
-    kind = json_kind(value)
-    if kind is None:
-        if top:
-            out.add((prefix, None, top))
-        return
-    out.add((prefix, kind, top))
-    if kind == "object":
-        for k, v in _plain(value).items():
-            _walk(f"{prefix}.{k}", v, out, True)
-    elif kind == "array":
-        for v in value:
-            _walk(prefix + "[]", v, out, False)
+def _paths(members) -> set:
+    """(path, kind, top) of all values; ``top`` is false inside arrays."""
+    out: set = set()
+    stack = [(name, value, True) for name, value in dict(members).items()]
+    while stack:
+        path, value, top = stack.pop()
+        kind = json_kind(value)
+        if kind is not None or top:
+            out.add((_storable(path), kind, top))
+        if kind == "object":
+            stack += [(f"{path}.{name}", member, top) for name, member in dict(value).items()]
+        elif kind == "array":
+            stack += [(path + "[]", member, False) for member in value]
+    return out
 
 
 @F.pandas_udf(FIELD_KIND_TYPE)
@@ -145,10 +199,7 @@ def field_kinds(texts: pd.Series) -> pd.Series:
         members = parse_object(text)
         if members is None:
             return None
-        out: set = set()
-        for k, v in _plain(members).items():
-            _walk(k, v, out, True)
-        return [{"path": p, "kind": kd, "top": t} for p, kd, t in sorted(out, key=lambda x: (x[0], x[1] or ""))]
+        return [{"path": p, "kind": kd, "top": t} for p, kd, t in sorted(_paths(members), key=lambda x: (x[0], x[1] or ""))]
     return texts.map(one)
 
 
@@ -182,41 +233,34 @@ TYPED_RECORD_TYPE = T.StructType([
 ])
 
 _INT64 = (-(2 ** 63), 2 ** 63 - 1)
-_QUOTED_INT = re.compile(r"^-?[0-9]+$")
+_QUOTED_INT = re.compile(r"-?[0-9]+")
 
 
 def _as_long(v, quoted_ok=False):
-    if isinstance(v, bool):
-        return None
-    if isinstance(v, int):
-        return v if _INT64[0] <= v <= _INT64[1] else None
-    if quoted_ok and isinstance(v, str) and _QUOTED_INT.match(v):
-        return _as_long(int(v))
+    if isinstance(v, _Whole) or (quoted_ok and isinstance(v, str) and not isinstance(v, _Fraction)
+                                 and _QUOTED_INT.fullmatch(v)):
+        digits = v.lstrip("-").lstrip("0")
+        number = int(v) if len(digits) < 20 and len(v) < 4000 else None
+        return number if number is not None and _INT64[0] <= number <= _INT64[1] else None
     return None
 
 
 def _as_double(v):
-    if isinstance(v, bool):
-        return None
-    if isinstance(v, (int, float)):
-        return float(v)
-    return None
+    return float(v) if isinstance(v, (_Whole, _Fraction)) else None
 
 
 def _as_str(v):
-    return v if isinstance(v, str) else None
+    return _storable(v) if isinstance(v, str) and not isinstance(v, (_Whole, _Fraction)) else None
 
 
 def _as_str_list(v):
-    if not isinstance(v, list):
-        return None
-    return [x if isinstance(x, str) else None for x in v]
+    return [_as_str(x) for x in v] if isinstance(v, list) and not isinstance(v, _Members) else None
 
 
 def _as_stat(v):
-    if not isinstance(v, dict):
+    if not isinstance(v, _Members):
         return None
-    out = {}
+    v, out = dict(v), {}
     for f in STAT_TYPE.fields:
         x = v.get(f.name)
         if f.name == "possession":
@@ -231,7 +275,7 @@ def typed_record(text):
     members = parse_object(text)
     if members is None:
         return None
-    rec = _plain(members)
+    rec = dict(members)
     out = {"is_object": True}
     for f in MATCH_RECORD_TYPE.fields:
         v = rec.get(f.name)
@@ -241,7 +285,7 @@ def typed_record(text):
             out[f.name] = _as_str_list(v)
         else:
             out[f.name] = _as_str(v)
-    out["other_fields"] = {k: canonical_json(v) for k, v in rec.items() if k not in MATCH_FIELDS}
+    out["other_fields"] = {_storable(k): canonical_json(v) for k, v in rec.items() if k not in MATCH_FIELDS}
     return out
 
 
@@ -254,6 +298,9 @@ def typed_match_record(texts: pd.Series) -> pd.DataFrame:
     return frame.astype(object).where(pd.notna(frame), None)
 
 
+typed_match_record = typed_match_record.asNondeterministic()
+
+
 def valid_match_key(key: Column) -> Column:
     """A match key is one or more ASCII digits."""
-    return key.rlike("^[0-9]+$")
+    return key.rlike(r"^[0-9]+\z")

@@ -2,10 +2,10 @@
 
 Copies (rows equal in every column but ``batch_id``) are removed by a
 128-bit fingerprint of the record columns instead of grouping on the nested
-columns themselves: the shuffle then carries 16 bytes plus the few columns a
-report needs, not whole commentary arrays. The fingerprint is two independent
-64-bit xxhash values; a collision among 10^12 distinct records has odds of
-about 10^-15.
+columns themselves: the shuffle then carries the fingerprint plus the few
+columns a report needs, not whole commentary arrays. The fingerprint is the
+MD5 of the record as JSON with its nulls, so that records that differ only in
+a null, or in where it stands, stay apart.
 """
 
 from __future__ import annotations
@@ -26,44 +26,36 @@ STAT_FIELDS = ["corners", "fouls", "offsides", "possession", "red_cards",
 
 
 def record_fingerprint(df: DataFrame) -> list[Column]:
-    cols = [F.col(c) for c in RECORD_COLUMNS if c in df.columns]
-    return [F.xxhash64(*cols).alias("_fp1"),
-            F.xxhash64(F.lit("pitchline-record"), *cols).alias("_fp2")]
+    record = F.struct(*[c for c in RECORD_COLUMNS if c in df.columns])
+    return [F.md5(F.to_json(record, {"ignoreNullFields": "false"})).alias("_fp")]
 
 
 def distinct_records(df: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per set of copies, projected to ``keep`` columns.
+    """One row per set of copies, projected to ``keep`` record columns.
 
     The projection happens before the shuffle, so only ``keep`` and the
     fingerprint travel; partial aggregation collapses copies map-side.
     """
-    return (df.select(*record_fingerprint(df), *keep)
-              .dropDuplicates(["_fp1", "_fp2"])
-              .drop("_fp1", "_fp2"))
+    return df.select(*record_fingerprint(df), *keep).distinct().drop("_fp")
 
 
 def scored_matches(df: DataFrame, need_week: bool = False, extra: list[str] | None = None) -> DataFrame:
     """Distinct records with a strict score and a competition.
 
     Columns: competition, team1, team2, goals1, goals2 (+ week, + extra).
-    Team names are trimmed, case kept.
+    Team names are trimmed, case kept. The score is read before copies are
+    removed, so the commentary itself isn't shuffled.
     """
-    extra = extra or []
-    needed = ["competition", "event", "matchweek", "team1_name", "team2_name"]
-    base = distinct_records(df, needed + [c for c in extra if c not in needed])
-    out = (base.where(F.col("competition").isNotNull())
-               .withColumn("_g", scores.strict_goals(F.col("event")))
-               .where(F.col("_g").isNotNull())
-               .select("competition",
-                       F.trim("team1_name").alias("team1"),
-                       F.trim("team2_name").alias("team2"),
-                       F.col("_g.goals1").alias("goals1"),
-                       F.col("_g.goals2").alias("goals2"),
-                       scores.strict_week(F.col("matchweek")).alias("week"),
-                       "matchweek", *extra))
+    week = scores.strict_week(F.col("matchweek"))
+    out = (df.where(F.col("competition").isNotNull())
+             .withColumn("_g", scores.strict_goals(F.col("event"))).where(F.col("_g").isNotNull())
+             .select(*record_fingerprint(df), "competition",
+                     F.trim("team1_name").alias("team1"), F.trim("team2_name").alias("team2"),
+                     F.col("_g.goals1").alias("goals1"), F.col("_g.goals2").alias("goals2"),
+                     week.alias("week"), "matchweek", *(extra or [])))
     if need_week:
         out = out.where(F.col("week").isNotNull())
-    return out
+    return out.distinct().drop("_fp")
 
 
 def team_sides(matches: DataFrame, keep: list[str] | None = None) -> DataFrame:

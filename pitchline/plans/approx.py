@@ -1,6 +1,6 @@
 """Approximate aggregates: cheap at scale, with stated error bounds.
 
-* ``approx_distinct_starters_per_team`` - HyperLogLog++ distinct players per team
+* ``approx_distinct_starters_per_team`` - HyperLogLog sketch of distinct players per team
 * ``approx_goal_quantiles``             - per-competition goal quantiles (rank error <= 1e-4)
 * ``approx_heavy_hitter_starters``      - names holding a large share of all starts
 * ``approx_delivery_latency_percentiles`` - notification latency quantiles per event type
@@ -17,20 +17,20 @@ from pyspark.sql import functions as F
 from pitchline.operators import matches as M
 from pitchline.sources.tables import arrival_events, match_stats
 
-# HyperLogLog++ relative standard deviation; 5 sigma stays inside a 5% bound.
-DISTINCT_RSD = 0.01
+# 2**14 sketch buckets: exact for line-up sized sets, and about 0.8% standard error beyond.
+SKETCH_BITS = 14
 # Rank accuracy of percentile_approx: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_starters_per_team(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_starters_per_team(df: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     sides = df.select("competition", F.inline(F.array(
         F.struct(F.col("team1_name").alias("team"), F.col("team1_startings").alias("players")),
         F.struct(F.col("team2_name").alias("team"), F.col("team2_startings").alias("players")))))
     starts = sides.select("competition", "team", F.explode("players").alias("player")) \
                   .where(F.col("player").isNotNull())
     return starts.groupBy("competition", "team").agg(
-        F.approx_count_distinct("player", rsd).alias("distinct_players"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("player", sketch_bits)).alias("distinct_players"))
 
 
 def approx_goal_quantiles(df: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -44,10 +44,10 @@ def line_kind(line: Column) -> Column:
 def commentary_event_counts(df: DataFrame) -> DataFrame:
     """Lines per (competition, kind) and the records holding at least one."""
     recs = df.where(F.col("competition").isNotNull()).select(
-        "competition", "event", *M.record_fingerprint(df)).dropDuplicates(["_fp1", "_fp2"])
-    lines = recs.select("competition", "_fp1", "_fp2", F.explode("event").alias("line")) \
+        "competition", "event", *M.record_fingerprint(df)).dropDuplicates(["_fp"])
+    lines = recs.select("competition", "_fp", F.explode("event").alias("line")) \
                 .where(F.col("line").isNotNull())
-    per_record = lines.groupBy("competition", "_fp1", "_fp2", line_kind(F.col("line")).alias("kind")) \
+    per_record = lines.groupBy("competition", "_fp", line_kind(F.col("line")).alias("kind")) \
                       .agg(F.count(F.lit(1)).alias("n"))
     return per_record.groupBy("competition", "kind").agg(
         F.sum("n").alias("lines"), F.count(F.lit(1)).alias("matches"))
@@ -168,7 +168,7 @@ def _scorer_parts(line: Column):
 
 def top_scorers_from_commentary(df: DataFrame, k: int = 10) -> DataFrame:
     recs = df.where(F.col("competition").isNotNull()).select(
-        "event", *M.record_fingerprint(df)).dropDuplicates(["_fp1", "_fp2"])
+        "event", *M.record_fingerprint(df)).dropDuplicates(["_fp"])
     lines = recs.select(F.explode("event").alias("line")).where(F.col("line").startswith("Goal! "))
     rest, after, scorer, team, ok = _scorer_parts(F.col("line"))
     parsed = (lines.select(rest.alias("_rest"), after.alias("_after"), ok.alias("_ok"),
@@ -193,7 +193,7 @@ GROUP BY ALL ORDER BY goals DESC, scorer, team LIMIT 10
 
 def player_discipline(df: DataFrame) -> DataFrame:
     recs = df.where(F.col("competition").isNotNull()).select(
-        "event", *M.record_fingerprint(df)).dropDuplicates(["_fp1", "_fp2"])
+        "event", *M.record_fingerprint(df)).dropDuplicates(["_fp"])
     lines = recs.select(F.explode("event").alias("line"))
     booking = F.col("line").contains(" is booked for ")
     sent_off = F.col("line").endswith(" is sent off.")

@@ -37,12 +37,12 @@ def _players(arr: str) -> Column:
 def lineups(df: DataFrame) -> DataFrame:
     """One row per side of each distinct record: (lineup, players)."""
     recs = df.select(*M.record_fingerprint(df), "team1_startings", "team2_startings") \
-             .dropDuplicates(["_fp1", "_fp2"])
-    sides = recs.select("_fp1", "_fp2", F.inline(F.array(
+             .dropDuplicates(["_fp"])
+    sides = recs.select("_fp", F.inline(F.array(
         F.struct(F.lit(1).alias("side"), _players("team1_startings").alias("players")),
         F.struct(F.lit(2).alias("side"), _players("team2_startings").alias("players")))))
     return sides.where(F.size("players") > 0).select(
-        F.struct("_fp1", "_fp2", "side").alias("lineup"), "players")
+        F.struct("_fp", "side").alias("lineup"), "players")
 
 
 def _cut(df: DataFrame) -> DataFrame:

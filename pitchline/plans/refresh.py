@@ -11,9 +11,10 @@ inventory, in order:
    files and keys were set aside (quarantine).
 
 Only consumed objects are listed for retirement: unrelated, undecodable or
-newer files stay in the landing area. A load is recorded under the
-fingerprint of the consumed (path, generation) set, so running the job again
-on the same inventory does not append the same matches twice.
+newer files stay in the landing area. A later run takes only objects that no
+earlier run has consumed. A load announces its batch before it appends, so a
+run that repeats an interrupted one sees whether the matches are already in
+the table and does not append them twice.
 """
 
 from __future__ import annotations
@@ -42,34 +43,36 @@ def refresh_match_reports(spark: SparkSession, landing: DataFrame, match_table:
                           reports_root: str, staging_root: str,
                           prefix: str = L.DEFAULT_PREFIX) -> dict[str, str]:
     """Run the pipeline; returns the paths of the tables it wrote."""
+    retired, loads = f"{staging_root}/retired", f"{staging_root}/loads"
+    live = L.decoded_documents(landing, prefix)
+    if _path_exists(spark, retired):
+        live = live.join(spark.read.parquet(retired).select("file_path", "generation"), ["file_path", "generation"], "left_anti")
     # documents are decoded once and reused for the merge and the consumed list
-    decoded = L.decoded_documents(landing, prefix).persist()
+    decoded = live.persist()
     consumed = decoded.where(F.col("members").isNotNull()).select("file_path", "generation")
-    # order-independent digest of the consumed (path, generation) set
-    fingerprint = consumed.agg(F.coalesce(F.bit_xor(F.xxhash64("file_path", "generation")),
-                                          F.lit(0).cast("bigint"))).first()[0]
-    loads = f"{staging_root}/loads"
-    already = _path_exists(spark, loads) and \
-        spark.read.parquet(loads).where(F.col("fingerprint") == fingerprint).limit(1).count() > 0
+    # order-independent digest of the consumed (path, generation) set; null if nothing is new
+    fingerprint = consumed.agg(F.bit_xor(F.xxhash64("file_path", "generation"))).first()[0]
     outputs = {"match_table": match_table}
-    if not already:
-        merged = L.consolidate_decoded(decoded)
+    if fingerprint is not None:
         last = spark.read.parquet(match_table).agg(F.max("batch_id")).first()[0] \
             if _path_exists(spark, match_table) else None
-        batch_id = (last or 0) + 1
+        begun = spark.read.parquet(loads).where(F.col("fingerprint") == fingerprint).agg(F.max("batch_id")).first()[0] \
+            if _path_exists(spark, loads) else None
+        batch_id = begun or (last or 0) + 1
+        if not begun:
+            spark.createDataFrame([(int(fingerprint), batch_id)], "fingerprint long, batch_id long") \
+                 .write.mode("append").parquet(loads)
         staged = f"{staging_root}/staged/batch_id={batch_id}"
-        if L.stage_consolidated(merged, staged):
+        appended = bool(begun) and (last or 0) >= batch_id
+        if not appended and L.stage_consolidated(L.consolidate_decoded(decoded), staged):
             lines = spark.read.text(staged)
             typed = lines.select(J.typed_match_record(F.col("value")).alias("r")).where(F.col("r.is_object"))
             typed.select(F.lit(batch_id).cast("bigint").alias("batch_id"),
                          *[F.col(f"r.{c}").alias(c) for c in J.MATCH_FIELDS]) \
                  .write.mode("append").parquet(match_table)
-        spark.createDataFrame([(int(fingerprint), batch_id)], "fingerprint long, batch_id long") \
-             .write.mode("append").parquet(loads)
-        consumed.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-                .write.mode("append").parquet(f"{staging_root}/retired")
         L.quarantine_landing_files(landing, prefix).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
             .write.mode("append").parquet(f"{staging_root}/quarantine")
+        consumed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(retired)
     decoded.unpersist()
     outputs["quarantine"] = f"{staging_root}/quarantine"
     matches = spark.read.parquet(match_table)

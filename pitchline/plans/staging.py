@@ -152,7 +152,7 @@ def write_staged_tables(lines: DataFrame, tables_root: str, quarantine_path: str
         (good.write.mode("overwrite")
              .partitionBy("table_name", "source_file").parquet(tables_root))
         if quarantine_path:
-            staged_quarantine(lines).write.mode("overwrite").partitionBy("table_name").parquet(quarantine_path)
+            staged_quarantine(lines).write.mode("overwrite").partitionBy("table_name", "file_name").parquet(quarantine_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.read.parquet(tables_root).groupBy("table_name").agg(F.count(F.lit(1)).alias("total_rows"))

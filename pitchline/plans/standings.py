@@ -113,7 +113,10 @@ def standings_by_week(df: DataFrame) -> DataFrame:
     weeks = weekly.select("competition", "week").distinct()
     grid = (first.join(weeks, "competition").where(F.col("week") >= F.col("first_week"))
             .select("competition", "team", "week"))
-    filled = grid.join(cumulative, ["competition", "team", "week"], "left")
+    same = ((F.col("g.competition") == F.col("c.competition")) & (F.col("g.week") == F.col("c.week"))
+            & F.col("g.team").eqNullSafe(F.col("c.team")))
+    filled = grid.alias("g").join(cumulative.alias("c"), same, "left").select(
+        "g.*", "c.played_now", "c.played", "c.points", "c.goal_diff", "c.goals_for")
     carry = Window.partitionBy("competition", "team").orderBy("week") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = filled.select(
@@ -136,17 +139,17 @@ weeks AS (SELECT DISTINCT competition, week FROM wk),
 teams AS (SELECT competition, team, min(week) AS first_week FROM wk GROUP BY ALL),
 grid AS (
   SELECT t.competition, t.team, w.week,
-         (SELECT sum(p) FROM wk x WHERE x.competition = t.competition AND x.team = t.team AND x.week <= w.week) AS played,
-         (SELECT sum(pts) FROM wk x WHERE x.competition = t.competition AND x.team = t.team AND x.week <= w.week) AS points,
-         (SELECT sum(gd) FROM wk x WHERE x.competition = t.competition AND x.team = t.team AND x.week <= w.week) AS goal_diff,
-         (SELECT sum(gfs) FROM wk x WHERE x.competition = t.competition AND x.team = t.team AND x.week <= w.week) AS goals_for
+         (SELECT sum(p) FROM wk x WHERE x.competition = t.competition AND x.team IS NOT DISTINCT FROM t.team AND x.week <= w.week) AS played,
+         (SELECT sum(pts) FROM wk x WHERE x.competition = t.competition AND x.team IS NOT DISTINCT FROM t.team AND x.week <= w.week) AS points,
+         (SELECT sum(gd) FROM wk x WHERE x.competition = t.competition AND x.team IS NOT DISTINCT FROM t.team AND x.week <= w.week) AS goal_diff,
+         (SELECT sum(gfs) FROM wk x WHERE x.competition = t.competition AND x.team IS NOT DISTINCT FROM t.team AND x.week <= w.week) AS goals_for
   FROM teams t JOIN weeks w ON t.competition = w.competition AND w.week >= t.first_week),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY competition, week
-            ORDER BY points DESC, goal_diff DESC, goals_for DESC, team) AS position FROM grid)
+            ORDER BY points DESC, goal_diff DESC, goals_for DESC, team NULLS FIRST) AS position FROM grid)
 SELECT r.competition, r.team, r.week, CAST(r.played AS BIGINT) AS played,
        CAST(r.points AS BIGINT) AS points, CAST(r.goal_diff AS BIGINT) AS goal_diff, r.position
-FROM ranked r JOIN wk USING (competition, team, week)
+FROM ranked r JOIN wk ON r.competition = wk.competition AND r.week = wk.week AND r.team IS NOT DISTINCT FROM wk.team
 """
 
 
@@ -416,7 +419,7 @@ def competition_summary(df: DataFrame) -> DataFrame:
     first = F.col("side") == 0
     return sides.groupBy("competition").agg(
         F.sum(F.when(first, 1).otherwise(0)).cast("bigint").alias("rows"),
-        F.count_distinct(F.when(first, F.struct("_fp1", "_fp2"))).alias("distinct_records"),
+        F.count_distinct(F.when(first, F.struct("_fp"))).alias("distinct_records"),
         F.count_distinct("team").alias("teams"),
         F.count_distinct("week").alias("weeks"),
         F.sum(F.when(first & F.col("g").isNotNull(), 1).otherwise(0)).cast("bigint").alias("scored"),

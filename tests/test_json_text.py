@@ -62,8 +62,27 @@ def test_json_kind():
 
 
 def test_field_kinds_keep_always_null_members():
-    out = set()
-    for k, v in J._plain(J.parse_object('{"a": null, "b": {"c": null, "d": [null, 1]}}')).items():
-        J._walk(k, v, out, True)
+    out = J._paths(J.parse_object('{"a": null, "b": {"c": null, "d": [null, 1, {"m": 2}]}}'))
     assert ("a", None, True) in out and ("b.c", None, True) in out
     assert ("b.d[]", "integer", False) in out and ("b.d[]", None, False) not in out
+    assert ("b.d[].m", "integer", False) in out
+
+
+def test_valid_documents_of_any_size_pass_unchanged():
+    long_number, deep = "7" * 5000, "[" * 1500 + "]" * 1500
+    members = dict(J.parse_object(f'{{"n": {long_number}, "e": 1e400, "f": 0.1000000000000000000001, "d": {deep}}}'))
+    assert J.canonical_json(members["n"]) == long_number
+    assert J.canonical_json(members["e"]) == "1e400"
+    assert J.canonical_json(members["f"]) == "0.1000000000000000000001"
+    assert J.canonical_json(members["d"]) == deep
+
+
+def test_lone_surrogates_are_written_as_escapes(spark):
+    text = '{"k\\ud800": "a\\ud800b"}'
+    row = spark.createDataFrame([(text,)], "t string").select(J.object_members("t").alias("m")).first()
+    assert (row.m[0].key, row.m[0].value) == ("k\\ud800", '"a\\ud800b"')
+
+
+def test_match_keys_are_digits_only(spark):
+    df = spark.createDataFrame([("7",), ("7\n",), ("",), ("07",)], "k string")
+    assert [r.ok for r in df.select(J.valid_match_key(df.k).alias("ok")).collect()] == [True, False, False, True]

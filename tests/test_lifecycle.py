@@ -8,6 +8,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -104,6 +106,39 @@ def test_refresh_over_a_landing_folder(spark, scratch_dir):
     assert spark.read.parquet(out["top10_scoring_teams"]).count() == 6
 
 
+def test_refresh_loads_each_match_once(spark, scratch_dir, monkeypatch):
+    """A later run takes only new files, and a run after an interruption does not append twice."""
+    from pitchline.plans import refresh
+    from pitchline.sources.landing import read_landing_folder
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+
+    def run():
+        return refresh.refresh_match_reports(spark, read_landing_folder(spark, landing, "feed_"), f"{scratch_dir}/mt",
+                                             f"{scratch_dir}/rep", f"{scratch_dir}/stg")
+
+    def loaded():
+        return sorted((r.team1_name, r.batch_id) for r in spark.read.parquet(f"{scratch_dir}/mt").collect())
+
+    def lost(*_):
+        raise OSError("made-up interruption")
+
+    with open(f"{landing}/feed_a.json", "w") as f:
+        f.write(_doc([1, 2]))
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh.L, "quarantine_landing_files", lost)
+        with pytest.raises(OSError):
+            run()
+    assert loaded() == [("A1", 1), ("A2", 1)]
+    run()
+    assert loaded() == [("A1", 1), ("A2", 1)]
+    with open(f"{landing}/feed_b.json", "w") as f:
+        f.write(_doc([3]))
+    run()
+    run()
+    assert loaded() == [("A1", 1), ("A2", 1), ("A3", 2)]
+
+
 def test_command_line_report(spark, scratch_dir):
     from pitchline.__main__ import main
     main(["report", "league_standings", "--data", f"{data_root()}/sf0.01", "--out", f"{scratch_dir}/ls"])
