@@ -22,13 +22,15 @@ from pitchline.llm import texts
 from pitchline.sources.tables import read_table
 
 K1, B = 1.2, 0.75
-BLOCK_ITEMS = 128
+BLOCK_ITEMS = 32
 #: A passage is retrieved for an item if it reaches this share of the item's score against itself.
 MIN_SCORE = 0.6
 #: Shares of the five-word runs of an item's question and answer that a passage must repeat.
 MIN_OVERLAP, RUN_WORDS = 0.8, 5
 #: Items per pass over the documents, which bounds the index sent to the tasks.
 ITEMS_PER_PASS = 20_000
+#: Terms in more than this share of all items are bounded together, not for each time they occur.
+COMMON = 0.05
 _TABLE_BITS = 18
 _RUN_KEY = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -50,13 +52,18 @@ def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
 
 @dataclass(frozen=True)
 class Block:
-    """Items of similar length: their words, and each term's share of each item's score against itself."""
+    """Items of similar length: their words, and each term's share of each item's score against itself.
+
+    ``bounds`` holds the largest share of each rarer term, and ``common`` the
+    most that all common terms together can add to any item.
+    """
 
     ids: list
     items: list[np.ndarray]
     terms: np.ndarray
     shares: np.ndarray
     bounds: np.ndarray
+    common: float
 
     def leaks(self, hashes: np.ndarray, rows: np.ndarray):
         """(row, item, score, question and answer overlap, first token) of verified passages of all rows."""
@@ -67,7 +74,7 @@ class Block:
         start = rows[row] + step * (np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages))
         end = np.minimum(start + 2 * step, rows[row + 1])
         reach = np.concatenate([[0.0], np.cumsum(self.bounds[hashes >> np.uint64(64 - _TABLE_BITS)], dtype=np.float64)])
-        for k in np.flatnonzero(reach[end] - reach[start] >= MIN_SCORE):
+        for k in np.flatnonzero(reach[end] - reach[start] >= MIN_SCORE - self.common):
             passage = hashes[start[k]:end[k]]
             words = np.unique(passage)
             at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
@@ -101,8 +108,10 @@ def build_index(items: list[tuple[int | None, str | None]]) -> list[Block]:
             gain = rarity[np.searchsorted(terms, found)] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(item) / usual))
             shares[np.searchsorted(block_terms, found), i] = gain / gain.sum()
         bounds = np.zeros(2**_TABLE_BITS, np.float32)
-        np.maximum.at(bounds, block_terms >> np.uint64(64 - _TABLE_BITS), shares.max(1))
-        blocks.append(Block([items[i][0] for i in kept[first:first + BLOCK_ITEMS]], own, block_terms, shares, bounds))
+        common = held[np.searchsorted(terms, block_terms)] > COMMON * len(kept)
+        np.maximum.at(bounds, block_terms[~common] >> np.uint64(64 - _TABLE_BITS), shares[~common].max(1, initial=0))
+        blocks.append(Block([items[i][0] for i in kept[first:first + BLOCK_ITEMS]], own, block_terms, shares, bounds,
+                            float(shares[common].sum(0).max(initial=0))))
     return blocks
 
 
