@@ -11,17 +11,12 @@ n(n - 1)/2, and distances are walked on the bipartite player-line-up graph.
 Both iterate joins until nothing changes; each round cuts its lineage with a
 table written to the shared checkpoint folder.
 
-PageRank runs per competition on its aggregated result graph (at most one
-weighted edge per ordered pair of teams), so a competition's group is bounded
-by its number of teams squared, not by its number of matches. Competitions
-whose graph has more than ``local_edge_limit`` edges are not solved in one
-task: they run as a distributed power iteration over DataFrames instead.
+PageRank is a power iteration over DataFrames for all competitions at once, on
+the aggregated result graph (one weighted edge per ordered pair of teams).
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,40 +111,12 @@ def player_separation_degrees(df: DataFrame, source: str | None = None) -> DataF
 # ------------------------------------------------------------- pagerank
 
 DAMPING = 0.85
-TOLERANCE = 1e-13
-
-PAGERANK_SCHEMA = "competition string, team string, rank double"
-
-
-def _pagerank_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    comp = pdf["competition"].iloc[0]
-    teams = sorted(set(pdf.loc[pdf["kind"] == "node", "src"]))
-    index = {t: i for i, t in enumerate(teams)}
-    n = len(teams)
-    edges = pdf[pdf["kind"] == "edge"]
-    src = edges["src"].map(index).to_numpy()
-    dst = edges["dst"].map(index).to_numpy()
-    w = edges["w"].to_numpy(dtype=float)
-    out = np.bincount(src, weights=w, minlength=n)
-    share = w / out[src] if len(w) else w
-    r = np.full(n, 1.0 / n)
-    while True:
-        flow = np.bincount(dst, weights=r[src] * share, minlength=n)
-        dangling = r[out == 0].sum()
-        nxt = (1 - DAMPING) / n + DAMPING * (flow + dangling / n)
-        done = np.abs(nxt - r).sum() < TOLERANCE
-        r = nxt
-        if done:
-            break
-    return pd.DataFrame({"competition": comp, "team": teams, "rank": r})
-
-
-DISTRIBUTED_TOLERANCE = 1e-12
-LOCAL_EDGE_LIMIT = 2_000_000
+#: Largest relative change of a rank in the last round.
+TOLERANCE = 1e-8
 
 
-def _pagerank_distributed(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
-    """Power iteration over DataFrames for all given competitions at once."""
+def _power_iteration(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
+    """PageRank of all nodes (competition, team), whose ranks sum to one in each competition."""
     key = ["competition", "team"]
     n = nodes.groupBy("competition").agg(F.count(F.lit(1)).alias("n"))
     out = edges.groupBy("competition", "src").agg(F.sum("w").alias("out"))
@@ -169,14 +136,13 @@ def _pagerank_distributed(nodes: DataFrame, edges: DataFrame, tolerance: float)
                .agg(F.max("n").alias("n"), F.sum("old").alias("old"), F.sum("c").alias("c"))
                .select(*key, "n", "old", ((1 - DAMPING) / F.col("n") + DAMPING * F.col("c")).alias("r")))
         new = cut_lineage(new)
-        change = new.agg(F.max(F.abs(F.col("r") - F.col("old")))).first()[0] or 0.0
+        change = new.agg(F.max(F.abs(F.col("r") - F.col("old")) / F.col("r"))).first()[0] or 0.0
         ranks = new.drop("old")
         if change < tolerance:
             return ranks.select(*key, F.col("r").alias("rank"))
 
 
-def team_pagerank(df: DataFrame, local_edge_limit: int = LOCAL_EDGE_LIMIT,
-                  tolerance: float = DISTRIBUTED_TOLERANCE) -> DataFrame:
+def team_pagerank(df: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     m = M.scored_matches(df)
     nodes = (m.select("competition", F.explode(F.array("team1", "team2")).alias("team"))
              .where(F.col("team").isNotNull()).distinct())
@@ -186,23 +152,7 @@ def team_pagerank(df: DataFrame, local_edge_limit: int = LOCAL_EDGE_LIMIT,
                             F.when(one, F.col("team2")).otherwise(F.col("team1")).alias("src"),
                             F.when(one, F.col("team1")).otherwise(F.col("team2")).alias("dst"))
              .groupBy("competition", "src", "dst").agg(F.count(F.lit(1)).alias("w")))
-    edges = cut_lineage(edges)
-    sizes = edges.groupBy("competition").agg(F.count(F.lit(1)).alias("edges"))
-    large = sizes.where(F.col("edges") > local_edge_limit).select("competition")
-    parts = []
-    if large.limit(1).count():
-        parts.append(_pagerank_distributed(nodes.join(large, "competition", "left_semi"),
-                                           edges.join(large, "competition", "left_semi"), tolerance))
-    small_nodes = nodes.join(large, "competition", "left_anti")
-    small_edges = edges.join(large, "competition", "left_anti")
-    graph = (small_nodes.select("competition", F.lit("node").alias("kind"), F.col("team").alias("src"),
-                                F.lit(None).cast("string").alias("dst"), F.lit(None).cast("long").alias("w"))
-             .unionByName(small_edges.select("competition", F.lit("edge").alias("kind"), "src", "dst", "w")))
-    parts.append(graph.groupBy("competition").applyInPandas(_pagerank_group, PAGERANK_SCHEMA))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return _power_iteration(cut_lineage(nodes), cut_lineage(edges), tolerance)
 
 
 # ------------------------------------------------------- folder entry points

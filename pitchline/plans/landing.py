@@ -21,6 +21,8 @@ shuffle (the live-version selection); everything after works on members.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -233,8 +235,8 @@ def merge_keyed(existing: DataFrame | None, updates: DataFrame) -> DataFrame:
         "w.position", "writes")
 
 
-def _latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest committed snapshot number under ``root`` (its uploads list written)."""
+def _latest_snapshot(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """Number and folder of the newest committed snapshot under ``root`` (its uploads list written)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{root}/snapshots")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -245,7 +247,7 @@ def _latest_version(spark: SparkSession, root: str) -> int | None:
         name = status.getPath().getName()
         marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "uploads/_SUCCESS")
         if name.startswith("v=") and fs.exists(marker):
-            done.append(int(name[2:]))
+            done.append((int(name[2:].split("-")[0]), f"{root}/snapshots/{name}"))
     return max(done) if done else None
 
 
@@ -253,25 +255,25 @@ def merge_uploads_into_table(spark: SparkSession, landing: DataFrame, root: str,
                              prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Merge new uploads into the keyed match table under ``root``; return it.
 
-    Each merge writes snapshot ``v=<n>`` with the keyed table and the list of
-    uploads merged so far; a snapshot counts once its upload list is
-    committed. Uploads already listed are skipped, so running the merge again
+    Each merge writes a snapshot with the keyed table and the list of uploads
+    merged so far, in a folder of its own; a snapshot counts once its upload
+    list is committed, so a merge that stopped halfway is simply repeated. Uploads already listed are skipped, so running the merge again
     over the same inventory changes nothing; keys are updated or inserted,
     never deleted.
     """
-    version = _latest_version(spark, root)
+    latest = _latest_snapshot(spark, root)
     uploads = landing.select("file_path", "generation").distinct()
-    if version is None:
+    if latest is None:
         existing, merged_before = None, None
         fresh = landing
     else:
-        existing = spark.read.parquet(f"{root}/snapshots/v={version}/table")
-        merged_before = spark.read.parquet(f"{root}/snapshots/v={version}/uploads")
+        existing = spark.read.parquet(f"{latest[1]}/table")
+        merged_before = spark.read.parquet(f"{latest[1]}/uploads")
         fresh = landing.join(merged_before, ["file_path", "generation"], "left_anti")
-    if version is not None and fresh.limit(1).count() == 0:
+    if latest is not None and fresh.limit(1).count() == 0:
         return existing.select("match_key", "record", "source_path", "source_created_at", "writes")
     updates = latest_writes(_upload_writes(fresh, prefix))
-    target = f"{root}/snapshots/v={(version or 0) + 1}"
+    target = f"{root}/snapshots/v={latest[0] + 1 if latest else 1}-{uuid.uuid4().hex[:12]}"
     merge_keyed(existing, updates).write.mode("errorifexists").parquet(f"{target}/table")
     done = uploads if merged_before is None else merged_before.unionByName(uploads).distinct()
     done.write.mode("errorifexists").parquet(f"{target}/uploads")

@@ -9,21 +9,16 @@ runs as one distributed round per week position: round k applies the k-th
 week of every competition at once. The number of rounds is the largest number
 of distinct weeks in a competition, not the number of matches.
 
-Massey solves, per competition, the normal equations of the least-squares
-problem, whose matrix is the graph Laplacian of who-played-whom. The
-per-competition input is aggregated to one row per ordered pair of teams, so
-its size is bounded by the number of teams squared. The minimum-norm solution
-is orthogonal to each connected group's all-ones vector, i.e. each group's
-ratings sum to zero, as required. Competitions whose pair list is longer than
-``local_pair_limit`` are solved by conjugate gradients over DataFrames
-instead: started from zero on this consistent system, the iteration stays in
-the matrix's range and converges to the same minimum-norm solution.
+Massey solves the normal equations of the least-squares problem, whose matrix
+is the graph Laplacian of who-played-whom, by conjugate gradients over
+DataFrames for all competitions at once. Started from zero on this consistent
+system, the iteration stays in the matrix's range and converges to the
+minimum-norm solution, in which each connected group's ratings sum to zero, as
+required. A competition that has converged keeps its ratings.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,31 +66,7 @@ def elo_ratings(df: DataFrame, k: float = K_FACTOR, start: float = START_RATING)
     return ratings.select("competition", "team", "rating", "matches")
 
 
-MASSEY_SCHEMA = "competition string, team string, rating double"
-
-
-def _massey_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    comp = pdf["competition"].iloc[0]
-    teams = sorted(set(pdf["team1"]) | set(pdf["team2"]))
-    ix = {t: i for i, t in enumerate(teams)}
-    n = len(teams)
-    lap = np.zeros((n, n))
-    rhs = np.zeros(n)
-    for t1, t2, games, margin in pdf[["team1", "team2", "games", "margin"]].itertuples(index=False):
-        if t1 == t2:
-            continue
-        i, j = ix[t1], ix[t2]
-        lap[i, i] += games
-        lap[j, j] += games
-        lap[i, j] -= games
-        lap[j, i] -= games
-        rhs[i] += margin
-        rhs[j] -= margin
-    ratings = np.linalg.pinv(lap, hermitian=True) @ rhs
-    return pd.DataFrame({"competition": comp, "team": teams, "rating": ratings})
-
-
-LOCAL_PAIR_LIMIT = 2_000_000
+#: A competition has converged when its residual falls below this share of the margins' norm.
 CG_TOLERANCE = 1e-11
 
 
@@ -104,7 +75,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return materialize(df, "ratings-round")
 
 
-def _massey_distributed(pairs: DataFrame, tolerance: float) -> DataFrame:
+def _conjugate_gradients(pairs: DataFrame, tolerance: float) -> DataFrame:
     """Conjugate gradients on the Laplacian system of each competition at once."""
     key = ["competition", "team"]
     played = pairs.where(F.col("team1") != F.col("team2"))
@@ -123,8 +94,8 @@ def _massey_distributed(pairs: DataFrame, tolerance: float) -> DataFrame:
                      F.coalesce("b", F.lit(0)).cast("double").alias("p")))
     state = _cut(state)
     scale = _cut(state.groupBy("competition").agg(F.sum(F.col("r") * F.col("r")).alias("rs"))
-                 .withColumn("norm_b", F.sqrt("rs")))
-    rs = scale.select("competition", "rs")
+                 .withColumn("enough", F.pow(tolerance * (1 + F.sqrt("rs")), 2)))
+    rs = scale
     while True:
         neighbour = links.join(state.select("competition", F.col("team").alias("other"), "p"),
                                ["competition", "other"]) \
@@ -134,34 +105,27 @@ def _massey_distributed(pairs: DataFrame, tolerance: float) -> DataFrame:
         joined = state.join(ap, key)
         pap = joined.groupBy("competition").agg(F.sum(F.col("p") * F.col("ap")).alias("pap"))
         alpha = rs.join(pap, "competition").select(
-            "competition", F.when(F.col("pap") != 0, F.col("rs") / F.col("pap")).otherwise(0.0).alias("alpha"))
+            "competition", F.when((F.col("pap") != 0) & (F.col("rs") >= F.col("enough")), F.col("rs") / F.col("pap"))
+                            .otherwise(0.0).alias("alpha"))
         stepped = _cut(joined.join(alpha, "competition").select(
             *key, "d", "p", (F.col("x") + F.col("alpha") * F.col("p")).alias("x"),
             (F.col("r") - F.col("alpha") * F.col("ap")).alias("r")))
-        rs_new = _cut(stepped.groupBy("competition").agg(F.sum(F.col("r") * F.col("r")).alias("rs")))
-        coeff = rs.join(rs_new.withColumnRenamed("rs", "rs_new"), "competition").select(
+        rs_new = _cut(stepped.groupBy("competition").agg(F.sum(F.col("r") * F.col("r")).alias("rs"))
+                      .join(scale.select("competition", "enough"), "competition"))
+        coeff = rs.join(rs_new.select("competition", F.col("rs").alias("rs_new")), "competition").select(
             "competition", F.when(F.col("rs") != 0, F.col("rs_new") / F.col("rs")).otherwise(0.0).alias("beta"))
         state = _cut(stepped.join(coeff, "competition").select(
             *key, "d", "x", "r", (F.col("r") + F.col("beta") * F.col("p")).alias("p")))
         rs = rs_new
-        worst = rs_new.join(scale.select("competition", "norm_b"), "competition") \
-            .agg(F.max(F.sqrt("rs") / (1 + F.col("norm_b")))).first()[0] or 0.0
-        if worst < tolerance:
+        if not rs.where(F.col("rs") >= F.col("enough")).limit(1).count():
             return state.select(*key, F.col("x").alias("rating"))
 
 
-def massey_ratings(df: DataFrame, local_pair_limit: int = LOCAL_PAIR_LIMIT,
-                   tolerance: float = CG_TOLERANCE) -> DataFrame:
+def massey_ratings(df: DataFrame, tolerance: float = CG_TOLERANCE) -> DataFrame:
     m = M.scored_matches(df).where(F.col("team1").isNotNull() & F.col("team2").isNotNull())
     pairs = _cut(m.groupBy("competition", "team1", "team2").agg(
         F.count(F.lit(1)).alias("games"), F.sum(F.col("goals1") - F.col("goals2")).alias("margin")))
-    sizes = pairs.groupBy("competition").agg(F.count(F.lit(1)).alias("pairs"))
-    large = sizes.where(F.col("pairs") > local_pair_limit).select("competition")
-    local = pairs.join(large, "competition", "left_anti") \
-        .groupBy("competition").applyInPandas(_massey_group, MASSEY_SCHEMA)
-    if large.limit(1).count() == 0:
-        return local
-    return local.unionByName(_massey_distributed(pairs.join(large, "competition", "left_semi"), tolerance))
+    return _conjugate_gradients(pairs, tolerance)
 
 
 def elo_ratings_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ Only consumed objects are listed for retirement: unrelated, undecodable or
 newer files stay in the landing area. A later run takes only objects that no
 earlier run has consumed. A load announces its batch before it appends, so a
 run that repeats an interrupted one sees whether the matches are already in
-the table and does not append them twice.
+the table and does not append them twice. Fields beyond the match columns are
+kept as JSON in ``other_fields`` (read older tables with ``mergeSchema``).
 """
 
 from __future__ import annotations
@@ -28,24 +29,17 @@ from pitchline.functions import json_text as J
 from pitchline.operators import matches as M
 from pitchline.plans import landing as L
 from pitchline.plans import reports as R
-from pitchline.session import scratch_path
+from pitchline.session import path_exists, scratch_path
 from pitchline.sources.tables import landing_files, match_stats
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def refresh_match_reports(spark: SparkSession, landing: DataFrame, match_table: str,
                           reports_root: str, staging_root: str,
                           prefix: str = L.DEFAULT_PREFIX) -> dict[str, str]:
     """Run the pipeline; returns the paths of the tables it wrote."""
     retired, loads = f"{staging_root}/retired", f"{staging_root}/loads"
     live = L.decoded_documents(landing, prefix)
-    if _path_exists(spark, retired):
+    if path_exists(spark, retired):
         live = live.join(spark.read.parquet(retired).select("file_path", "generation"), ["file_path", "generation"], "left_anti")
     # documents are decoded once and reused for the merge and the consumed list
     decoded = live.persist()
@@ -55,9 +49,9 @@ def refresh_match_reports(spark: SparkSession, landing: DataFrame, match_table:
     outputs = {"match_table": match_table}
     if fingerprint is not None:
         last = spark.read.parquet(match_table).agg(F.max("batch_id")).first()[0] \
-            if _path_exists(spark, match_table) else None
+            if path_exists(spark, match_table) else None
         begun = spark.read.parquet(loads).where(F.col("fingerprint") == fingerprint).agg(F.max("batch_id")).first()[0] \
-            if _path_exists(spark, loads) else None
+            if path_exists(spark, loads) else None
         batch_id = begun or (last or 0) + 1
         if not begun:
             spark.createDataFrame([(int(fingerprint), batch_id)], "fingerprint long, batch_id long") \
@@ -68,7 +62,8 @@ def refresh_match_reports(spark: SparkSession, landing: DataFrame, match_table:
             lines = spark.read.text(staged)
             typed = lines.select(J.typed_match_record(F.col("value")).alias("r")).where(F.col("r.is_object"))
             typed.select(F.lit(batch_id).cast("bigint").alias("batch_id"),
-                         *[F.col(f"r.{c}").alias(c) for c in J.MATCH_FIELDS]) \
+                         *[F.col(f"r.{c}").alias(c) for c in J.MATCH_FIELDS],
+                         F.col("r.other_fields").alias("other_fields")) \
                  .write.mode("append").parquet(match_table)
         L.quarantine_landing_files(landing, prefix).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
             .write.mode("append").parquet(f"{staging_root}/quarantine")

@@ -59,6 +59,14 @@ def scratch_path(spark: SparkSession, purpose: str, explicit: str | None = None)
     return f"{checkpoint_root(spark, explicit)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the storage its path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
 def cut_lineage(df):
     """Reliable checkpoint in the shared checkpoint folder (eager).
 

@@ -21,7 +21,7 @@ from pitchline.functions import json_text as J
 from pitchline.plans import landing as L
 from pitchline.plans import reports as R
 from pitchline.plans import staging as S
-from pitchline.session import scratch_path
+from pitchline.session import path_exists, scratch_path
 from pitchline.sources.landing import stream_landing_folder
 from pitchline.sources.tables import table_path
 from pitchline.streaming.common import (latest_view, run_available_now, table_stream,
@@ -129,7 +129,8 @@ class IngestBatch:
 
     Staged lines go to ``<root>/staged/batch_id=<n>`` and match rows to
     ``<root>/matches/batch_id=<n>``, both overwritten on a retry, so a batch
-    that is run again replaces its own output.
+    that is run again replaces its own output. Documents and keys that can't be
+    loaded are recorded in ``<root>/quarantine/batch_id=<n>``.
     """
 
     def __init__(self, root: str, prefix: str = L.DEFAULT_PREFIX, reports_root: str | None = None):
@@ -138,6 +139,8 @@ class IngestBatch:
         self.reports_root = reports_root
 
     def __call__(self, uploads: DataFrame, batch_id: int) -> None:
+        L.quarantine_landing_files(uploads, self.prefix).write.mode("overwrite") \
+            .parquet(f"{self.root}/quarantine/batch_id={batch_id}")
         merged = L.consolidate_landing_documents(uploads, self.prefix)
         staged = f"{self.root}/staged/batch_id={batch_id}"
         if L.stage_consolidated(merged, staged) == 0:
@@ -145,7 +148,7 @@ class IngestBatch:
         spark = uploads.sparkSession
         lines = spark.read.text(staged).select(F.col("value").alias("line"))
         rows = lines.select(J.typed_match_record(F.col("line")).alias("r")).where(F.col("r.is_object"))
-        rows.select(*[F.col(f"r.{c}").alias(c) for c in J.MATCH_FIELDS]) \
+        rows.select(*[F.col(f"r.{c}").alias(c) for c in J.MATCH_FIELDS], F.col("r.other_fields").alias("other_fields")) \
             .write.mode("overwrite").parquet(f"{self.root}/matches/batch_id={batch_id}")
         if self.reports_root:
             # every arrival refreshes the reports over all matches loaded so far
@@ -160,9 +163,16 @@ def ingest_landing_stream(uploads: DataFrame, root: str, prefix: str = L.DEFAULT
                    .option("checkpointLocation", f"{root}/checkpoint"))
 
 
+def ingested_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The match rows an ingest stream has loaded so far, none if no document was selected."""
+    if not path_exists(spark, f"{root}/matches"):
+        return spark.createDataFrame([], T.StructType([*J.MATCH_RECORD_TYPE.fields, T.StructField("batch_id", T.IntegerType())]))
+    return spark.read.parquet(f"{root}/matches").select(*J.MATCH_FIELDS, "batch_id")
+
+
 def ingest_landing_stream_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landing inventory as a stream; return the loaded match rows."""
     root = scratch_path(spark, "ingest-landing")
     uploads = table_stream(spark, table_path(data_dir, "landing_files"))
     run_available_now(ingest_landing_stream(uploads, root))
-    return spark.read.parquet(f"{root}/matches")
+    return ingested_matches(spark, root)

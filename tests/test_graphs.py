@@ -107,13 +107,3 @@ def test_pagerank_equals_dense_solution(spark, folder):
     assert all(abs(got[k] - v) <= 1e-6 * abs(v) for k, v in want.items())
     for comp in by_comp:
         assert abs(sum(v for (c, _), v in got.items() if c == comp) - 1) < 1e-9
-
-
-@pytest.mark.parametrize("folder", ["odd"])
-def test_distributed_pagerank_equals_local(spark, folder):
-    d = f"{data_root()}/{folder}"
-    df = spark.read.parquet(f"{d}/match_stats.parquet")
-    local = {(r.competition, r.team): r.rank for r in G.team_pagerank(df).collect()}
-    spread = {(r.competition, r.team): r.rank for r in G.team_pagerank(df, local_edge_limit=0).collect()}
-    assert set(local) == set(spread)
-    assert all(abs(local[k] - v) <= 1e-6 * abs(v) for k, v in spread.items())

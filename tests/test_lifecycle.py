@@ -74,6 +74,46 @@ def test_keyed_merge_is_idempotent_and_never_deletes(spark, scratch_dir):
     assert {r[0] for r in first} <= {r[0] for r in full}
 
 
+def test_keyed_merge_repeats_after_an_interruption(spark, scratch_dir, monkeypatch):
+    """A merge that wrote its table but not its list of uploads is repeated by the next one."""
+    from pyspark.sql import DataFrameWriter
+    from conftest import rows_of
+    from pitchline.plans import landing as L
+    land = spark.read.parquet(f"{data_root()}/odd/landing_files.parquet")
+    write = DataFrameWriter.parquet
+
+    def stopped(self, path, *args, **kwargs):
+        if path.endswith("/uploads"):
+            raise OSError("made-up interruption")
+        write(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", stopped)
+        with pytest.raises(OSError):
+            L.merge_uploads_into_table(spark, land, f"{scratch_dir}/keyed")
+    assert rows_of(L.merge_uploads_into_table(spark, land, f"{scratch_dir}/keyed")) == rows_of(L.upsert_matches_by_arrival(land))
+
+
+def test_ingest_stream_records_what_it_cannot_load(spark, scratch_dir):
+    landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/ingest"
+    os.makedirs(landing)
+    with open(f"{landing}/other.json", "w") as f:
+        f.write(_doc([9]))
+    uploads = SL.landing_directory_stream(spark, landing, "")
+    run_available_now(SL.ingest_landing_stream(uploads, root))
+    assert SL.ingested_matches(spark, root).count() == 0
+    # a truncated document, and one with a bad key and an extra field, made up for the test
+    with open(f"{landing}/feed_a.json", "w") as f:
+        f.write(_doc([1])[:-5])
+    with open(f"{landing}/feed_b.json", "w") as f:
+        f.write('{"x": {}, "2": {"team1_name": "A2", "referee": "R"}}')
+    run_available_now(SL.ingest_landing_stream(uploads, root))
+    assert [r.team1_name for r in SL.ingested_matches(spark, root).collect()] == ["A2"]
+    assert [r.other_fields for r in spark.read.parquet(f"{root}/matches").collect()] == [{"referee": '"R"'}]
+    bad = {(os.path.basename(r.file_path), r.match_key, r.reason) for r in spark.read.parquet(f"{root}/quarantine").collect()}
+    assert bad == {("feed_a.json", None, "not_a_json_object"), ("feed_b.json", "x", "invalid_key")}
+
+
 def test_schema_inference_on_made_up_lines(spark):
     # made-up staged lines: a field that is always null, mixed numbers, nested arrays
     lines = spark.createDataFrame([

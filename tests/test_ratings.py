@@ -73,11 +73,3 @@ def test_massey_minimises_squares_with_zero_sum_groups(spark, folder):
         for t in teams:
             v = want[ix[t]]
             assert abs(got[(c, t)] - v) <= max(1e-6, 1e-6 * abs(v))
-
-
-def test_distributed_massey_equals_local(spark):
-    df = spark.read.parquet(f"{data_root()}/odd/match_stats.parquet")
-    local = {(r.competition, r.team): r.rating for r in R.massey_ratings(df).collect()}
-    spread = {(r.competition, r.team): r.rating for r in R.massey_ratings(df, local_pair_limit=0).collect()}
-    assert set(local) == set(spread)
-    assert all(abs(local[k] - v) <= max(1e-6, 1e-6 * abs(v)) for k, v in spread.items())
