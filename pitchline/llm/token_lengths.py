@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchline.llm import texts
 from pitchline.llm.encoding import encoder, word_vocabulary
+from pitchline.session import materialize
 
 #: Lengths per block of the suffix sums: sums over blocks come first, then those within each block.
 BLOCK = 256
@@ -58,5 +59,9 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
 
 def token_length_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals for every context limit over the documents of a data folder."""
-    return context_limits(length_histogram(texts.documents(spark, data_dir)))
+    """Totals for every context limit over the documents of a data folder.
+
+    The histogram is read several times, so it is written once, which keeps
+    the texts from being encoded again.
+    """
+    return context_limits(materialize(length_histogram(texts.documents(spark, data_dir)), "length-histogram"))
