@@ -28,17 +28,19 @@ def target_table(file_name):
 def read_staged_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Staged files of a folder as (file_name, line_no, line).
 
-    Line numbers come from the row order within each file, which
-    ``spark.read.text`` keeps for an unsplit file; files are read whole
-    (``wholetext``) and split into lines on the executors.
+    Large files are read in blocks by several tasks. A line's number is its
+    place in its block plus the lines of the file's earlier blocks, so only
+    one summary row per block is shuffled.
     """
-    whole = spark.read.text(folder, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
-    lines = whole.select("file_name", F.posexplode(F.split(F.col("text"), "\n", -1)).alias("pos", "line"))
-    # a trailing newline ends the last line rather than starting an empty one
-    last = F.max("pos").over(Window.partitionBy("file_name"))
-    return (lines.where(~((F.col("pos") == last) & (F.col("line") == "")))
-                 .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
+    block = ["file_path", "block"]
+    lines = spark.read.option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(*block).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).select(
+        *block, (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(blocks, block).select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
 # ------------------------------------------------------------------ routing

@@ -159,45 +159,25 @@ FROM n WHERE epoch_us(first_delivered_at) - epoch_us(updated) > 900 * 1000000
 DEFAULT_GAP_MINUTES = 10
 
 
-DEFAULT_BUCKET_HOURS = 24
-
-
-def activity_sessions(notifications: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES,
-                      bucket_hours: int = DEFAULT_BUCKET_HOURS) -> DataFrame:
+def activity_sessions(notifications: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
     """Sessions per object: a gap above ``gap_minutes`` starts a new one.
 
-    Notifications are ordered within (object, time bucket) partitions, so an
-    object with a huge number of notifications is spread over its buckets.
-    The first notification of a bucket looks back through a per-bucket
-    summary (one row per object and bucket), which also carries the latest
-    session start into buckets that open mid-session.
+    Takes one row per notification. Those in one time slot as wide as the gap always belong together,
+    so they are first reduced to one row per object and slot. Only these rows
+    are put in order, however many notifications an object has.
     """
     gap = gap_minutes * 60 * 1_000_000
-    t = F.unix_micros("updated")
-    notes = notifications.select("object_name", "event_id", "updated", t.alias("t"),
-                                 F.floor(t / (bucket_hours * 3_600_000_000)).alias("bucket"))
-    local = Window.partitionBy("object_name", "bucket").orderBy("t", "event_id")
-    marked = notes.withColumn("prev_t", F.lag("t").over(local))
-    buckets = marked.groupBy("object_name", "bucket").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
-    across = Window.partitionBy("object_name").orderBy("bucket")
-    buckets = buckets.withColumn("opens", F.coalesce(
-        F.col("first_t") - F.lag("last_t").over(across) > gap, F.lit(True)))
-    starts = marked.join(buckets.select("object_name", "bucket", "opens"), ["object_name", "bucket"]) \
-        .withColumn("is_start", F.when(F.col("prev_t").isNull(), F.col("opens"))
-                    .otherwise(F.col("t") - F.col("prev_t") > gap))
-    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = starts.withColumn("start_local", F.last(F.when(F.col("is_start"), F.col("t")), ignorenulls=True)
-                               .over(upto))
-    latest = starts.groupBy("object_name", "bucket").agg(
-        F.max(F.when(F.col("is_start"), F.col("t"))).alias("latest_start"))
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    latest = latest.withColumn("carried", F.last("latest_start", ignorenulls=True).over(earlier))
-    sessions = starts.join(latest.select("object_name", "bucket", "carried"), ["object_name", "bucket"]) \
-        .withColumn("session", F.coalesce("start_local", "carried"))
-    return sessions.groupBy("object_name", "session").agg(
-        F.min("updated").alias("session_start"),
-        (F.max("updated") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
-        F.count_distinct("event_id").alias("notifications")).drop("session")
+    slots = notifications.groupBy("object_name", F.floor(F.unix_micros("updated") / gap).alias("slot")).agg(
+        F.min("updated").alias("first"), F.max("updated").alias("last"), F.count("event_id").alias("n"))
+    in_order = Window.partitionBy("object_name").orderBy("slot")
+    quiet = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    return (slots.withColumn("starts", F.coalesce(quiet > gap, F.lit(True)).cast("int"))
+                 .withColumn("session", F.sum("starts").over(in_order))
+                 .groupBy("object_name", "session").agg(
+                     F.min("first").alias("session_start"),
+                     (F.max("last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
+                     F.sum("n").alias("notifications"))
+                 .drop("session"))
 
 
 OBJECT_ACTIVITY_SESSIONS_SQL = r"""

@@ -12,7 +12,8 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from conftest import data_root, rows_of
+from pitchline.plans import quality as Q
 from pitchline.plans import staging as S
 from pitchline.streaming import landing as SL
 from pitchline.streaming.common import run_available_now
@@ -29,6 +30,34 @@ def test_staged_tables_create_append_and_retry(spark, scratch_dir):
     assert sum(grown.values()) == 2 * sum(first.values())
 
 
+def test_staged_files_read_in_blocks_keep_their_line_numbers(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/staged")
+    files = {"a.json": [f"line {i}" * (i % 7) for i in range(3_000)], "b.json": ["", "one\r", ""], "c.json": []}
+    for name, lines in files.items():
+        with open(f"{scratch_dir}/staged/{name}", "w", newline="") as out:
+            out.write("".join(f"{line}\n" for line in lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        read = S.read_staged_folder(spark, f"{scratch_dir}/staged")
+        assert rows_of(read) == sorted(((name, i, line) for name, lines in files.items()
+                                        for i, line in enumerate(lines, 1)), key=repr)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_deduplicated_table_replaces_the_view_only_when_complete(spark, scratch_dir):
+    source = f"{data_root()}/odd/match_stats.parquet"
+    spark.sql(f"CREATE OR REPLACE VIEW reloaded_matches AS SELECT * FROM parquet.`{source}`")
+    want = Q.dedupe_reloaded_matches(spark.read.parquet(source)).count()
+    os.makedirs(f"{scratch_dir}/taken")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        Q.replace_with_deduplicated(spark, "reloaded_matches", f"{scratch_dir}/taken")
+    assert spark.table("reloaded_matches").count() == spark.read.parquet(source).count() > want
+    for i in range(2):
+        assert Q.replace_with_deduplicated(spark, "reloaded_matches", f"{scratch_dir}/clean-{i}").count() == want
+
+
 def _doc(keys):
     return json.dumps({str(k): {"matchweek": "Matchweek 1", "team1_name": f"A{k}", "team2_name": f"B{k}",
                                 "event": [f"Match ends, A{k} 1, B{k} 0."]} for k in keys})

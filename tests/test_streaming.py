@@ -70,11 +70,11 @@ def test_compacted_changelog_reads_the_same(spark, scratch_dir):
     assert rows_of(A.notifications_view(spark, f"{scratch_dir}/out")) == before
 
 
-def test_bucketed_sessions_equal_one_ordered_pass(spark):
+def test_sessions_equal_one_ordered_pass(spark):
     import datetime as dt
     from pyspark.sql import Window
     from pyspark.sql import functions as F
-    # made-up notifications: one busy object with bursts crossing bucket edges
+    # made-up notifications: one busy object with bursts crossing slot edges
     base = dt.datetime(2024, 1, 1)
     gaps = [0, 3, 9, 10, 11, 2, 25, 1, 1, 9, 9, 9, 30, 0, 0, 12, 8, 8, 8, 8]
     rows, t = [], base
@@ -91,7 +91,6 @@ def test_bucketed_sessions_equal_one_ordered_pass(spark):
                                               (F.max("updated") + F.expr("INTERVAL 10 MINUTES")).alias("b"),
                                               F.count_distinct("event_id").alias("n")).drop("s"))
     want = rows_of(plain)
-    assert rows_of(A.activity_sessions(notes, bucket_hours=1)) == want
     assert rows_of(A.activity_sessions(notes)) == want
 
 
