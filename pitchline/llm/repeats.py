@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 from pitchline.llm import texts
 
-PASSAGE, ANCHOR = 50, 16
+PASSAGE, ANCHOR = 50, 12
 SIDE = PASSAGE - ANCHOR
+#: A passage reaches at least this far on one side of its anchor.
+CONTEXT = SIDE // 2
 #: Rows without an id count as later than all others.
 _LAST = 2**63 - 1
 _MIX, _STEP = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0xD6E8FEB86659FD93)
@@ -38,10 +40,11 @@ def anchor_hashes(data: np.ndarray) -> np.ndarray:
     """Hashes of all runs of ``ANCHOR`` bytes along the last axis, by doubling."""
     out, length = data.astype(np.uint64) * _STEP, 1
     while length < ANCHOR:
-        out = (out[..., :-length] * _STEP) ^ out[..., length:]
+        step = min(length, ANCHOR - length)
+        out = (out[..., :-step] * _STEP) ^ out[..., step:]
         out ^= out >> np.uint64(32)
         out *= _MIX
-        length *= 2
+        length += step
     return out ^ (out >> np.uint64(29))
 
 
@@ -56,9 +59,9 @@ def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the anchors of all passages within the data.
 
-    The last 24 bits of each hash stand for the bytes right before and right
-    after the anchor: equal passages agree on at least one of the two,
-    as they reach far enough on one side. Hashes have seven bytes; the lowest
+    The last 24 bits of each hash stand for the ``CONTEXT`` bytes right before
+    and right after the anchor: equal passages agree on at least one of the
+    two, as they reach that far on one side. Hashes have seven bytes; the lowest
     one is zero, which shortens the many rows made from them.
     """
     if len(data) < PASSAGE:
@@ -67,8 +70,10 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edge = np.zeros(SIDE, np.uint64)
     smallest = np.concatenate([edge, _sliding(hashes, SIDE + 1, np.minimum), edge])
     places = np.flatnonzero(_sliding(smallest, SIDE + 1, np.maximum) == hashes)
-    around = np.concatenate([np.zeros(ANCHOR, np.uint64), hashes & np.uint64(0xFFF), np.zeros(ANCHOR, np.uint64)])
-    sides = (around[places] << np.uint64(12)) | around[places + 2 * ANCHOR]
+    more = CONTEXT - ANCHOR
+    context = (hashes[:-more] * _STEP + hashes[more:]) >> np.uint64(52)
+    around = np.concatenate([np.zeros(CONTEXT, np.uint64), context, np.zeros(CONTEXT, np.uint64)])
+    sides = (around[places] << np.uint64(12)) | around[places + ANCHOR + CONTEXT]
     return places, (hashes[places] & ~np.uint64(0xFFFFFFFF)) | (sides << np.uint64(8))
 
 
