@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.llm import texts
+from pitchline.session import materialize
 
 PASSAGE, ANCHOR = 50, 12
 SIDE = PASSAGE - ANCHOR
@@ -219,6 +220,15 @@ def _removed(column: pa.Array, copies: pa.Array, ranges: pa.Array) -> pa.Array:
                                     ("kept_sha256", pa.string()), ("spans", spans)]))
 
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    """Documents as (doc, text_hash, text); the hash tells rows of a repeated id apart and is 0 for all others."""
+    rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"),
+                            F.coalesce("text", F.lit("")).alias("text"))
+    repeated = materialize(rows.groupBy("doc").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"), "repeated-ids")
+    return rows.join(repeated, "doc", "left").select(
+        "doc", F.when(F.col("rows").isNotNull(), F.hash("text")).otherwise(F.lit(0)).alias("text_hash"), "text")
+
+
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """What is left of every document without the passages of earlier ones.
 
@@ -228,9 +238,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Whole copies are settled by their digest first. Every step that needs the
     texts reads them from the same shuffle.
     """
-    text = F.coalesce("text", F.lit(""))
-    keyed = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"),
-                             F.hash(text).alias("text_hash"), text.alias("text"))
+    keyed = _keyed(documents)
     digests = keyed.select(*_KEYS, F.sha2("text", 256).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     copies = digests.join(firsts, "digest").where("doc > first").select(*_KEYS).distinct()
