@@ -1,9 +1,10 @@
 """Toxic passages: maximum-scoring segments over token log-odds.
 
 Each token's score is the log-odds of toxic against clean training text under
-an informative Dirichlet prior (Monroe et al., 2008), shrunk by 2.5
-standard errors, less a fixed cost per token. All maximal segments of a document are
-found in one linear scan (Ruzzo and Tompa, 1999). Extreme-value statistics
+an informative Dirichlet prior (Monroe et al., 2008), shrunk by some standard
+errors, less a fixed cost per token; cross-validation within the training rows
+chooses both. All maximal segments of a document are found in one linear scan
+(Ruzzo and Tompa, 1999). Extreme-value statistics
 (Karlin and Altschul, 1990) turn a segment's score into evidence beyond what
 a clean text of the same length would show by chance; the evidence of a
 document's significant segments is summed and calibrated to a probability.
@@ -11,10 +12,11 @@ document's significant segments is summed and calibrated to a probability.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +28,19 @@ from pitchline.sources.tables import read_table
 
 BUCKET_BITS = 18
 PRIOR_TOKENS = 10_000.0
-TOKEN_COST = 0.25
+#: Standard errors to shrink by and costs per token that cross-validation chooses from, and its number of parts.
+SHRINKAGES, TOKEN_COSTS, PARTS = (0.5, 1.0, 2.5), (0.5, 1.0, 2.0), 4
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 24_000
 
 
+def token_buckets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of whole texts: the buckets of their tokens, and where each text's tokens begin."""
+    for _, data, offsets in texts.runs(column):
+        hashes, bounds = texts.hashed_tokens(data, offsets)
+        yield (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), bounds
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Token scores by bucket, extreme-value parameters and the calibration line."""
@@ -41,11 +51,10 @@ class ToxicityModel:
     slope: float = 1.0
     intercept: float = 0.0
 
-    def segments(self, column: pa.Array):
+    def segments(self, tokens: Iterable[tuple[np.ndarray, np.ndarray]]):
         """For each text: its token count and its maximal segments (first token, past the last, score)."""
-        for _, data, offsets in texts.runs(column):
-            hashes, bounds = texts.hashed_tokens(data, offsets)
-            scores = self.token_scores[(hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
+        for buckets, bounds in tokens:
+            scores = self.token_scores[buckets]
             before = np.concatenate([[0.0], np.cumsum(scores, dtype=np.float64)])
             gains = np.flatnonzero(scores > 0)
             cuts = np.searchsorted(gains, bounds)
@@ -54,10 +63,10 @@ class ToxicityModel:
                 found = maximal_segments(own.tolist(), before[own].tolist(), before[own + 1].tolist())
                 yield int(bounds[i + 1] - bounds[i]), [(a - int(bounds[i]), b - int(bounds[i]), s) for a, b, s in found]
 
-    def evidence(self, column: pa.Array) -> np.ndarray:
+    def evidence(self, tokens: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Each text's summed evidence, in nats, of its significant segments."""
         return np.array([sum(max(0.0, self.decay * s - self.log_k - np.log(n)) for _, _, s in found)
-                         for n, found in self.segments(column)], np.float64)
+                         for n, found in self.segments(tokens)], np.float64)
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * np.log1p(evidence) + self.intercept, -30, 30)))
@@ -85,13 +94,13 @@ def maximal_segments(places: list[int], before: list[float], after: list[float])
     return [(start, end, high - low) for start, end, low, high, _ in found]
 
 
-def token_log_odds(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """Log-odds of each bucket under a Dirichlet prior from both classes' counts, shrunk by 2.5 standard errors."""
+def token_log_odds(toxic: np.ndarray, clean: np.ndarray, shrinkage: float) -> np.ndarray:
+    """Log-odds of each bucket under a Dirichlet prior from both classes' counts, shrunk by so many standard errors."""
     both = toxic + clean
     prior = PRIOR_TOKENS * (both + 0.01) / (both + 0.01).sum()
     a, b = toxic + prior, clean + prior
     odds = np.log(a / (a.sum() - a)) - np.log(b / (b.sum() - b))
-    return np.sign(odds) * np.maximum(np.abs(odds) - 2.5 * np.sqrt(1 / a + 1 / b), 0)
+    return np.sign(odds) * np.maximum(np.abs(odds) - shrinkage * np.sqrt(1 / a + 1 / b), 0)
 
 
 def chance_decay(scores: np.ndarray, counts: np.ndarray) -> float:
@@ -113,54 +122,96 @@ def _calibrate(x: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(max(w[0], 0.0)), float(w[1])
 
 
-def fit_toxicity(sample: DataFrame) -> ToxicityModel:
-    """Learn from rows (doc_id, text, label); without both labels every text scores 0."""
-    def count(batches):
-        totals = np.zeros((2, 2**BUCKET_BITS))
-        for batch in batches:
-            label = batch.column("label").to_numpy()
-            for first, data, offsets in texts.runs(batch.column("text")):
-                hashes, bounds = texts.hashed_tokens(data, offsets)
-                buckets = (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-                toxic = np.repeat(label[first:first + len(offsets) - 1] == 1, np.diff(bounds))
-                totals[1] += np.bincount(buckets[toxic], minlength=2**BUCKET_BITS)
-                totals[0] += np.bincount(buckets[~toxic], minlength=2**BUCKET_BITS)
-        used = np.flatnonzero(totals.sum(0))
-        yield pa.RecordBatch.from_pydict({"bucket": used, "clean": totals[0][used], "toxic": totals[1][used]})
-
-    counted = (sample.select("text", "label").mapInArrow(count, "bucket long, clean double, toxic double")
-                     .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas())
-    clean, toxic = np.zeros(2**BUCKET_BITS), np.zeros(2**BUCKET_BITS)
-    clean[counted["bucket"]], toxic[counted["bucket"]] = counted["clean"], counted["toxic"]
-    if not clean.sum() or not toxic.sum():
-        return ToxicityModel(np.full(2**BUCKET_BITS, -TOKEN_COST, np.float32), slope=0.0, intercept=-30.0)
-    scores = token_log_odds(toxic, clean) - TOKEN_COST
-    model = ToxicityModel(scores.astype(np.float32), decay=chance_decay(scores, clean))
+def _from_counts(clean: np.ndarray, toxic: np.ndarray, shrinkage: float, token_cost: float) -> ToxicityModel:
+    scores = token_log_odds(toxic, clean, shrinkage) - token_cost
+    return ToxicityModel(scores.astype(np.float32), decay=chance_decay(scores, clean))
+
+
+def _calibrated(sample: DataFrame, models: list[list[ToxicityModel]]) -> list[tuple[float, dict[str, float]]]:
+    """Fit each setting's extreme-value and calibration parameters: (log loss, parameters).
+
+    ``models`` holds one model for each part of the rows, by setting.
+    """
+    def by_model(batch: pa.RecordBatch, models: list[list[ToxicityModel]]):
+        for part in range(PARTS):
+            rows = batch.filter(pa.array(batch.column("part").to_numpy() == part))
+            tokens = list(token_buckets(rows.column("text")))
+            for number, setting in enumerate(models):
+                yield number, rows.column("label").to_numpy(), tokens, setting[part]
 
     def measure(batches):
         for batch in batches:
-            best = [(max((s for _, _, s in found), default=0.0), n) for n, found in model.segments(batch.column("text"))]
-            yield pa.RecordBatch.from_pydict({"label": batch.column("label"), "best": [float(b) for b, _ in best],
-                                              "tokens": [n for _, n in best]})
+            for number, label, tokens, model in by_model(batch, models):
+                excess = [model.decay * max(s for _, _, s in found) - float(np.log(n))
+                          for (n, found), is_toxic in zip(model.segments(tokens), label, strict=True) if found and not is_toxic]
+                yield pa.RecordBatch.from_pydict({"setting": pa.array([number] * len(excess), pa.int32()),
+                                                  "excess": pa.array(excess, pa.float64())})
 
-    best = sample.select("text", "label").mapInArrow(measure, "label int, best double, tokens long").toPandas()
-    quiet = best[(best["label"] == 0) & (best["tokens"] > 0) & (best["best"] > 0)]
-    excess = model.decay * quiet["best"] - np.log(quiet["tokens"])
-    model = replace(model, log_k=float(excess.mean() - np.euler_gamma) if len(excess) else 0.0)
+    excess = dict(map(tuple, sample.mapInArrow(measure, "setting int, excess double").groupBy("setting").avg("excess").collect()))
+    log_k = [excess[i] - float(np.euler_gamma) if i in excess else 0.0 for i in range(len(models))]
+    measured = [[replace(model, log_k=k) for model in setting] for setting, k in zip(models, log_k, strict=True)]
+
+    def weigh(batches):
+        for batch in batches:
+            for number, label, tokens, model in by_model(batch, measured):
+                yield pa.RecordBatch.from_pydict({"setting": pa.array([number] * len(label), pa.int32()),
+                                                  "label": pa.array(label, pa.int32()),
+                                                  "evidence": pa.array(model.evidence(tokens))})
+
+    seen = sample.mapInArrow(weigh, "setting int, label int, evidence double").toPandas()
+    out = []
+    for number, setting in enumerate(measured):
+        own = seen[seen["setting"] == number]
+        evidence, label = own["evidence"].to_numpy(), own["label"].to_numpy()
+        slope, intercept = _calibrate(np.log1p(evidence), label)
+        toxic = replace(setting[0], slope=slope, intercept=intercept).probability(evidence)
+        loss = float(-np.log(np.where(label == 1, toxic, 1 - toxic)).mean())
+        out.append((loss, {"log_k": log_k[number], "slope": slope, "intercept": intercept}))
+    return out
 
-    def weigh(texts_: pa.Array) -> pa.Array:
-        return pa.array(model.evidence(texts_))
 
-    seen = sample.select("label", F.arrow_udf(weigh, "double")(F.col("text")).alias("evidence")).toPandas()
-    slope, intercept = _calibrate(np.log1p(seen["evidence"].to_numpy()), seen["label"].to_numpy())
-    return replace(model, slope=slope, intercept=intercept)
+def fit_toxicity(sample: DataFrame) -> ToxicityModel:
+    """Learn from rows (doc_id, text, label); without both labels every text scores 0.
+
+    The shrinkage and the token cost are those with the least log loss where
+    each part of the rows is scored by a model learned from the other parts.
+    """
+    buckets = 2**BUCKET_BITS
+    sample = sample.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(PARTS)).cast("int").alias("part"))
+
+    def count(batches):
+        totals = np.zeros(PARTS * 2 * buckets)
+        for batch in batches:
+            group = batch.column("part").to_numpy().astype(np.int64) * 2 + batch.column("label").to_numpy()
+            first = 0
+            for found, bounds in token_buckets(batch.column("text")):
+                own = np.repeat(group[first:first + len(bounds) - 1], np.diff(bounds))
+                places, tokens = np.unique(own * buckets + found, return_counts=True)
+                totals[places] += tokens
+                first += len(bounds) - 1
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_pydict({"place": used, "tokens": totals[used]})
+
+    counted = sample.mapInArrow(count, "place long, tokens double").groupBy("place").agg(F.sum("tokens").alias("tokens")).toPandas()
+    counts = np.zeros(PARTS * 2 * buckets)
+    counts[counted["place"]] = counted["tokens"]
+    counts = counts.reshape(PARTS, 2, buckets)
+    clean, toxic = counts.sum(0)
+    if not clean.sum() or not toxic.sum():
+        return ToxicityModel(np.full(buckets, -min(TOKEN_COSTS), np.float32), slope=0.0, intercept=-30.0)
+    settings = list(product(SHRINKAGES, TOKEN_COSTS))
+    models = [[_from_counts(clean - own[0], toxic - own[1], *setting) for own in counts] for setting in settings]
+    chosen = settings[min(range(len(settings)), key=[loss for loss, _ in _calibrated(sample, models)].__getitem__)]
+    model = _from_counts(clean, toxic, *chosen)
+    [(_, parameters)] = _calibrated(sample, [[model] * PARTS])
+    return replace(model, **parameters)
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     """Probability from 0 to 1 that a text is toxic; null texts score like empty ones."""
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        return pa.array(model.probability(model.evidence(column)))
+        return pa.array(model.probability(model.evidence(token_buckets(column))))
     return score(text)
 
 
@@ -169,7 +220,7 @@ def toxic_passages(model: ToxicityModel, text: Column) -> Column:
     @F.arrow_udf("array<struct<first_token: long, tokens: long, evidence: double>>")
     def passages(column: pa.Array) -> pa.Array:
         out = []
-        for n, found in model.segments(column):
+        for n, found in model.segments(token_buckets(column)):
             scored = [(a, b - a, model.decay * s - model.log_k - float(np.log(n))) for a, b, s in found]
             out.append([{"first_token": a, "tokens": k, "evidence": e} for a, k, e in scored if e > 0])
         return pa.array(out, pa.list_(pa.struct([("first_token", pa.int64()), ("tokens", pa.int64()),

@@ -197,3 +197,10 @@ def test_held_out_accuracy(spark, score, label, least):
     found = score(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
     assert found.where(~labelled.is_held_out(F.col("doc_id"))).count() == 0
     assert found.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > least
+
+
+def test_held_out_toxic_documents_are_found(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    found = toxicity.toxicity_scores(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    rates = {r.toxic: r.rate for r in found.groupBy("toxic").agg(F.avg("predicted").alias("rate")).collect()}
+    assert rates[1] > 0.85 and rates[0] < 0.02
