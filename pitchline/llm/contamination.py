@@ -6,15 +6,18 @@ against the index. A block keeps the largest score that each of its terms can
 add (block-max WAND, Ding and Suel, 2011), so a passage is scored item by item
 only where the sum of these bounds reaches the threshold. An item retrieved
 this way counts as leaked if the passage also repeats enough of the item's
-question and of its answer, word for word.
+question and of its answer, word for word. Words are runs of letters and digits;
+case and all other characters are ignored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +34,24 @@ MIN_OVERLAP, RUN_WORDS = 0.8, 5
 ITEMS_PER_PASS = 20_000
 #: Terms in more than this share of all items are bounded together, not for each time they occur.
 COMMON = 0.05
+#: Non-ASCII characters that are no letters, marks or digits.
+_NO_WORD = r"[^\x00-\x7F\pL\pM\pN]+"
 _TABLE_BITS = 18
 _RUN_KEY = np.uint64(0xC2B2AE3D27D4EB4F)
 
 LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double, first_token: long>>"
 
 
+def word_hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of whole texts: (first row, hashes of their words, where each row's words begin).
+
+    Letters are raised before they are lowered, as some have two lower forms.
+    """
+    folded = pc.utf8_lower(pc.utf8_upper(column.cast(pa.large_string())))
+    for first, data, offsets in texts.runs(pc.replace_substring_regex(folded, _NO_WORD, " ")):
+        yield first, *texts.hashed_tokens(data, offsets, fold=False, symbols=False)
+
+
 def _word_runs(hashes: np.ndarray, words: int) -> np.ndarray:
     """Hashes of all runs of so many neighbouring words."""
     out = np.zeros(max(len(hashes) - words + 1, 0), np.uint64)
@@ -90,8 +105,7 @@ class Block:
 def build_index(items: list[tuple[int | None, str | None]]) -> list[Block]:
     """BM25 index of the items' texts; items of fewer than five words can't be told from chance and are left out."""
     column = pa.array([text for _, text in items], pa.string())
-    words = [hashes[a:b] for hashes, at in (texts.hashed_tokens(data, offsets) for _, data, offsets in texts.runs(column))
-             for a, b in zip(at[:-1], at[1:], strict=True)]
+    words = [hashes[a:b] for _, hashes, at in word_hashes(column) for a, b in zip(at[:-1], at[1:], strict=True)]
     kept = sorted((i for i, w in enumerate(words) if len(w) >= RUN_WORDS), key=lambda i: (len(words[i]), i))
     if not kept:
         return []
@@ -120,8 +134,7 @@ def leaked_items(index: list[Block], text: Column) -> Column:
     @F.arrow_udf(LEAKS)
     def leaks(column: pa.Array) -> pa.Array:
         best: list[dict] = [{} for _ in range(len(column))]
-        for first, data, offsets in texts.runs(column):
-            hashes, rows = texts.hashed_tokens(data, offsets)
+        for first, hashes, rows in word_hashes(column):
             for number, block in enumerate(index):
                 for row, item, score, question, answer, token in block.leaks(hashes, rows):
                     old = best[first + row].get((number, item))
@@ -147,8 +160,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every (document, benchmark item) leak with its evidence.
 
     Returns doc_id, item_id, score (share of the item's own BM25 score),
-    question_overlap, answer_overlap and first_token of the best passage, one
-    row for each input row and leaked item. Null texts and items hold nothing.
+    question_overlap, answer_overlap and first_token (words before it) of the best
+    passage, one row for each input row and leaked item. Null texts and items hold nothing.
     """
     found = [documents.select("doc_id", F.inline(leaked_items(index, F.col("text"))))
              for index in benchmark_indexes(benchmark) or [[]]]

@@ -43,11 +43,13 @@ def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, np.
         first = last
 
 
-def hashed_tokens(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def hashed_tokens(data: np.ndarray, offsets: np.ndarray, fold: bool = True,
+                  symbols: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all tokens of a run, and where each row's tokens begin (one more entry at the end).
 
     A token is a run of letters and digits (any non-ASCII byte counts as a
     letter) or a run of other visible characters; ``fold`` ignores ASCII case.
+    Without ``symbols`` only the former count.
     """
     n = len(data)
     if not n:
@@ -61,7 +63,7 @@ def hashed_tokens(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> t
     starts = edges[:-1]
     place = np.arange(n) - np.repeat(starts, np.diff(edges))
     hashes = np.add.reduceat(_BYTE_KEYS[data] * _PLACE_KEYS[place & 255], starts)
-    seen = kind[starts] != _SPACE
+    seen = kind[starts] != _SPACE if symbols else kind[starts] == _WORD
     hashes, starts = hashes[seen], starts[seen]
     return hashes ^ (hashes >> np.uint64(31)), np.searchsorted(starts, offsets)
 

@@ -98,6 +98,15 @@ def test_leaks_need_question_and_answer(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 3), (4, 5)}
 
 
+def test_leaks_ignore_case_and_punctuation(spark):
+    items = [(i, _words(700 + i, 18) + " más señal, según él ένας λόγος of.") for i in range(5)]
+    docs = [(1, _words(1, 90) + " " + items[2][1].upper() + "!! " + _words(2, 40)),
+            (2, "\u201c" + items[3][1].replace(" ", " \u2014 ") + "\u201d")]
+    found = contamination.find_contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                                             spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.question_overlap, r.answer_overlap) for r in found.collect()} == {(1, 2, 1.0, 1.0), (2, 3, 1.0, 1.0)}
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('w ', CAST(id % 50 + 1 AS int)) AS text",
                                         "CASE WHEN id % 3 = 0 THEN 'a' WHEN id % 30 = 1 THEN NULL ELSE 'b' END AS source")
