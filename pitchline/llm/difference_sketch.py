@@ -1,7 +1,8 @@
 """Fingerprints of texts that tell how much of two versions differs.
 
-A text is read as a set of paragraph digests: lines, cut after every 32
-words. The digests go into an invertible Bloom lookup table (Goodrich and
+A text is read as a set of paragraph digests: lines, cut after every 16
+words. Its first 16 words count singly, so that short texts can also be alike
+in part. The digests go into an invertible Bloom lookup table (Goodrich and
 Mitzenmacher, 2011), each into three cells that keep a count, the XOR of the
 digests and the XOR of their checks. Cells of two versions subtract, which
 leaves only the digests that differ, and peeling recovers them: a cell with a
@@ -16,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PARAGRAPH = r"\s*+(?:\S++[^\S\n]*+){1,32}+\n*+|\s++"
+PARAGRAPH = r"\s*+(?:\S++[^\S\n]*+){1,16}+\n*+|\s++"
+OPENING, WORD = r"^\s*+(?:\S++\s*+){1,16}+", r"\s*+\S++\s*+"
 #: Digest bits that choose a cell in each of a table's three parts: in the fingerprint, and in the tables tried in turn.
 FINGERPRINT_BITS = 3
 CELL_BITS = (2, 4, 7, 10, 14)
@@ -28,7 +30,12 @@ GROUP_DIGESTS = 4
 
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of a text's paragraphs; none for empty and null texts."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
+    def pieces(x: Column) -> Column:
+        rest = F.substring(x["text"], F.length(x["opening"]) + 1, F.length(x["text"]))
+        return F.concat(F.regexp_extract_all(x["opening"], F.lit(WORD), F.lit(0)),
+                        F.regexp_extract_all(rest, F.lit(PARAGRAPH), F.lit(0)))
+    text = F.coalesce(text, F.lit(""))
+    found = _once(F.struct(text.alias("text"), F.regexp_extract(text, OPENING, 0).alias("opening")), pieces)
     return F.array_distinct(F.transform(found, lambda p: F.xxhash64(p)))
 
 

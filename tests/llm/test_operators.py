@@ -182,6 +182,15 @@ def test_sketch_recovers_the_differing_paragraphs(spark):
     assert row.same == 1.0
 
 
+def test_short_texts_are_alike_in_part(spark):
+    for n in (4, 12, 40):
+        old, other = _words(1, n).split(), _words(2, n).split()
+        versions = (" ".join(old), " ".join(old[:n // 2] + other[:n // 2]), " ".join(other))
+        a, b, c = (difference_sketch.paragraph_digests(F.lit(t)) for t in versions)
+        row = spark.range(1).select(difference_sketch.likeness(a, b).alias("edited"), difference_sketch.likeness(a, c).alias("other")).first()
+        assert row.edited > 0.2 > row.other
+
+
 def test_maximal_segments_equal_the_definition():
     draw = random.Random(3)
     for _ in range(200):
