@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from pitchline.llm import texts
 
 ROUNDS = 8
-CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
 PHONE = r"(?<![\d+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 MAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+"
+#: A run of numbers that may hold cards; it ends where another private value begins.
+CARDS = rf"(?<![\d.-])(?!{PHONE})\d(?:(?:[ -](?!{MAIL}|{DATE}|{PHONE}|{ADDRESS}))?\d){{12,40}}(?![\d-])"
 CREDENTIAL = r"(?i:\b(?:password|passwd|secret|token|api[_-]?key))\s*[=:]\s*[\"']?[\w/+=-]{8,}"
-PRIVATE = "|".join([CREDENTIAL, MAIL, DATE, CARD, PHONE, ADDRESS])
+PRIVATE = "|".join([CREDENTIAL, MAIL, DATE, CARDS, PHONE, ADDRESS])
 #: Every private value holds one of these characters, so texts without them need no closer look.
 _SIGNS = "[0-9@=:]"
 
@@ -71,15 +72,43 @@ def _refill(value: Column, digits: Column) -> Column:
 
 
 def _valid(card: Column) -> Column:
-    return F.call_function("luhn_check", card)
+    return F.length(card).between(13, 19) & F.call_function("luhn_check", card)
+
+
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, r"\D", "")
 
 
 def _card(value: Column, key: Column) -> Column:
-    digits = F.regexp_replace(value, r"\D", "")
+    digits = _digits(value)
     payload = permute_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
     valid = _bound(payload, lambda p: F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(9)), lambda c: F.concat(p, c.cast("string"))), _valid)[0])
-    return F.when(_valid(digits), _refill(value, valid)).otherwise(value)
+    return _refill(value, valid)
+
+
+def _cards(value: Column, key: Column) -> Column:
+    """A run of numbers with its card numbers replaced, and how many differ.
+
+    A card is the whole run, or neighbouring numbers of three digits or more
+    in it, if the check digit is valid. The longest from each place on counts.
+    Shorter numbers beside others are too often valid by chance.
+    """
+    def state(text: Column, after: Column, replaced: Column) -> Column:
+        return F.struct(text.alias("new"), after.alias("after"), replaced.alias("replaced"))
+
+    def step(parts: Column, done: Column, i: Column) -> Column:
+        joined = F.transform(F.sequence(i, F.least(i + 18, F.size(parts) - 1)), lambda j: F.struct(
+            F.array_join(F.slice(parts, i + 1, j - i + 1), "").alias("text"), (j + 1).alias("after")))
+        card = F.try_element_at(F.filter(joined, lambda x: _valid(_digits(x["text"])) & (
+            (x["text"] == value) | x["text"].rlike(r"^\d{3,}+([ -]\d{3,}+)*+[ -]?$"))), F.lit(-1))
+        return F.when(i < done["after"], done).otherwise(_bound(card, lambda c: F.when(
+            c.isNull(), state(F.concat(done["new"], parts[i]), i + 1, done["replaced"])).otherwise(_bound(
+                _card(c["text"], key), lambda new: state(F.concat(done["new"], new), c["after"],
+                                                         done["replaced"] + (new != c["text"]).cast("int"))))))
+
+    return _bound(F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0)), lambda parts: F.aggregate(
+        F.sequence(F.lit(0), F.size(parts) - 1), state(F.lit(""), F.lit(0), F.lit(0)), lambda done, i: step(parts, done, i)))
 
 
 def _phone(value: Column, key: Column) -> Column:
@@ -110,13 +139,12 @@ def _digest(value: Column, key: Column) -> Column:
 
 
 def pseudonym(value: Column, key: Column) -> Column:
-    """The pseudonym of one private value; numbers and dates that aren't valid stay as they are."""
+    """The pseudonym of one private value that is no card; dates that aren't valid stay as they are."""
     secret = F.regexp_extract(value, r"[\w/+=-]{8,}$", 0)
     return (F.when(value.rlike(f"^{CREDENTIAL}$"), F.concat(
                 F.substring(value, F.lit(1), F.length(value) - F.length(secret)), _digest(secret, key)))
             .when(value.contains("@"), F.concat(_digest(F.lower(value), key), F.regexp_extract(value, "@.*$", 0)))
             .when(value.rlike(f"^{DATE}$"), _date(value, key))
-            .when(value.rlike(f"^{CARD}$"), _card(value, key))
             .when(value.rlike(f"^{PHONE}$"), _phone(value, key))
             .otherwise(_address(value, key)))
 
@@ -130,10 +158,12 @@ def replace_private(documents: DataFrame, key: str) -> DataFrame:
     """
     found = F.regexp_extract_all("text", F.lit(PRIVATE), F.lit(0))
     gaps = F.split("text", PRIVATE, -1)
-    values = F.transform(found, lambda v: F.struct(v.alias("old"), pseudonym(v, F.lit(key)).alias("new")))
+    values = F.transform(found, lambda v: F.when(v.rlike(f"^{CARDS}$"), _bound(_cards(v, F.lit(key)), lambda x: F.struct(
+        x["new"].alias("new"), x["replaced"].alias("replaced")))).otherwise(_bound(pseudonym(v, F.lit(key)), lambda new: F.struct(
+            new.alias("new"), (new != v).cast("int").alias("replaced")))))
     woven = _bound(values, lambda v: F.struct(
         F.array_join(F.flatten(F.zip_with(gaps, v, lambda gap, x: F.array(gap, F.coalesce(x["new"], F.lit(""))))), "").alias("text"),
-        F.size(F.filter(v, lambda x: x["old"] != x["new"])).alias("replaced")))
+        F.aggregate(v, F.lit(0), lambda n, x: n + F.coalesce(x["replaced"], F.lit(0))).alias("replaced")))
     same = F.struct(F.col("text").alias("text"), F.lit(0).alias("replaced"))
     return documents.select("doc_id", F.when(F.col("text").rlike(_SIGNS), woven).otherwise(same).alias("result")
                             ).select("doc_id", "result.*")

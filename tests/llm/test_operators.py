@@ -167,6 +167,20 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert "4539578763621487" in two and "hunter2" not in two and "2021-02-30" in two
 
 
+def test_cards_beside_other_numbers_are_replaced(spark):
+    """The card and phone numbers are made up."""
+    card, spaced, phone = "4539578763621486", "4539 5787 6362 1486", "415 555 2671"
+    texts = [f"{card} 12 items", f"{card} 123", f"no 12 {card} 7", f"2024 {spaced} 99", f"{card} {phone}", f"{phone} {spaced}",
+             f"{card} 2021-02-28", f"{card} 10.0.0.7", f"{spaced} {spaced}", f"{card} 12ab@mail.example.com", "1 2 3 4 5 6 7 8 9 10 11 12 13"]
+    rows = pseudonyms.replace_private(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    assert [r.replaced for r in rows] == [1, 1, 1, 1, 2, 2, 2, 2, 2, 2, 0]
+    for old, row in zip(texts[:-1], rows, strict=False):
+        assert not any(x in row.text for x in (card, spaced, phone, "2021-02-28", "10.0.0.7", "12ab"))
+        assert len(row.text) == len(old) or "@" in old or "10.0" in old
+    assert rows[0].text.endswith(" 12 items") and rows[3].text.startswith("2024 ") and rows[3].text.endswith(" 99")
+    assert rows[-1].text == texts[-1]
+
+
 def test_digit_permutation_is_one_to_one(spark):
     rows = spark.range(10_000).select(pseudonyms.permute_digits(F.lpad(F.col("id").cast("string"), 4, "0"), F.lit("k")).alias("p"))
     assert rows.distinct().count() == 10_000
