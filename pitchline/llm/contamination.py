@@ -102,17 +102,45 @@ class Block:
                     yield int(row[k]), self.ids[i], float(scores[i]), *found, int(start[k] - rows[row[k]])
 
 
-def build_index(items: list[tuple[int | None, str | None]]) -> list[Block]:
-    """BM25 index of the items' texts; items of fewer than five words can't be told from chance and are left out."""
+@dataclass(frozen=True)
+class ShortItems:
+    """Items of so many words, too few for a score: each leaks where a text holds all its words in a row."""
+
+    words: int
+    ids: dict[int, list]
+
+    def leaks(self, hashes: np.ndarray, rows: np.ndarray):
+        """Like ``Block.leaks``, with the first place of each item in a row."""
+        found = _word_runs(hashes, self.words)
+        at = np.flatnonzero(np.isin(found, np.array(list(self.ids), np.uint64)))
+        row = np.searchsorted(rows, at, "right") - 1
+        inside = at + self.words <= rows[row + 1]
+        places = np.rec.fromarrays([row[inside], found[at[inside]]])
+        for k in np.unique(places, return_index=True)[1]:
+            place, own = at[inside][k], row[inside][k]
+            for item in self.ids[int(found[place])]:
+                yield int(own), item, 1.0, 1.0, 1.0, int(place - rows[own])
+
+
+def _short_items(items: list[tuple[int | None, str | None]], words: list[np.ndarray]) -> list[ShortItems]:
+    by_length: dict[int, dict[int, list]] = {}
+    for (item, _), own in zip(items, words, strict=True):
+        if 0 < len(own) < RUN_WORDS:
+            by_length.setdefault(len(own), {}).setdefault(int(_word_runs(own, len(own))[0]), []).append(item)
+    return [ShortItems(n, ids) for n, ids in sorted(by_length.items())]
+
+
+def build_index(items: list[tuple[int | None, str | None]]) -> list[Block | ShortItems]:
+    """BM25 index of the items' texts; those of fewer than five words are looked up whole."""
     column = pa.array([text for _, text in items], pa.string())
     words = [hashes[a:b] for _, hashes, at in word_hashes(column) for a, b in zip(at[:-1], at[1:], strict=True)]
     kept = sorted((i for i, w in enumerate(words) if len(w) >= RUN_WORDS), key=lambda i: (len(words[i]), i))
+    blocks: list[Block | ShortItems] = [*_short_items(items, words)]
     if not kept:
-        return []
+        return blocks
     terms, held = np.unique(np.concatenate([np.unique(words[i]) for i in kept]), return_counts=True)
     rarity = np.log(1 + (len(kept) - held + 0.5) / (held + 0.5))
     usual = np.mean([len(words[i]) for i in kept])
-    blocks = []
     for first in range(0, len(kept), BLOCK_ITEMS):
         own = [words[i] for i in kept[first:first + BLOCK_ITEMS]]
         block_terms = np.unique(np.concatenate(own))
@@ -129,7 +157,7 @@ def build_index(items: list[tuple[int | None, str | None]]) -> list[Block]:
     return blocks
 
 
-def leaked_items(index: list[Block], text: Column) -> Column:
+def leaked_items(index: list[Block | ShortItems], text: Column) -> Column:
     """The leaked items of a text, each with its best passage; none for null and empty texts."""
     @F.arrow_udf(LEAKS)
     def leaks(column: pa.Array) -> pa.Array:
@@ -148,7 +176,7 @@ def leaked_items(index: list[Block], text: Column) -> Column:
     return leaks(text)
 
 
-def benchmark_indexes(benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> list[list[Block]]:
+def benchmark_indexes(benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> list[list[Block | ShortItems]]:
     """One index for each bounded slice of the benchmark (item_id, text)."""
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     slices = -(-items.count() // items_per_pass)

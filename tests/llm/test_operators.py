@@ -107,6 +107,14 @@ def test_leaks_ignore_case_and_punctuation(spark):
     assert {(r.doc_id, r.item_id, r.question_overlap, r.answer_overlap) for r in found.collect()} == {(1, 2, 1.0, 1.0), (2, 3, 1.0, 1.0)}
 
 
+def test_short_items_leak_as_a_whole(spark):
+    items = [(1, "Who won?"), (2, "Yes."), (3, "Red and blue"), (4, "!"), (5, None), (6, "who WON")]
+    docs = [(1, "they asked who won, who won"), (2, "who"), (3, "won yes"), (4, "red and"), (5, "blue")]
+    found = contamination.find_contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                                             spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.first_token) for r in found.collect()) == [(1, 1, 2), (1, 6, 2), (3, 2, 1)]
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('w ', CAST(id % 50 + 1 AS int)) AS text",
                                         "CASE WHEN id % 3 = 0 THEN 'a' WHEN id % 30 = 1 THEN NULL ELSE 'b' END AS source")
