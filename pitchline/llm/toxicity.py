@@ -13,7 +13,7 @@ document's significant segments is summed and calibrated to a probability.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
@@ -94,13 +94,17 @@ def maximal_segments(places: list[int], before: list[float], after: list[float])
     return [(start, end, high - low) for start, end, low, high, _ in found]
 
 
-def token_log_odds(toxic: np.ndarray, clean: np.ndarray, shrinkage: float) -> np.ndarray:
-    """Log-odds of each bucket under a Dirichlet prior from both classes' counts, shrunk by so many standard errors."""
+def token_log_odds(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """Log-odds of each bucket under a Dirichlet prior from both classes' counts, and their standard errors."""
     both = toxic + clean
     prior = PRIOR_TOKENS * (both + 0.01) / (both + 0.01).sum()
     a, b = toxic + prior, clean + prior
-    odds = np.log(a / (a.sum() - a)) - np.log(b / (b.sum() - b))
-    return np.sign(odds) * np.maximum(np.abs(odds) - shrinkage * np.sqrt(1 / a + 1 / b), 0)
+    return np.stack([np.log(a / (a.sum() - a)) - np.log(b / (b.sum() - b)), np.sqrt(1 / a + 1 / b)]).astype(np.float32)
+
+
+def token_scores(odds: np.ndarray, shrinkage: float, token_cost: float) -> np.ndarray:
+    """Log-odds shrunk by so many standard errors, less the cost of a token."""
+    return np.sign(odds[0]) * np.maximum(np.abs(odds[0]) - np.float32(shrinkage) * odds[1], 0) - np.float32(token_cost)
 
 
 def chance_decay(scores: np.ndarray, counts: np.ndarray) -> float:
@@ -112,61 +116,64 @@ def chance_decay(scores: np.ndarray, counts: np.ndarray) -> float:
     return low
 
 
-def _calibrate(x: np.ndarray, label: np.ndarray) -> tuple[float, float]:
-    """Logistic regression on one input, by Newton steps with a small ridge."""
+def _calibrate(x: np.ndarray, label: np.ndarray, rows: np.ndarray) -> tuple[float, float]:
+    """Logistic regression on one input, each value standing for so many rows, by Newton steps with a small ridge."""
     features, w = np.column_stack([x, np.ones(len(x))]), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(features @ w, -30, 30)))
-        hessian = features.T @ (features * (p * (1 - p))[:, None]) + 0.01 * np.eye(2)
-        w -= np.linalg.solve(hessian, features.T @ (p - label) + 0.01 * w)
+        hessian = features.T @ (features * (rows * p * (1 - p))[:, None]) + 0.01 * np.eye(2)
+        w -= np.linalg.solve(hessian, features.T @ (rows * (p - label)) + 0.01 * w)
     return float(max(w[0], 0.0)), float(w[1])
 
 
-def _from_counts(clean: np.ndarray, toxic: np.ndarray, shrinkage: float, token_cost: float) -> ToxicityModel:
-    scores = token_log_odds(toxic, clean, shrinkage) - token_cost
-    return ToxicityModel(scores.astype(np.float32), decay=chance_decay(scores, clean))
-
-
-def _calibrated(sample: DataFrame, models: list[list[ToxicityModel]]) -> list[tuple[float, dict[str, float]]]:
+def _calibrated(sample: DataFrame, odds: np.ndarray, decays: np.ndarray,
+                settings: list[tuple[float, float]]) -> list[tuple[float, dict[str, float]]]:
     """Fit each setting's extreme-value and calibration parameters: (log loss, parameters).
 
-    ``models`` holds one model for each part of the rows, by setting.
+    ``odds`` holds the log-odds that score each part of the rows. They are sent
+    to the tasks once, which derive the scores of all settings from them, and
+    only counts of equal results come back.
     """
-    def by_model(batch: pa.RecordBatch, models: list[list[ToxicityModel]]):
+    sent = sample.sparkSession.sparkContext.broadcast(odds)
+
+    def by_setting(batch: pa.RecordBatch, log_k: list[float]):
         for part in range(PARTS):
             rows = batch.filter(pa.array(batch.column("part").to_numpy() == part))
             tokens = list(token_buckets(rows.column("text")))
-            for number, setting in enumerate(models):
-                yield number, rows.column("label").to_numpy(), tokens, setting[part]
+            for number, setting in enumerate(settings):
+                yield number, rows.column("label").to_numpy(), tokens, ToxicityModel(
+                    token_scores(sent.value[part], *setting), float(decays[part, number]), log_k[number])
 
     def measure(batches):
         for batch in batches:
-            for number, label, tokens, model in by_model(batch, models):
+            for number, label, tokens, model in by_setting(batch, [0.0] * len(settings)):
                 excess = [model.decay * max(s for _, _, s in found) - float(np.log(n))
                           for (n, found), is_toxic in zip(model.segments(tokens), label, strict=True) if found and not is_toxic]
                 yield pa.RecordBatch.from_pydict({"setting": pa.array([number] * len(excess), pa.int32()),
                                                   "excess": pa.array(excess, pa.float64())})
 
     excess = dict(map(tuple, sample.mapInArrow(measure, "setting int, excess double").groupBy("setting").avg("excess").collect()))
-    log_k = [excess[i] - float(np.euler_gamma) if i in excess else 0.0 for i in range(len(models))]
-    measured = [[replace(model, log_k=k) for model in setting] for setting, k in zip(models, log_k, strict=True)]
+    log_k = [excess[i] - float(np.euler_gamma) if i in excess else 0.0 for i in range(len(settings))]
 
     def weigh(batches):
         for batch in batches:
-            for number, label, tokens, model in by_model(batch, measured):
+            for number, label, tokens, model in by_setting(batch, log_k):
                 yield pa.RecordBatch.from_pydict({"setting": pa.array([number] * len(label), pa.int32()),
                                                   "label": pa.array(label, pa.int32()),
                                                   "evidence": pa.array(model.evidence(tokens))})
 
-    seen = sample.mapInArrow(weigh, "setting int, label int, evidence double").toPandas()
+    # texts without evidence are nearly all, and count as one value
+    seen = sample.mapInArrow(weigh, "setting int, label int, evidence double").groupBy("setting", "label", "evidence").agg(
+        F.count(F.lit(1)).alias("rows")).toPandas().sort_values(["setting", "label", "evidence"])
     out = []
-    for number, setting in enumerate(measured):
+    for number in range(len(settings)):
         own = seen[seen["setting"] == number]
-        evidence, label = own["evidence"].to_numpy(), own["label"].to_numpy()
-        slope, intercept = _calibrate(np.log1p(evidence), label)
-        toxic = replace(setting[0], slope=slope, intercept=intercept).probability(evidence)
-        loss = float(-np.log(np.where(label == 1, toxic, 1 - toxic)).mean())
+        evidence, label, rows = (own[name].to_numpy() for name in ("evidence", "label", "rows"))
+        slope, intercept = _calibrate(np.log1p(evidence), label, rows)
+        toxic = ToxicityModel(odds[0, 0], slope=slope, intercept=intercept).probability(evidence)
+        loss = float(-(rows * np.log(np.where(label == 1, toxic, 1 - toxic))).sum() / rows.sum())
         out.append((loss, {"log_k": log_k[number], "slope": slope, "intercept": intercept}))
+    sent.unpersist()
     return out
 
 
@@ -180,7 +187,7 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     sample = sample.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(PARTS)).cast("int").alias("part"))
 
     def count(batches):
-        totals = np.zeros(PARTS * 2 * buckets)
+        totals = np.zeros(PARTS * 2 * buckets, np.int64)
         for batch in batches:
             group = batch.column("part").to_numpy().astype(np.int64) * 2 + batch.column("label").to_numpy()
             first = 0
@@ -190,21 +197,27 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
                 totals[places] += tokens
                 first += len(bounds) - 1
         used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_pydict({"place": used, "tokens": totals[used]})
+        yield pa.RecordBatch.from_pydict({"place": pa.array(used, pa.int32()), "tokens": totals[used]})
 
-    counted = sample.mapInArrow(count, "place long, tokens double").groupBy("place").agg(F.sum("tokens").alias("tokens")).toPandas()
+    counted = sample.mapInArrow(count, "place int, tokens long").groupBy("place").agg(F.sum("tokens").alias("tokens")).toArrow()
     counts = np.zeros(PARTS * 2 * buckets)
-    counts[counted["place"]] = counted["tokens"]
+    counts[counted.column("place").to_numpy()] = counted.column("tokens").to_numpy()
+    del counted
     counts = counts.reshape(PARTS, 2, buckets)
     clean, toxic = counts.sum(0)
     if not clean.sum() or not toxic.sum():
         return ToxicityModel(np.full(buckets, -min(TOKEN_COSTS), np.float32), slope=0.0, intercept=-30.0)
     settings = list(product(SHRINKAGES, TOKEN_COSTS))
-    models = [[_from_counts(clean - own[0], toxic - own[1], *setting) for own in counts] for setting in settings]
-    chosen = settings[min(range(len(settings)), key=[loss for loss, _ in _calibrated(sample, models)].__getitem__)]
-    model = _from_counts(clean, toxic, *chosen)
-    [(_, parameters)] = _calibrated(sample, [[model] * PARTS])
-    return replace(model, **parameters)
+    odds = np.stack([token_log_odds(toxic - own[1], clean - own[0]) for own in counts])
+    decays = np.array([[chance_decay(token_scores(part, *setting), clean - own[0]) for setting in settings]
+                       for part, own in zip(odds, counts, strict=True)])
+    losses = [loss for loss, _ in _calibrated(sample, odds, decays, settings)]
+    chosen = settings[min(range(len(settings)), key=losses.__getitem__)]
+    odds = token_log_odds(toxic, clean)
+    scores = token_scores(odds, *chosen)
+    decay = chance_decay(scores, clean)
+    [(_, parameters)] = _calibrated(sample, np.broadcast_to(odds, (PARTS, *odds.shape)), np.full((PARTS, 1), decay), [chosen])
+    return ToxicityModel(scores, decay, **parameters)
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
