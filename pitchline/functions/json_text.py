@@ -11,10 +11,13 @@ per row, with Spark doing all partitioning, shuffling and aggregation.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 import re
-from decimal import Decimal
+import sys
+from decimal import Decimal, InvalidOperation
+from json.scanner import py_make_scanner
 
 import pandas as pd
 from pyspark.sql import Column
@@ -46,12 +49,32 @@ _DECODER = json.JSONDecoder(object_pairs_hook=_Members, parse_constant=_reject_c
                             parse_int=_Whole, parse_float=_Fraction)
 
 
+# The same decoder with its recursion in Python, where the depth has no fixed limit.
+_DEEP_DECODER = json.JSONDecoder(object_pairs_hook=_Members, parse_constant=_reject_constant,
+                                 parse_int=_Whole, parse_float=_Fraction)
+_DEEP_DECODER.scan_once = py_make_scanner(_DEEP_DECODER)
+
+
+def _decode_deep(text: str):
+    """Decode a document nested too deeply for the fast decoder."""
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(limit + 3 * (text.count("{") + text.count("[")))
+    try:
+        return _DEEP_DECODER.decode(text)
+    finally:
+        sys.setrecursionlimit(limit)
+
+
 def _number(value) -> str:
     """The usual short form where it is the same number, else the text as read."""
     if isinstance(value, _Whole):
         return "0" if value == "-0" else str(value)
     short = repr(float(value))
-    return short if math.isfinite(float(value)) and Decimal(short) == Decimal(value) else str(value)
+    try:
+        same = math.isfinite(float(value)) and Decimal(short) == Decimal(value)
+    except InvalidOperation:  # an exponent that no decimal holds: only zero has a short form
+        same = not value.lower().partition("e")[0].strip("-0.")
+    return short if same else str(value)
 
 
 def _storable(text: str) -> str:
@@ -98,9 +121,13 @@ def parse_object(text):
     """The top-level members of ``text`` when it is exactly one JSON object, else None."""
     if text is None:
         return None
+    text = text.strip()
     try:
-        parsed = _DECODER.decode(text.strip())
-    except (ValueError, RecursionError):
+        try:
+            parsed = _DECODER.decode(text)
+        except RecursionError:
+            parsed = _decode_deep(text)
+    except ValueError:
         return None
     return parsed if isinstance(parsed, _Members) else None
 
@@ -127,6 +154,43 @@ def object_members(texts: pd.Series) -> pd.Series:
 object_members = object_members.asNondeterministic()
 
 
+_MATCH_KEY = re.compile("[0-9]+")
+
+
+def _field_digests(members) -> list[dict]:
+    return [{"name": _storable(name), "digest": hashlib.blake2b(
+        canonical_json(value).encode("utf-8", "surrogatepass"), digest_size=16).digest()}
+        for name, value in sorted(dict(members).items())]
+
+
+KEYED_RECORD_TYPE = T.ArrayType(T.StructType([
+    T.StructField("match_key", T.StringType()),
+    T.StructField("record", T.StringType()),
+    T.StructField("fields", T.ArrayType(T.StructType([
+        T.StructField("name", T.StringType()), T.StructField("digest", T.BinaryType())]))),
+]))
+
+
+@F.pandas_udf(KEYED_RECORD_TYPE)
+def keyed_records(texts: pd.Series) -> pd.Series:
+    """Match records of each document: members named by digits that hold an object; null if not one object.
+
+    Of members with the same name the last one counts. ``fields`` has each
+    top-level field's name and a digest of its value, by name, so that records
+    can be compared without their text.
+    """
+    def one(text):
+        members = parse_object(text)
+        if members is None:
+            return None
+        return [{"match_key": key, "record": canonical_json(value), "fields": _field_digests(value)}
+                for key, value in dict(members).items() if _MATCH_KEY.fullmatch(key) and isinstance(value, _Members)]
+    return texts.map(one)
+
+
+keyed_records = keyed_records.asNondeterministic()
+
+
 @F.pandas_udf(T.BooleanType())
 def is_json_object(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: parse_object(t) is not None)
@@ -169,19 +233,23 @@ FIELD_KIND_TYPE = T.ArrayType(T.StructType([
 ]))
 
 
+#: Values below this many levels have no column type of their own: what holds them is kept as text.
+TYPED_LEVELS = 100
+
+
 def _paths(members) -> set:
     """(path, kind, top) of all values; ``top`` is false inside arrays."""
     out: set = set()
-    stack = [(name, value, True) for name, value in dict(members).items()]
+    stack = [(name, value, True, 1) for name, value in dict(members).items()]
     while stack:
-        path, value, top = stack.pop()
-        kind = json_kind(value)
+        path, value, top, level = stack.pop()
+        kind = "string" if level == TYPED_LEVELS and isinstance(value, list) else json_kind(value)
         if kind is not None or top:
             out.add((_storable(path), kind, top))
         if kind == "object":
-            stack += [(f"{path}.{name}", member, top) for name, member in dict(value).items()]
+            stack += [(f"{path}.{name}", member, top, level + 1) for name, member in dict(value).items()]
         elif kind == "array":
-            stack += [(path + "[]", member, False) for member in value]
+            stack += [(path + "[]", member, False, level + 1) for member in value]
     return out
 
 

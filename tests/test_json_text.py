@@ -77,6 +77,19 @@ def test_valid_documents_of_any_size_pass_unchanged():
     assert J.canonical_json(members["d"]) == deep
 
 
+@pytest.mark.parametrize("levels", [20_000, 200_000])
+def test_documents_nested_very_deeply_are_kept(levels):
+    text = '{"1":' + '{"a":[' * levels + "1e-99999999999999999999" + "]}" * levels + "}"
+    assert J.canonical_json(J.parse_object(text)) == text
+    assert J.parse_object(text[:-1]) is None
+    assert max(len(path) for path, _, _ in J._paths(J.parse_object(text))) < 500
+
+
+def test_numbers_with_extreme_exponents_keep_their_value():
+    members = dict(J.parse_object('{"a": 1e-99999999999999999999, "b": -0.0E99999999999999999999, "c": 2e0}'))
+    assert [J.canonical_json(v) for v in members.values()] == ["1e-99999999999999999999", "-0.0", "2.0"]
+
+
 def test_lone_surrogates_are_written_as_escapes(spark):
     text = '{"k\\ud800": "a\\ud800b"}'
     row = spark.createDataFrame([(text,)], "t string").select(J.object_members("t").alias("m")).first()
