@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.functions import json_text as J
@@ -80,8 +80,12 @@ DISCOVER_LANDING_FILES_SQL = discover_landing_files_sql()
 # --------------------------------------------------------------- decoding
 
 def _decoded(landing: DataFrame, prefix: str) -> DataFrame:
-    files = selected_files(landing, prefix, ["file_path", "generation", "body"])
-    return files.select("file_path", "generation", J.object_members(F.col("body")).alias("members"))
+    return decoded_documents(selected_files(landing, prefix, ["file_path", "generation", "body"]))
+
+
+def decoded_documents(documents: DataFrame) -> DataFrame:
+    """Documents with their decoded members (null when undecodable)."""
+    return documents.select("file_path", "generation", J.object_members(F.col("body")).alias("members"))
 
 
 def decode_landing_documents(landing: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
@@ -94,16 +98,17 @@ def decode_landing_documents(landing: DataFrame, prefix: str = DEFAULT_PREFIX) -
 
 def quarantine_landing_files(landing: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Files that are not one JSON object, and member names that are not match keys."""
-    decoded = _decoded(landing, prefix)
-    bad_files = decoded.where(F.col("members").isNull()).select(
-        "file_path", F.lit(None).cast("string").alias("match_key"),
-        F.lit("not_a_json_object").alias("reason"))
-    bad_keys = (decoded.where(F.col("members").isNotNull())
-                .select("file_path", F.explode("members.key").alias("match_key"))
-                .where(~J.valid_match_key(F.col("match_key")))
-                .distinct()
-                .withColumn("reason", F.lit("invalid_key")))
-    return bad_files.unionByName(bad_keys)
+    return quarantine_decoded(_decoded(landing, prefix)).select("file_path", "match_key", "reason")
+
+
+def quarantine_decoded(decoded: DataFrame, *keep: str) -> DataFrame:
+    """What can't be loaded of documents (file_path, generation, members, ``keep``), each once with its reason."""
+    def set_aside(key: Column, reason: str) -> Column:
+        return F.struct(key.cast("string").alias("match_key"), F.lit(reason).alias("reason"))
+    bad_keys = F.array_distinct(F.filter("members.key", lambda key: ~J.valid_match_key(key)))
+    return decoded.select("file_path", "generation", *keep, F.inline(
+        F.when(F.col("members").isNull(), F.array(set_aside(F.lit(None), "not_a_json_object")))
+        .otherwise(F.transform(bad_keys, lambda key: set_aside(key, "invalid_key")))))
 
 
 def _valid_members(landing: DataFrame, prefix: str) -> DataFrame:
@@ -132,11 +137,6 @@ def consolidate_landing_documents(landing: DataFrame, prefix: str = DEFAULT_PREF
     return consolidate_decoded(_decoded(landing, prefix))
 
 
-def decoded_documents(landing: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Selected live files with their decoded members (null when undecodable)."""
-    return _decoded(landing, prefix)
-
-
 def consolidate_decoded(decoded: DataFrame) -> DataFrame:
     """Consolidation over :func:`decoded_documents` output."""
     members = (decoded.where(F.col("members").isNotNull())

@@ -3,6 +3,7 @@
 * ``stream_upsert_match_keys``   - keyed table of the latest upload of each match key
 * ``stream_load_staged_records`` - staged JSON Lines into per-file tables, exactly once
 * ``ingest_landing_stream``      - consolidate and load every micro-batch of uploads
+* ``ingest_ledger``              - what became of each upload the stream has met
 
 Uploads are rows of the landing inventory (``file_path``, ``generation``,
 ``created_at``, ``body`` ...); :func:`landing_directory_stream` gives the same
@@ -125,44 +126,80 @@ def stream_load_staged_records_from_dir(spark: SparkSession, data_dir: str) -> D
 # ------------------------------------------------------------- ingest stream
 
 class IngestBatch:
-    """Consolidate, stage and load one micro-batch of uploads, idempotently.
+    """Consolidate, stage and load one micro-batch of uploads, and account for each of them.
 
-    Staged lines go to ``<root>/staged/batch_id=<n>`` and match rows to
-    ``<root>/matches/batch_id=<n>``, both overwritten on a retry, so a batch
-    that is run again replaces its own output. Documents and keys that can't be
-    loaded are recorded in ``<root>/quarantine/batch_id=<n>``.
+    Each output goes to its own folder ``<root>/<table>/batch_id=<n>``, which a
+    retry of the batch replaces: ``staged`` lines, ``matches``, ``quarantine``
+    (documents and keys that can't be loaded, with the reason), ``archive``
+    (loaded documents, only when asked for) and, last, the ``ledger`` with one
+    row for each upload.
     """
 
-    def __init__(self, root: str, prefix: str = L.DEFAULT_PREFIX, reports_root: str | None = None):
+    def __init__(self, root: str, prefix: str = L.DEFAULT_PREFIX, reports_root: str | None = None, archive: bool = False):
         self.root = root.rstrip("/")
         self.prefix = prefix
         self.reports_root = reports_root
+        self.archive = archive
 
     def __call__(self, uploads: DataFrame, batch_id: int) -> None:
-        L.quarantine_landing_files(uploads, self.prefix).write.mode("overwrite") \
-            .parquet(f"{self.root}/quarantine/batch_id={batch_id}")
-        merged = L.consolidate_landing_documents(uploads, self.prefix)
-        staged = f"{self.root}/staged/batch_id={batch_id}"
-        if L.stage_consolidated(merged, staged) == 0:
-            return
+        selected = F.col("file_name").startswith(self.prefix)
+        decoded = uploads.select("file_path", "generation", selected.alias("selected"),
+                                 J.object_members(F.when(selected, F.col("body"))).alias("members")).persist()
+        try:
+            self._load(decoded, uploads, batch_id)
+        finally:
+            decoded.unpersist()
+
+    def _write(self, rows: DataFrame, table: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/{table}/batch_id={batch_id}")
+
+    def _load(self, decoded: DataFrame, uploads: DataFrame, batch_id: int) -> None:
         spark = uploads.sparkSession
-        lines = spark.read.text(staged).select(F.col("value").alias("line"))
-        rows = lines.select(J.typed_match_record(F.col("line")).alias("r")).where(F.col("r.is_object"))
-        rows.select(*[F.col(f"r.{c}").alias(c) for c in J.MATCH_FIELDS], F.col("r.other_fields").alias("other_fields")) \
-            .write.mode("overwrite").parquet(f"{self.root}/matches/batch_id={batch_id}")
-        if self.reports_root:
-            # every arrival refreshes the reports over all matches loaded so far
-            for name, report in R.build_reports(spark.read.parquet(f"{self.root}/matches")).items():
-                R.save_report(report, f"{self.reports_root}/{name}")
+        feed = decoded.where("selected")
+        # only a path's newest version is loaded; the ledger lists the older ones too
+        newest = feed.groupBy("file_path").agg(F.max("generation").alias("generation"))
+        live = feed.join(newest, ["file_path", "generation"], "left_semi")
+        self._write(L.quarantine_decoded(feed), "quarantine", batch_id)
+        staged = f"{self.root}/staged/batch_id={batch_id}"
+        if L.stage_consolidated(L.consolidate_decoded(live), staged):
+            lines = spark.read.text(staged).select(F.col("value").alias("line"))
+            rows = lines.select(J.typed_match_record(F.col("line")).alias("r")).where(F.col("r.is_object"))
+            self._write(rows.select(*[F.col(f"r.{c}").alias(c) for c in J.MATCH_FIELDS], F.col("r.other_fields").alias("other_fields")),
+                        "matches", batch_id)
+            if self.reports_root:
+                # every arrival refreshes the reports over all matches loaded so far
+                for name, report in R.build_reports(spark.read.parquet(f"{self.root}/matches")).items():
+                    R.save_report(report, f"{self.reports_root}/{name}")
+        if self.archive:
+            self._write(uploads.join(feed.where(F.col("members").isNotNull()).select("file_path", "generation"),
+                                     ["file_path", "generation"], "left_semi"), "archive", batch_id)
+        self._write(upload_outcomes(decoded), "ledger", batch_id)
+
+
+def upload_outcomes(decoded: DataFrame) -> DataFrame:
+    """Outcome of each upload (file_path, generation, selected, members), with its numbers of valid and bad keys."""
+    outcome = F.when(~F.col("selected"), "ignored").when(F.col("members").isNull(), "quarantined").otherwise("loaded")
+    names = F.array_distinct(F.coalesce("members.key", F.array().cast("array<string>")))
+    valid = F.size(F.filter(names, J.valid_match_key)).cast("long")
+    return decoded.select("generation", "file_path", outcome.alias("outcome"), valid.alias("valid_keys"),
+                          (F.size(names) - valid).alias("bad_keys"))
 
 
 def ingest_landing_stream(uploads: DataFrame, root: str, prefix: str = L.DEFAULT_PREFIX,
-                          reports_root: str | None = None):
-    """Writer that consolidates and loads each micro-batch (and refreshes reports if asked)."""
-    return (uploads.writeStream.foreachBatch(IngestBatch(root, prefix, reports_root))
+                          reports_root: str | None = None, archive: bool = False):
+    """Writer that consolidates and loads each micro-batch (and refreshes reports or archives documents if asked)."""
+    return (uploads.writeStream.foreachBatch(IngestBatch(root, prefix, reports_root, archive))
                    .option("checkpointLocation", f"{root}/checkpoint"))
 
 
+def ingest_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each upload that an ingest stream has met."""
+    kinds = "generation long, file_path string, outcome string, valid_keys long, bad_keys long"
+    if not path_exists(spark, f"{root}/ledger"):
+        return spark.createDataFrame([], kinds)
+    return spark.read.schema(kinds).parquet(f"{root}/ledger").select("generation", "file_path", "outcome", "valid_keys", "bad_keys")
+
+
 def ingested_matches(spark: SparkSession, root: str) -> DataFrame:
     """The match rows an ingest stream has loaded so far, none if no document was selected."""
     if not path_exists(spark, f"{root}/matches"):
@@ -176,3 +213,10 @@ def ingest_landing_stream_from_dir(spark: SparkSession, data_dir: str) -> DataFr
     uploads = table_stream(spark, table_path(data_dir, "landing_files"))
     run_available_now(ingest_landing_stream(uploads, root))
     return ingested_matches(spark, root)
+
+
+def landing_ingest_ledger_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landing inventory as a stream; return what became of each upload."""
+    root = scratch_path(spark, "ingest-ledger")
+    run_available_now(ingest_landing_stream(table_stream(spark, table_path(data_dir, "landing_files")), root))
+    return ingest_ledger(spark, root)

@@ -175,37 +175,81 @@ def test_refresh_over_a_landing_folder(spark, scratch_dir):
     assert spark.read.parquet(out["top10_scoring_teams"]).count() == 6
 
 
-def test_refresh_loads_each_match_once(spark, scratch_dir, monkeypatch):
-    """A later run takes only new files, and a run after an interruption does not append twice."""
+@pytest.fixture
+def refresh_run(spark, scratch_dir):
+    """Put made-up documents into a landing folder, run the refresh job, and list what was loaded and set aside."""
     from pitchline.plans import refresh
     from pitchline.sources.landing import read_landing_folder
-    landing = f"{scratch_dir}/landing"
-    os.makedirs(landing)
+    os.makedirs(f"{scratch_dir}/landing")
+
+    class Run:
+        def put(self, name, text):
+            with open(f"{scratch_dir}/landing/{name}", "w") as f:
+                f.write(text)
+
+        def __call__(self):
+            return refresh.refresh_match_reports(spark, read_landing_folder(spark, f"{scratch_dir}/landing", "feed_"),
+                                                 f"{scratch_dir}/mt", f"{scratch_dir}/rep", f"{scratch_dir}/stg")
+
+        def loaded(self):
+            return sorted((r.team1_name, r.batch_id) for r in spark.read.parquet(f"{scratch_dir}/mt").collect())
 
-    def run():
-        return refresh.refresh_match_reports(spark, read_landing_folder(spark, landing, "feed_"), f"{scratch_dir}/mt",
-                                             f"{scratch_dir}/rep", f"{scratch_dir}/stg")
+        def set_aside(self):
+            return sorted((os.path.basename(r.file_path), r.batch_id) for r in spark.read.parquet(f"{scratch_dir}/stg/quarantine").collect())
+    return Run()
 
-    def loaded():
-        return sorted((r.team1_name, r.batch_id) for r in spark.read.parquet(f"{scratch_dir}/mt").collect())
+
+@pytest.mark.parametrize("new_session", [False, True])
+@pytest.mark.parametrize("stopped_at", ["quarantine_decoded", "consolidate_decoded"])
+def test_refresh_loads_each_match_once(spark, refresh_run, monkeypatch, stopped_at, new_session):
+    """A run after an interruption finishes that batch and then takes what has arrived since."""
+    from pitchline.plans import refresh
 
     def lost(*_):
         raise OSError("made-up interruption")
 
-    with open(f"{landing}/feed_a.json", "w") as f:
-        f.write(_doc([1, 2]))
+    refresh_run.put("feed_a.json", _doc([1, 2]))
     with monkeypatch.context() as patch:
-        patch.setattr(refresh.L, "quarantine_landing_files", lost)
+        patch.setattr(refresh.L, stopped_at, lost)
         with pytest.raises(OSError):
-            run()
-    assert loaded() == [("A1", 1), ("A2", 1)]
-    run()
-    assert loaded() == [("A1", 1), ("A2", 1)]
-    with open(f"{landing}/feed_b.json", "w") as f:
-        f.write(_doc([3]))
-    run()
-    run()
-    assert loaded() == [("A1", 1), ("A2", 1), ("A3", 2)]
+            refresh_run()
+    refresh_run.put("feed_b.json", _doc([3]))
+    if new_session:
+        spark.catalog.clearCache()
+    for _ in range(2):
+        refresh_run()
+        assert refresh_run.loaded() == [("A1", 1), ("A2", 1), ("A3", 2)]
+
+
+def test_refresh_completes_a_partly_appended_batch(spark, refresh_run, scratch_dir, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+    write = DataFrameWriter.parquet
+
+    def halfway(self, path, *args, **kwargs):
+        if path.endswith("/mt"):
+            self._df.where("match_key = '2'").write.mode("append").parquet(f"{path}/")
+            raise OSError("made-up interruption")
+        write(self, path, *args, **kwargs)
+
+    refresh_run.put("feed_a.json", _doc([1, 2, 3]))
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", halfway)
+        with pytest.raises(OSError):
+            refresh_run()
+    assert refresh_run.loaded() == [("A2", 1)]
+    refresh_run()
+    assert refresh_run.loaded() == [("A1", 1), ("A2", 1), ("A3", 1)]
+
+
+def test_refresh_records_each_bad_file_once_even_without_good_ones(spark, refresh_run, scratch_dir):
+    out = refresh_run()
+    assert spark.read.parquet(out["top10_scoring_teams"]).count() == 0 and not os.path.exists(f"{scratch_dir}/mt")
+    refresh_run.put("feed_bad.json", _doc([1])[:-5])
+    refresh_run()
+    assert refresh_run.set_aside() == [("feed_bad.json", 1)]
+    refresh_run.put("feed_c.json", _doc([2]))
+    refresh_run()
+    assert refresh_run.set_aside() == [("feed_bad.json", 1)] and refresh_run.loaded() == [("A2", 2)]
 
 
 def test_command_line_report(spark, scratch_dir):

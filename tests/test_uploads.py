@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from conftest import data_root, rows_of
 from pitchline.operators.blocks import following_minimum, in_blocks
+from pitchline.plans import daily_load as D
 from pitchline.plans import uploads as U
+from pitchline.streaming import landing as SL
+from pitchline.streaming.common import run_available_now, table_stream
 from test_landing_bruteforce import Obj, canon, parse, plain, table, valid
 
 
@@ -73,3 +76,93 @@ def test_following_minimum_crosses_blocks(spark, keys, several_blocks):
     want = [(k, i, v, min((w for x, j, w in rows if j > i and w is not None and (x == k or not keys)), default=None)) for k, i, v in rows]
     assert sorted(map(tuple, found.select("k", "i", "v", "least").collect()), key=repr) == sorted(want, key=repr)
     assert following_minimum(spark.createDataFrame([], "k string, i int, v int"), keys, ["i"], "v", "least").where(F.lit(True)).count() == 0
+
+
+def loaded_by_day(landing):
+    """Each day's winning record of every key, upload by upload."""
+    newest, out = {}, {}
+    for r in landing:
+        if r["file_name"].startswith("feed_"):
+            place = (r["created_at"].date(), r["file_path"])
+            if place not in newest or r["generation"] > newest[place]["generation"]:
+                newest[place] = r
+    for (day, path), r in sorted(newest.items()):
+        for key, value in parse(r["body"]) or []:
+            if valid(key):
+                out[day, key] = (day, key, path, canon(value))
+    return sorted(out.values(), key=repr)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_daily_load_equals_a_replay(spark, folder):
+    assert rows_of(D.incremental_match_load_from_dir(spark, f"{data_root()}/{folder}")) == loaded_by_day(table(folder, "landing_files"))
+
+
+def test_daily_loads_survive_interruptions_and_late_uploads(spark, scratch_dir, monkeypatch):
+    rows, inventory = table("sf0.01", "landing_files"), spark.read.parquet(f"{data_root()}/sf0.01/landing_files.parquet")
+    days = sorted({r["created_at"].date() for r in rows})
+    middle = days[len(days) // 2]
+    before = inventory.where(F.to_date("created_at") < F.lit(middle))
+    root = f"{scratch_dir}/daily"
+
+    def lost(*_):
+        raise OSError("made-up interruption")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(D.L, "quarantine_decoded", lost)
+        with pytest.raises(OSError):
+            D.load_new_days(spark, before, root)
+    assert D.daily_table(spark, root).count() == 0
+    late = min(r["generation"] for r in rows if r["file_name"].startswith("feed_"))
+    D.load_new_days(spark, before.where(F.col("generation") != late), root)
+    early = [r for r in rows if r["created_at"].date() < middle]
+    assert rows_of(D.daily_table(spark, root)) == loaded_by_day([r for r in early if r["generation"] != late])
+    assert D.load_new_days(spark, before, root) == 1
+    assert D.load_new_days(spark, before, root) == 0
+    assert D.load_new_days(spark, inventory, root, archive=True) > 0
+    assert rows_of(D.daily_table(spark, root)) == loaded_by_day(rows)
+    newest = D.day_uploads(inventory).select("generation")
+    broken = {r["file_path"] for r in inventory.join(newest, "generation").collect() if parse(r["body"]) is None}
+    assert {r.file_path for r in D.daily_table(spark, root, "quarantine").where("match_key IS NULL").collect()} == broken != set()
+    assert not spark.read.parquet(f"{root}/archive").where(~F.col("file_name").startswith("feed_")).count()
+
+
+def ledger_of(landing):
+    out = []
+    for r in landing:
+        selected, document = r["file_name"].startswith("feed_"), parse(r["body"])
+        outcome = "ignored" if not selected else "quarantined" if document is None else "loaded"
+        names = {k for k, _ in document} if outcome == "loaded" else set()
+        good = sum(valid(k) for k in names)
+        out.append((r["generation"], r["file_path"], outcome, good, len(names) - good))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_ledger_accounts_for_every_upload(spark, folder):
+    assert rows_of(SL.landing_ingest_ledger_from_dir(spark, f"{data_root()}/{folder}")) == ledger_of(table(folder, "landing_files"))
+
+
+def test_ledger_is_the_same_however_the_stream_is_cut(spark, scratch_dir, monkeypatch):
+    source = spark.read.parquet(f"{data_root()}/odd/landing_files.parquet").repartition(3)
+    source.write.parquet(f"{scratch_dir}/uploads")
+    root, outcomes = f"{scratch_dir}/ingest", SL.upload_outcomes
+
+    def run():
+        run_available_now(SL.ingest_landing_stream(table_stream(spark, f"{scratch_dir}/uploads", 1), root, archive=True))
+
+    calls = []
+
+    def fails_once(decoded):
+        calls.append(1)
+        if len(calls) == 2:
+            raise OSError("made-up interruption")
+        return outcomes(decoded)
+
+    monkeypatch.setattr(SL, "upload_outcomes", fails_once)
+    with pytest.raises(Exception, match="made-up interruption"):
+        run()
+    run()
+    assert rows_of(SL.ingest_ledger(spark, root)) == ledger_of(table("odd", "landing_files"))
+    archived = {r.generation for r in spark.read.parquet(f"{root}/archive").collect()}
+    assert archived == {r[0] for r in ledger_of(table("odd", "landing_files")) if r[2] == "loaded"}
