@@ -87,6 +87,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     if max_bits not in (0, 2):
         raise ValueError("max_bits must be 0 or 2")
+    if not max_bits:
+        return prints.select(F.col("print").alias("a"), F.col("print").alias("b")).where(F.lit(False))
     placed = prints.select("print", F.explode(grid_cells(F.col("print"), max_bits)).alias("cell"))
     sizes = placed.groupBy("cell").agg(F.count("print").alias("members")).where("members > 1")
     placed = placed.join(sizes, "cell")

@@ -244,3 +244,8 @@ def test_held_out_toxic_documents_are_found(spark):
     found = toxicity.toxicity_scores(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
     rates = {r.toxic: r.rate for r in found.groupBy("toxic").agg(F.avg("predicted").alias("rate")).collect()}
     assert rates[1] > 0.85 and rates[0] < 0.02
+
+
+def test_distinct_fingerprints_stay_apart_without_differing_bits(spark):
+    prints = spark.range(128).select(F.col("id").alias("doc_id"), F.col("id").alias("print"))
+    assert simhash.near_duplicate_groups(prints, max_bits=0).select("group").distinct().count() == 128
