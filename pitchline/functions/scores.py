@@ -106,6 +106,11 @@ def offside_name(name: Column) -> Column:
     return F.replace(name, F.lit("&"), F.lit("and"))
 
 
+def club_spelling(name: Column) -> Column:
+    """A club name with 'and' for '&', single spaces and trimmed ends."""
+    return F.trim(F.regexp_replace(offside_name(name), r"\s+", " "))
+
+
 def result_letter(goals_for: Column, goals_against: Column) -> Column:
     return F.when(goals_for > goals_against, "W").when(goals_for < goals_against, "L").otherwise("D")
 

@@ -73,6 +73,11 @@ def team_sides(matches: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return matches.select(*keep, F.inline(F.array(side1, side2)))
 
 
+def starters(lineup: str) -> Column:
+    """The distinct, trimmed, non-null names of a line-up column."""
+    return F.array_distinct(F.filter(F.transform(F.col(lineup), lambda x: F.trim(x)), lambda x: x.isNotNull()))
+
+
 def lineup_sides(df: DataFrame) -> DataFrame:
     """Distinct records with a competition, as one row per side with players.
 
@@ -83,14 +88,10 @@ def lineup_sides(df: DataFrame) -> DataFrame:
                                  "team1_startings", "team2_startings"])
     base = base.where(F.col("competition").isNotNull())
 
-    def players(arr: str) -> Column:
-        return F.array_distinct(F.filter(F.transform(F.col(arr), lambda x: F.trim(x)),
-                                         lambda x: x.isNotNull()))
-
     side1 = F.struct(F.trim("team1_name").alias("team"), F.trim("team2_name").alias("opponent"),
-                     players("team1_startings").alias("players"))
+                     starters("team1_startings").alias("players"))
     side2 = F.struct(F.trim("team2_name").alias("team"), F.trim("team1_name").alias("opponent"),
-                     players("team2_startings").alias("players"))
+                     starters("team2_startings").alias("players"))
     return base.select("competition", "matchweek",
                        scores.strict_week(F.col("matchweek")).alias("week"),
                        F.inline(F.array(side1, side2)))

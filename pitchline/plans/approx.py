@@ -42,24 +42,25 @@ def approx_goal_quantiles(df: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> D
 
 HEAVY_SHARE = 0.001
 LIGHT_SHARE = 0.0005
+#: Names the frequent-items sketch tracks; a count is then off by at most 3.5 / 100,000 of all starts.
+TRACKED_NAMES = 100_000
 
 
 def approx_heavy_hitter_starters(df: DataFrame, share: float = HEAVY_SHARE,
                                  floor_share: float = LIGHT_SHARE) -> DataFrame:
-    """Names with at least ``share`` of all starts (exact counts, a safe cut).
+    """Names with at least ``share`` of all starts and none below ``floor_share``, in one pass.
 
-    Counting is a partial-then-final aggregation; the total number of starts
-    is one scalar. The cut sits midway between the two shares, so every name
-    above ``share`` is kept and none below ``floor_share``.
+    Every task fills a sketch of bounded size, and the sketches are merged, so
+    no count per name is shuffled. The cut lies midway between the two shares,
+    further from both than a count can be off.
     """
-    starts = df.select(F.explode(F.concat(
-        F.coalesce("team1_startings", F.array().cast("array<string>")),
-        F.coalesce("team2_startings", F.array().cast("array<string>")))).alias("starters")) \
-        .where(F.col("starters").isNotNull())
-    counted = starts.groupBy("starters").agg(F.count(F.lit(1)).alias("starts"))
-    total = counted.agg(F.sum("starts")).first()[0] or 0
-    cut = total * (share + floor_share) / 2
-    return counted.where(F.col("starts") >= cut)
+    cut = (share + floor_share) / 2
+    starts = df.select(F.explode(F.concat(*(F.coalesce(f"team{i}_startings", F.array().cast("array<string>")) for i in (1, 2))))
+                       .alias("starters")).where(F.col("starters").isNotNull())
+    sketched = starts.agg(F.expr(f"approx_top_k(starters, {int(2 / cut)}, {TRACKED_NAMES})").alias("names"),
+                          F.count(F.lit(1)).alias("total"))
+    return sketched.select("total", F.inline("names")).where(F.col("count") >= F.col("total") * cut).select(
+        F.col("item").alias("starters"), F.col("count").alias("starts"))
 
 
 def approx_delivery_latency_percentiles(events: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

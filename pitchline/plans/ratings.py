@@ -3,18 +3,17 @@
 * ``elo_ratings``    - week-by-week Elo; a week's matches use the ratings from
   before that week and their changes add up
 * ``massey_ratings`` - least-squares ratings whose differences explain goal margins
+* ``player_impact_ratings`` - ridge-regression ratings of starters for the same margins
 
 Elo is sequential in weeks but parallel across competitions and teams, so it
 runs as one distributed round per week position: round k applies the k-th
 week of every competition at once. The number of rounds is the largest number
 of distinct weeks in a competition, not the number of matches.
 
-Massey solves the normal equations of the least-squares problem, whose matrix
-is the graph Laplacian of who-played-whom, by conjugate gradients over
-DataFrames for all competitions at once. Started from zero on this consistent
-system, the iteration stays in the matrix's range and converges to the
-minimum-norm solution, in which each connected group's ratings sum to zero, as
-required. A competition that has converged keeps its ratings.
+Massey and player ratings are sparse least-squares problems, one per
+competition (see :mod:`pitchline.operators.linear`). Massey's equations leave
+the level of each connected group of teams open; the shortest solution, which
+is the one found, makes each group's ratings sum to zero, as required.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchline.operators import matches as M
+from pitchline.operators.linear import least_squares
 from pitchline.session import cut_lineage, materialize
 from pitchline.sources.tables import match_stats
 
@@ -66,66 +66,49 @@ def elo_ratings(df: DataFrame, k: float = K_FACTOR, start: float = START_RATING)
     return ratings.select("competition", "team", "rating", "matches")
 
 
-#: A competition has converged when its residual falls below this share of the margins' norm.
-CG_TOLERANCE = 1e-11
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise one round in the shared checkpoint folder."""
-    return materialize(df, "ratings-round")
-
-
-def _conjugate_gradients(pairs: DataFrame, tolerance: float) -> DataFrame:
-    """Conjugate gradients on the Laplacian system of each competition at once."""
-    key = ["competition", "team"]
-    played = pairs.where(F.col("team1") != F.col("team2"))
-    both = played.select("competition", F.col("team1").alias("team"), F.col("team2").alias("other"), "games") \
-        .unionByName(played.select("competition", F.col("team2").alias("team"), F.col("team1").alias("other"),
-                                   "games"))
-    links = _cut(both.groupBy("competition", "team", "other").agg(F.sum("games").alias("g")))
-    rhs = played.select("competition", F.col("team1").alias("team"), F.col("margin").alias("b")) \
-        .unionByName(played.select("competition", F.col("team2").alias("team"), (-F.col("margin")).alias("b")))
-    teams = pairs.select("competition", F.explode(F.array("team1", "team2")).alias("team")).distinct()
-    degree = links.groupBy(*key).agg(F.sum("g").alias("d"))
-    state = (teams.join(rhs.groupBy(*key).agg(F.sum("b").alias("b")), key, "left")
-             .join(degree, key, "left")
-             .select(*key, F.coalesce("d", F.lit(0)).cast("double").alias("d"),
-                     F.lit(0.0).alias("x"), F.coalesce("b", F.lit(0)).cast("double").alias("r"),
-                     F.coalesce("b", F.lit(0)).cast("double").alias("p")))
-    state = _cut(state)
-    scale = _cut(state.groupBy("competition").agg(F.sum(F.col("r") * F.col("r")).alias("rs"))
-                 .withColumn("enough", F.pow(tolerance * (1 + F.sqrt("rs")), 2)))
-    rs = scale
-    while True:
-        neighbour = links.join(state.select("competition", F.col("team").alias("other"), "p"),
-                               ["competition", "other"]) \
-            .select(*key, (-F.col("g") * F.col("p")).alias("v"))
-        own = state.select(*key, (F.col("d") * F.col("p")).alias("v"))
-        ap = _cut(own.unionByName(neighbour).groupBy(*key).agg(F.sum("v").alias("ap")))
-        joined = state.join(ap, key)
-        pap = joined.groupBy("competition").agg(F.sum(F.col("p") * F.col("ap")).alias("pap"))
-        alpha = rs.join(pap, "competition").select(
-            "competition", F.when((F.col("pap") != 0) & (F.col("rs") >= F.col("enough")), F.col("rs") / F.col("pap"))
-                            .otherwise(0.0).alias("alpha"))
-        stepped = _cut(joined.join(alpha, "competition").select(
-            *key, "d", "p", (F.col("x") + F.col("alpha") * F.col("p")).alias("x"),
-            (F.col("r") - F.col("alpha") * F.col("ap")).alias("r")))
-        rs_new = _cut(stepped.groupBy("competition").agg(F.sum(F.col("r") * F.col("r")).alias("rs"))
-                      .join(scale.select("competition", "enough"), "competition"))
-        coeff = rs.join(rs_new.select("competition", F.col("rs").alias("rs_new")), "competition").select(
-            "competition", F.when(F.col("rs") != 0, F.col("rs_new") / F.col("rs")).otherwise(0.0).alias("beta"))
-        state = _cut(stepped.join(coeff, "competition").select(
-            *key, "d", "x", "r", (F.col("r") + F.col("beta") * F.col("p")).alias("p")))
-        rs = rs_new
-        if not rs.where(F.col("rs") >= F.col("enough")).limit(1).count():
-            return state.select(*key, F.col("x").alias("rating"))
-
-
-def massey_ratings(df: DataFrame, tolerance: float = CG_TOLERANCE) -> DataFrame:
-    m = M.scored_matches(df).where(F.col("team1").isNotNull() & F.col("team2").isNotNull())
-    pairs = _cut(m.groupBy("competition", "team1", "team2").agg(
-        F.count(F.lit(1)).alias("games"), F.sum(F.col("goals1") - F.col("goals2")).alias("margin")))
-    return _conjugate_gradients(pairs, tolerance)
+PENALTY = 10.0
+
+
+def _rated(sides: DataFrame, key: list[str], penalty: float = 0.0, **options: int) -> DataFrame:
+    """Ratings of what ``key`` names, whose signed sums best explain each match's goal margin.
+
+    ``sides`` has (match, margin, sign) and the key, which starts with the
+    competition. Returns the key, ``starts`` (distinct matches) and rating.
+    """
+    rated = materialize(sides.groupBy(*key).agg(F.count_distinct("match").alias("starts"))
+                        .withColumn("id", F.monotonically_increasing_id()), "rated")
+    entries = sides.join(rated.select(*key, "id"), key).select(
+        F.col(key[0]).alias("system"), F.col("match").alias("row"), "id", F.col("sign").alias("weight"), F.col("margin").alias("target"))
+    return rated.join(least_squares(entries, penalty, **options), "id").select(*key, "starts", F.col("x").alias("rating"))
+
+
+def _numbered(matches: DataFrame) -> DataFrame:
+    """Matches with both teams known, numbered in a written table so that the numbers stay."""
+    return materialize(matches.where(F.col("team1").isNotNull() & F.col("team2").isNotNull()).withColumns(
+        {"match": F.monotonically_increasing_id(), "margin": F.col("goals1") - F.col("goals2")}), "matches")
+
+
+def massey_ratings(df: DataFrame, **options: int) -> DataFrame:
+    sides = _numbered(M.scored_matches(df)).select("competition", "match", "margin", F.inline(F.array(*(
+        F.struct(F.col(f"team{i}").alias("team"), F.lit(sign).alias("sign")) for i, sign in ((1, 1), (2, -1))))))
+    return _rated(sides, ["competition", "team"], **options).drop("starts")
+
+
+def player_impact_ratings(df: DataFrame, penalty: float = PENALTY, **options: int) -> DataFrame:
+    """Each starter's effect on goal difference beside their teammates and opponents.
+
+    Minimises the squared error of (sum of side 1's ratings - sum of side 2's)
+    against the goal margin, plus ``penalty`` times all squared ratings.
+    ``starts`` counts the scored matches a player started. A player is a name
+    within a competition and team; matches without known starters on either
+    side are left out.
+    """
+    matches = _numbered(M.scored_matches(df, extra=[M.starters(f"team{i}_startings").alias(f"players{i}") for i in (1, 2)]))
+    sides = matches.where((F.size("players1") > 0) & (F.size("players2") > 0)).select(
+        "competition", "match", "margin", F.inline(F.array(*(
+            F.struct(F.col(f"team{i}").alias("team"), F.lit(sign).alias("sign"), F.col(f"players{i}").alias("players"))
+            for i, sign in ((1, 1), (2, -1))))))
+    return _rated(sides.withColumn("player", F.explode("players")), ["competition", "team", "player"], penalty, **options)
 
 
 def elo_ratings_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,3 +117,7 @@ def elo_ratings_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def massey_ratings_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return massey_ratings(match_stats(spark, data_dir))
+
+
+def player_impact_ratings_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    return player_impact_ratings(match_stats(spark, data_dir))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
 from pitchline.plans import models as MD
+from pitchline.plans import title_odds
 from pitchline.operators import matches as M
 
 FOLDERS = ["sf0.01", "odd"]
@@ -55,3 +58,63 @@ def test_styles_cover_every_team(spark, sf001):
     styles = MD.cluster_team_styles(df).collect()
     assert styles and len({r.style for r in styles}) <= MD.DEFAULT_STYLES
     assert len({(r.competition, r.team) for r in styles}) == len(styles)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_expected_goals_beat_a_line_from_shots_on_target(spark, folder):
+    df = spark.read.parquet(f"{data_root()}/{folder}/match_stats.parquet")
+    sides = M.scored_matches(df, need_week=True, extra=["team1_stat", "team2_stat"]).where("team1 IS NOT NULL AND team2 IS NOT NULL").collect()
+    points = [(r.week, s.shots_on_target, g) for r in sides for s, g in ((r.team1_stat, r.goals1), (r.team2_stat, r.goals2))
+              if s is not None and s.shots_on_target is not None]
+    slope, level = np.polyfit(*np.array([(x, y) for week, x, y in points if week <= 29], float).T, 1)
+    line = np.mean([(y - slope * x - level) ** 2 for week, x, y in points if week > 29])
+    found = MD.expected_goals(df).collect()
+    assert len(found) == sum(week > 29 for week, _, _ in points) and min(r.expected_goals for r in found) >= 0
+    assert np.mean([(r.goals - r.expected_goals) ** 2 for r in found]) <= line
+    assert all(r.expected_goals == 0 for r in MD.expected_goals(df, last_training_week=0).limit(20).collect())
+
+
+def replayed_title_odds(matches, seasons):
+    """Champion shares from seasons played out match by match."""
+    draw, teams = random.Random(8), sorted({t for m in matches for t in (m.team1, m.team2)})
+    scored, start = {t: [] for t in teams}, {t: [0, 0, 0] for t in teams}
+
+    def add(table, one, two, a, b):
+        for team, own, other in ((one, a, b), (two, b, a)):
+            table[team] = [x + y for x, y in zip(table[team], (3 if own > other else int(own == other), own - other, own), strict=True)]
+
+    for m in matches:
+        if m.week <= 19:
+            scored[m.team1].append(m.goals1)
+            scored[m.team2].append(m.goals2)
+            add(start, m.team1, m.team2, m.goals1, m.goals2)
+    wins = dict.fromkeys(teams, 0)
+    for _ in range(seasons):
+        table = dict(start)
+        for m in matches:
+            if m.week > 19:
+                add(table, m.team1, m.team2, *(draw.choice(scored[t] or [0]) for t in (m.team1, m.team2)))
+        wins[max(reversed(teams), key=lambda t: (table[t], [-ord(c) for c in t]))] += 1
+    return {t: (start[t][0], n / seasons) for t, n in wins.items()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_title_odds_equal_seasons_played_out_one_by_one(spark, folder):
+    df = spark.read.parquet(f"{data_root()}/{folder}/match_stats.parquet")
+    odds = title_odds.title_odds(df)
+    found = {(r.competition, r.team): (r.points_so_far, r.title_chance) for r in odds.collect()}
+    assert found == {(r.competition, r.team): (r.points_so_far, r.title_chance) for r in odds.repartition(3).collect()}
+    matches = M.scored_matches(df, need_week=True).where("team1 IS NOT NULL AND team2 IS NOT NULL").collect()
+    for competition in {m.competition for m in matches}:
+        own = {team: value for (c, team), value in found.items() if c == competition}
+        assert abs(sum(chance for _, chance in own.values()) - 1) < 1e-9
+        want = replayed_title_odds([m for m in matches if m.competition == competition], 1_500)
+        assert set(own) == set(want)
+        assert all(own[t][0] == points and abs(own[t][1] - chance) < 0.06 for t, (points, chance) in want.items())
+
+
+def test_equal_seasons_are_decided_by_name():
+    teams = [{"team": t, "points": 3, "difference": 0, "goals_for": 1, "scored": None} for t in "abc"]
+    assert title_odds.champions(teams, [], [1], 7).tolist() == [7, 0, 0]
+    teams[2]["scored"] = [{"goals": 2, "n": 5}]
+    assert title_odds.champions(teams, [{"team1": "c", "team2": "a", "n": 1}], [1], 7).tolist() == [0, 0, 7]

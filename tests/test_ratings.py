@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from conftest import data_root, duck_rows
+from pitchline.operators.linear import least_squares
 from pitchline.plans import ratings as R
 from pitchline.plans.standings import SCORED_MATCHES_SQL
 
@@ -73,3 +74,47 @@ def test_massey_minimises_squares_with_zero_sum_groups(spark, folder):
         for t in teams:
             v = want[ix[t]]
             assert abs(got[(c, t)] - v) <= max(1e-6, 1e-6 * abs(v))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_player_ratings_equal_a_dense_solution(spark, folder):
+    sides = ", ".join(f"list_distinct(list_filter(list_transform(team{i}_startings, lambda x: trim(x)), lambda x: x IS NOT NULL)) AS p{i}" for i in (1, 2))
+    sql = SCORED_MATCHES_SQL.replace("SELECT competition, trim(team1_name)", f"SELECT {sides}, competition, trim(team1_name)").replace(
+        "SELECT competition, team1, team2, matchweek,", "SELECT p1, p2, competition, team1, team2, matchweek,")
+    per = defaultdict(list)
+    for c, t1, t2, margin, p1, p2 in duck_rows(sql + " SELECT competition, team1, team2, goals1 - goals2, p1, p2 FROM sm",
+                                               f"{data_root()}/{folder}", ["match_stats"]):
+        if t1 is not None and t2 is not None and p1 and p2:
+            per[c].append((margin, {(t1, p) for p in p1}, {(t2, p) for p in p2}))
+    got = {(r.competition, r.team, r.player): (r.starts, r.rating) for r in R.player_impact_ratings_from_dir(
+        spark, f"{data_root()}/{folder}").collect()}
+    seen = 0
+    for c, matches in per.items():
+        names = sorted({name for _, a, b in matches for name in a | b})
+        place = {name: i for i, name in enumerate(names)}
+        x = np.zeros((len(matches), len(names)))
+        for row, (_, a, b) in zip(x, matches, strict=True):
+            for name in a:
+                row[place[name]] += 1
+            for name in b:
+                row[place[name]] -= 1
+        want = np.linalg.solve(x.T @ x + 10 * np.eye(len(names)), x.T @ np.array([m[0] for m in matches], float))
+        for name, rating in zip(names, want, strict=True):
+            starts, found = got[(c, *name)]
+            assert abs(found - rating) <= 1e-6 and starts == sum(name in a | b for _, a, b in matches)
+        seen += len(names)
+    assert seen == len(got)
+
+
+def test_systems_spread_over_tasks_give_the_same_solution(spark):
+    draw = np.random.default_rng(6)
+    rows = [(f"s{k}", 100 * k + row, 10 * k + int(i), float(draw.integers(1, 4)), float(row % 3))
+            for k in range(3) for row in range(6) for i in draw.choice(4, 2 + k % 2, replace=False)]
+    entries = spark.createDataFrame(rows, "system string, row long, id long, weight double, target double")
+    in_tasks, spread = (dict(map(tuple, least_squares(entries, 1.0, limit).collect())) for limit in (1_000, 13))
+    assert set(in_tasks) == set(spread) and all(abs(in_tasks[k] - v) < 1e-7 for k, v in spread.items())
+
+
+def test_ratings_without_matches(spark):
+    none = spark.read.parquet(f"{data_root()}/odd/match_stats.parquet").where("false")
+    assert R.massey_ratings(none).count() == R.player_impact_ratings(none).count() == 0
