@@ -10,18 +10,23 @@ are open, get a keyed digest instead. Everything runs as built-in expressions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.llm import texts
 
 ROUNDS = 8
-PHONE = r"(?<![\d+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+TEN_DIGIT_PHONE = r"(?<![\d+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+#: With a country code: at least 8 digits, in groups.
+PHONE = rf"{TEN_DIGIT_PHONE}|(?<![\d+])\+(?=(?:\D{{0,2}}\d){{8}})[1-9]\d{{0,2}}(?:[ .-]?(?:\(\d{{1,4}}\)|\d{{1,7}})){{2,5}}(?!\d)"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
+ISO_DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
+DATE = rf"{ISO_DATE}|(?<![\d/.-])(?:\d{{1,2}}/\d{{1,2}}/\d{{4}}|\d{{1,2}}\.\d{{1,2}}\.\d{{4}})(?![/.]?\d)"
 MAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+"
-#: A run of numbers that may hold cards; it ends where another private value begins.
-CARDS = rf"(?<![\d.-])(?!{PHONE})\d(?:(?:[ -](?!{MAIL}|{DATE}|{PHONE}|{ADDRESS}))?\d){{12,40}}(?![\d-])"
+#: A run of numbers, however long, that may hold cards and phone numbers; it ends where another private value begins.
+CARDS = rf"(?<![\d.-])\d(?:(?:[ -](?!{MAIL}|{DATE}|{ADDRESS}))?\d){{12,}}+"
 CREDENTIAL = r"(?i:\b(?:password|passwd|secret|token|api[_-]?key))\s*[=:]\s*[\"']?[\w/+=-]{8,}"
 PRIVATE = "|".join([CREDENTIAL, MAIL, DATE, CARDS, PHONE, ADDRESS])
 #: Every private value holds one of these characters, so texts without them need no closer look.
@@ -88,33 +93,47 @@ def _card(value: Column, key: Column) -> Column:
 
 
 def _cards(value: Column, key: Column) -> Column:
-    """A run of numbers with its card numbers replaced, and how many differ.
+    """A run of numbers with its card and phone numbers replaced, and how many differ.
 
     A card is the whole run, or neighbouring numbers of three digits or more
     in it, if the check digit is valid. The longest from each place on counts.
-    Shorter numbers beside others are too often valid by chance.
+    Where it or a phone number overlaps another such card, as either may be
+    chance, the other one's remaining numbers are permuted one by one: no
+    possible card keeps its digits. Shorter numbers beside others are too often
+    valid by chance.
     """
-    def state(text: Column, after: Column, replaced: Column) -> Column:
-        return F.struct(text.alias("new"), after.alias("after"), replaced.alias("replaced"))
+    def state(done: Column, text: Column, after: Column, reach: Column, replaced: Column) -> Column:
+        return F.struct(F.concat(done["new"], text).alias("new"), after.alias("after"), reach.alias("reach"),
+                        (done["replaced"] + replaced.cast("int")).alias("replaced"))
 
     def step(parts: Column, done: Column, i: Column) -> Column:
         joined = F.transform(F.sequence(i, F.least(i + 18, F.size(parts) - 1)), lambda j: F.struct(
             F.array_join(F.slice(parts, i + 1, j - i + 1), "").alias("text"), (j + 1).alias("after")))
         card = F.try_element_at(F.filter(joined, lambda x: _valid(_digits(x["text"])) & (
             (x["text"] == value) | x["text"].rlike(r"^\d{3,}+([ -]\d{3,}+)*+[ -]?$"))), F.lit(-1))
-        return F.when(i < done["after"], done).otherwise(_bound(card, lambda c: F.when(
-            c.isNull(), state(F.concat(done["new"], parts[i]), i + 1, done["replaced"])).otherwise(_bound(
-                _card(c["text"], key), lambda new: state(F.concat(done["new"], new), c["after"],
-                                                         done["replaced"] + (new != c["text"]).cast("int"))))))
 
+        def chosen(c: Column) -> Column:
+            reach = F.greatest(done["reach"], c["after"])
+            single = _refill(parts[i], permute_digits(_digits(parts[i]), key))
+            three = F.array_join(F.slice(parts, i + 1, 3), "")
+            return F.when(i < done["after"], state(done, F.lit(""), done["after"], reach, F.lit(False))) \
+                .when(c.isNotNull(), _bound(_card(c["text"], key), lambda new: state(done, new, c["after"], reach, new != c["text"]))) \
+                .when(i < done["reach"], _bound(single, lambda new: state(done, new, i + 1, reach, new != parts[i]))) \
+                .when(three.rlike(r"^\d{3}[ -]\d{3}[ -]\d{4}[ -]?$"), state(done, _phone(three, key), i + 3, reach, F.lit(True))) \
+                .otherwise(state(done, parts[i], i + 1, reach, F.lit(False)))
+        return _bound(card, chosen)
+
+    start = F.struct(F.lit("").alias("new"), F.lit(0).alias("after"), F.lit(0).alias("reach"), F.lit(0).alias("replaced"))
     return _bound(F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0)), lambda parts: F.aggregate(
-        F.sequence(F.lit(0), F.size(parts) - 1), state(F.lit(""), F.lit(0), F.lit(0)), lambda done, i: step(parts, done, i)))
+        F.sequence(F.lit(0), F.size(parts) - 1), start, lambda done, i: step(parts, done, i)))
 
 
 def _phone(value: Column, key: Column) -> Column:
-    number = F.regexp_replace(F.regexp_replace(value, r"^\+1", ""), r"\D", "")
-    country = F.when(value.startswith("+1"), F.lit("1")).otherwise(F.lit(""))
-    return _refill(value, F.concat(country, permute_digits(number, key)))
+    """The number permuted behind its country code: 1, or the first two digits of any other."""
+    digits = _digits(value)
+    code = F.when(~value.startswith("+"), 0).when(value.rlike(f"^(?:{TEN_DIGIT_PHONE})$"), 1).otherwise(2)
+    return _refill(value, F.concat(F.substring(digits, F.lit(1), code),
+                                   permute_digits(F.substring(digits, code + 1, F.length(digits)), key)))
 
 
 def _address(value: Column, key: Column) -> Column:
@@ -127,11 +146,21 @@ def _address(value: Column, key: Column) -> Column:
 
 
 def _date(value: Column, key: Column) -> Column:
+    """A date permuted in its own form; of two possible readings the day comes first."""
     first, sizes = F.lit(_FIRST_DAY).cast("date"), tuple(F.lit(n).cast("long") for n in _DAYS)
-    day = F.datediff(value.try_cast("date"), first)
-    moved = _bound(permute(F.floor(day / _DAYS[1]), day % _DAYS[1], sizes, key),
-                   lambda p: F.date_add(first, (p["a"] * _DAYS[1] + p["b"]).cast("int")).cast("string"))
-    return F.when(day.between(0, _DAYS[0] * _DAYS[1] - 1), moved).otherwise(value)
+
+    def moved(date: Column) -> Column:
+        day = F.datediff(date, first)
+        new = _bound(permute(F.floor(day / _DAYS[1]), day % _DAYS[1], sizes, key),
+                     lambda p: F.date_add(first, (p["a"] * _DAYS[1] + p["b"]).cast("int")))
+        return F.when(day.between(0, _DAYS[0] * _DAYS[1] - 1), new)
+
+    parts, mark = F.split(value, "[/.]"), F.when(value.contains("/"), "/").otherwise(".")
+    one, two = (F.lpad(F.get(parts, i), 2, "0") for i in (0, 1))
+    day_first, month_first = (F.concat_ws("-", F.get(parts, 2), month, day).try_cast("date") for day, month in ((one, two), (two, one)))
+    return F.coalesce(F.when(value.rlike(f"^{ISO_DATE}$"), moved(value.try_cast("date")).cast("string")).otherwise(F.coalesce(
+        _bound(moved(day_first), lambda d: F.concat(F.date_format(d, "dd"), mark, F.date_format(d, "MM"), mark, F.date_format(d, "yyyy"))),
+        _bound(moved(month_first), lambda d: F.concat(F.date_format(d, "MM"), mark, F.date_format(d, "dd"), mark, F.date_format(d, "yyyy"))))), value)
 
 
 def _digest(value: Column, key: Column) -> Column:
@@ -144,8 +173,8 @@ def pseudonym(value: Column, key: Column) -> Column:
     return (F.when(value.rlike(f"^{CREDENTIAL}$"), F.concat(
                 F.substring(value, F.lit(1), F.length(value) - F.length(secret)), _digest(secret, key)))
             .when(value.contains("@"), F.concat(_digest(F.lower(value), key), F.regexp_extract(value, "@.*$", 0)))
-            .when(value.rlike(f"^{DATE}$"), _date(value, key))
-            .when(value.rlike(f"^{PHONE}$"), _phone(value, key))
+            .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
+            .when(value.rlike(f"^(?:{PHONE})$"), _phone(value, key))
             .otherwise(_address(value, key)))
 
 
@@ -169,6 +198,10 @@ def replace_private(documents: DataFrame, key: str) -> DataFrame:
                             ).select("doc_id", "result.*")
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "change-me") -> DataFrame:
-    """The documents of a data folder without private values; pass a secret ``key`` of your own."""
-    return replace_private(texts.documents(spark, data_dir), key)
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """The documents of a data folder without private values.
+
+    Without a secret ``key`` of your own a new one is drawn, which nobody keeps:
+    pseudonyms then link the documents of this call only.
+    """
+    return replace_private(texts.documents(spark, data_dir), key or secrets.token_hex(32))

@@ -249,3 +249,27 @@ def test_held_out_toxic_documents_are_found(spark):
 def test_distinct_fingerprints_stay_apart_without_differing_bits(spark):
     prints = spark.range(128).select(F.col("id").alias("doc_id"), F.col("id").alias("print"))
     assert simhash.near_duplicate_groups(prints, max_bits=0).select("group").distinct().count() == 128
+
+
+def test_no_card_keeps_its_digits_wherever_it_stands(spark):
+    """Made-up numbers around a valid test card, at every place of long runs and beside numbers that look like cards."""
+    card, draw = "4539 5787 6362 1486", random.Random(9)
+    around = [[str(draw.randint(10**(width - 1), 10**width - 1)) for _ in range(24)] for width in (2, 3, 4, 4, 4)]
+    texts = [" ".join([*numbers[:i], card, *numbers[i:]]) for numbers in around for i in range(25)]
+    texts += [f"6666 7777 8888 {card}", f"{card} 12", f"{card}-x", " ".join(["1234"] * 5_000 + [card])]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    for row in pseudonyms.replace_private(frame, "key").collect():
+        assert card not in row.text and "5787 6362 1486" not in row.text and row.replaced
+        assert re.sub(r"\d", "0", row.text) == re.sub(r"\d", "0", texts[row.doc_id])
+
+
+def test_other_forms_of_dates_and_phone_numbers(spark):
+    """All values are made up for the test."""
+    values = ["28/02/2021", "02/28/2021", "7.4.2019", "+44 20 7946 0958", "+49 (30) 1234567", "+33123456789"]
+    same = ["31/02/2021", "99.99.2021", "+12", "1.2.3"]
+    frame = spark.createDataFrame([(0, " ; ".join(values)), (1, " ; ".join(same)), (2, values[0])], "doc_id long, text string")
+    rows = {r.doc_id: r for r in pseudonyms.replace_private(frame, "key").collect()}
+    new = rows[0].text.split(" ; ")
+    assert rows[0].replaced == len(values) and not set(new) & set(values) and new[0] == rows[2].text
+    assert [re.sub(r"\d+", "0", x) for x in new] == [re.sub(r"\d+", "0", x) for x in values]
+    assert new[3].startswith("+44 ") and rows[1].text == " ; ".join(same) and rows[1].replaced == 0
