@@ -1,10 +1,10 @@
 """Benchmark items leaked into training documents.
 
-The test items form a small BM25 index, cut into blocks of items of similar
-length. Every training document is read as overlapping passages, each a query
-against the index. A block keeps the largest score that each of its terms can
-add (block-max WAND, Ding and Suel, 2011), so a passage is scored item by item
-only where the sum of these bounds reaches the threshold. An item retrieved
+The test items form a small inverted BM25 index, cut into blocks of items of
+similar length. Every training document is read as overlapping passages, each a
+query against the index. A word's postings keep the largest score that it can
+add in each block (block-max WAND, Ding and Suel, 2011), so a block's items are
+looked at only where the sum of these bounds reaches the threshold. An item retrieved
 this way counts as leaked if the passage also repeats enough of the item's
 question and of its answer, word for word. Words are runs of letters and digits;
 case and all other characters are ignored.
@@ -32,8 +32,10 @@ MIN_SCORE = 0.6
 MIN_OVERLAP, RUN_WORDS = 0.8, 5
 #: Items per pass over the documents, which bounds the index sent to the tasks.
 ITEMS_PER_PASS = 20_000
-#: Terms in more than this share of all items are bounded together, not for each time they occur.
-COMMON = 0.05
+#: A block's most common words are left out of the postings while they make up this share of no item's score.
+UNPOSTED = 0.3
+#: Postings read at once, which bounds the arrays made for a run of texts.
+HITS_AT_ONCE = 1_000_000
 #: Non-ASCII characters that are no letters, marks or digits.
 _NO_WORD = r"[^\x00-\x7F\pL\pM\pN]+"
 _TABLE_BITS = 18
@@ -66,40 +68,114 @@ def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
 
 
 @dataclass(frozen=True)
-class Block:
-    """Items of similar length: their words, and each term's share of each item's score against itself.
+class Item:
+    """An item's words in order, and what each distinct one adds to its score against itself."""
 
-    ``bounds`` holds the largest share of each rarer term, and ``common`` the
-    most that all common terms together can add to any item.
+    id: int | None
+    words: np.ndarray
+    terms: np.ndarray
+    shares: np.ndarray
+
+    def compare(self, passage: np.ndarray) -> tuple[float, float, float] | None:
+        """Score, question and answer overlap with a passage; null if one of them is too small."""
+        own = np.sort(passage)
+        score = float(self.shares[own[np.minimum(np.searchsorted(own, self.terms), len(own) - 1)] == self.terms].sum())
+        if score < MIN_SCORE:
+            return None
+        question, answer = np.split(self.words, [len(self.words) - max(len(self.words) // 3, 1)])
+        found = _overlap(question, passage), _overlap(answer, passage)
+        return (score, *found) if min(found) >= MIN_OVERLAP else None
+
+
+@dataclass(frozen=True)
+class Postings:
+    """An inverted index of items in order of length, ``BLOCK_ITEMS`` to a block.
+
+    The postings of term t are cut into the parts from ``parts[t]`` on, one for each block that holds
+    it, with the largest share in ``bounds``. Part p covers the items and shares from ``postings[p]``
+    on. A block's most common words are not posted; what they can add to a score is
+    taken off the threshold (``block_least``, ``item_least``), so a passage without rarer words costs nothing.
     """
 
-    ids: list
-    items: list[np.ndarray]
+    items: list[Item]
+    steps: np.ndarray
+    block_least: np.ndarray
+    item_least: np.ndarray
     terms: np.ndarray
-    shares: np.ndarray
+    parts: np.ndarray
     bounds: np.ndarray
-    common: float
+    postings: np.ndarray
+    holders: np.ndarray
+    shares: np.ndarray
+    seen: np.ndarray
+
+    def _parts(self, hashes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Parts of postings that the words open, their blocks, and the stretches of one step where they stand.
+
+        A stretch's number is its row's first word plus its place in the row, so no two rows share one.
+        """
+        at = np.flatnonzero(self.seen[hashes >> np.uint64(64 - _TABLE_BITS)])
+        term = np.minimum(np.searchsorted(self.terms, hashes[at]), len(self.terms) - 1)
+        real = self.terms[term] == hashes[at]
+        at, term = at[real], term[real]
+        row = rows[np.searchsorted(rows, at, "right") - 1]
+        many = self.parts[term + 1] - self.parts[term]
+        piece = np.cumsum(many) // HITS_AT_ONCE
+        for own in np.split(np.arange(len(at)), np.flatnonzero(np.diff(piece)) + 1):
+            part = _ranges(self.parts[term[own]], many[own])
+            block = self.holders[self.postings[part]] // BLOCK_ITEMS
+            row_start, place = (np.repeat(x[own], many[own]) for x in (row, at - row))
+            yield part, block, row_start + place // self.steps[block]
+
+    def _likely(self, hashes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, row, passage) wherever the posted words may reach the threshold."""
+        width = len(hashes) + 1
+        blocks = _passages([_added(block * width + stretch, self.bounds[part]) for part, block, stretch in self._parts(hashes, rows)],
+                           self.block_least, rows, width)
+        if not len(blocks):
+            return
+        opened = np.union1d(blocks, blocks + 1)
+        sums = []
+        for part, block, stretch in self._parts(hashes, rows):
+            key = block * width + stretch
+            inside = opened[np.minimum(np.searchsorted(opened, key), len(opened) - 1)] == key
+            part, stretch = part[inside], stretch[inside]
+            many = self.postings[part + 1] - self.postings[part]
+            posting = _ranges(self.postings[part], many)
+            sums.append(_added(self.holders[posting] * width + np.repeat(stretch, many), self.shares[posting]))
+        item, stretch = np.divmod(_passages(sums, self.item_least, rows, width), width)
+        row = np.searchsorted(rows, stretch, "right") - 1
+        passage = stretch - rows[row]
+        last = np.maximum(-(-np.diff(rows)[row] // self.steps[item // BLOCK_ITEMS]) - 2, 0)
+        yield from zip(*(x[passage <= last].tolist() for x in (item, row, passage)), strict=True)
 
     def leaks(self, hashes: np.ndarray, rows: np.ndarray):
-        """(row, item, score, question and answer overlap, first token) of verified passages of all rows."""
-        step = max(len(x) for x in self.items)
-        counts = np.diff(rows)
-        passages = np.maximum(-(-counts // step) - 1, 1) * (counts > 0)
-        row = np.repeat(np.arange(len(counts)), passages)
-        start = rows[row] + step * (np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages))
-        end = np.minimum(start + 2 * step, rows[row + 1])
-        reach = np.concatenate([[0.0], np.cumsum(self.bounds[hashes >> np.uint64(64 - _TABLE_BITS)], dtype=np.float64)])
-        for k in np.flatnonzero(reach[end] - reach[start] >= MIN_SCORE - self.common):
-            passage = hashes[start[k]:end[k]]
-            words = np.unique(passage)
-            at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
-            scores = self.shares[at[self.terms[at] == words]].sum(0)
-            for i in np.flatnonzero(scores >= MIN_SCORE):
-                item = self.items[i]
-                question, answer = np.split(item, [len(item) - max(len(item) // 3, 1)])
-                found = _overlap(question, passage), _overlap(answer, passage)
-                if min(found) >= MIN_OVERLAP:
-                    yield int(row[k]), self.ids[i], float(scores[i]), *found, int(start[k] - rows[row[k]])
+        """(row, item's place, item, score, question and answer overlap, first token) of verified passages of all rows."""
+        for place, row, passage in self._likely(hashes, rows):
+            step = int(self.steps[place // BLOCK_ITEMS])
+            start = int(rows[row]) + passage * step
+            found = self.items[place].compare(hashes[start:min(start + 2 * step, int(rows[row + 1]))])
+            if found:
+                yield row, place, self.items[place].id, *found, passage * step
+
+
+def _ranges(starts: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """So many numbers from each start on, one range after the other."""
+    return np.arange(many.sum()) + np.repeat(starts - np.cumsum(many) + many, many)
+
+
+def _passages(sums: list[tuple[np.ndarray, np.ndarray]], least: np.ndarray, rows: np.ndarray, width: int) -> np.ndarray:
+    """Keys (holder * width + first stretch) of passages, two stretches long, whose sum reaches their holder's least."""
+    keys, reach = _added(*map(np.concatenate, zip(*sums, strict=True)))
+    inner = ~np.isin(keys % width, rows)
+    keys, reach = _added(np.concatenate([keys, keys[inner] - 1]), np.concatenate([reach, reach[inner]]))
+    return keys[reach >= least[keys // width] - 1e-5]
+
+
+def _added(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sum of their values."""
+    keys, place = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(place, values, len(keys))
 
 
 @dataclass(frozen=True)
@@ -110,7 +186,7 @@ class ShortItems:
     ids: dict[int, list]
 
     def leaks(self, hashes: np.ndarray, rows: np.ndarray):
-        """Like ``Block.leaks``, with the first place of each item in a row."""
+        """Like ``Postings.leaks``, with the first place of each item in a row."""
         found = _word_runs(hashes, self.words)
         at = np.flatnonzero(np.isin(found, np.array(list(self.ids), np.uint64)))
         row = np.searchsorted(rows, at, "right") - 1
@@ -118,8 +194,8 @@ class ShortItems:
         places = np.rec.fromarrays([row[inside], found[at[inside]]])
         for k in np.unique(places, return_index=True)[1]:
             place, own = at[inside][k], row[inside][k]
-            for item in self.ids[int(found[place])]:
-                yield int(own), item, 1.0, 1.0, 1.0, int(place - rows[own])
+            for number, item in enumerate(self.ids[int(found[place])]):
+                yield int(own), (int(found[place]), number), item, 1.0, 1.0, 1.0, int(place - rows[own])
 
 
 def _short_items(items: list[tuple[int | None, str | None]], words: list[np.ndarray]) -> list[ShortItems]:
@@ -130,44 +206,60 @@ def _short_items(items: list[tuple[int | None, str | None]], words: list[np.ndar
     return [ShortItems(n, ids) for n, ids in sorted(by_length.items())]
 
 
-def build_index(items: list[tuple[int | None, str | None]]) -> list[Block | ShortItems]:
+def build_index(items: list[tuple[int | None, str | None]]) -> list[Postings | ShortItems]:
     """BM25 index of the items' texts; those of fewer than five words are looked up whole."""
     column = pa.array([text for _, text in items], pa.string())
-    words = [hashes[a:b] for _, hashes, at in word_hashes(column) for a, b in zip(at[:-1], at[1:], strict=True)]
+    words = [hashes[a:b].copy() for _, hashes, at in word_hashes(column) for a, b in zip(at[:-1], at[1:], strict=True)]
     kept = sorted((i for i, w in enumerate(words) if len(w) >= RUN_WORDS), key=lambda i: (len(words[i]), i))
-    blocks: list[Block | ShortItems] = [*_short_items(items, words)]
     if not kept:
-        return blocks
+        return [*_short_items(items, words)]
     terms, held = np.unique(np.concatenate([np.unique(words[i]) for i in kept]), return_counts=True)
     rarity = np.log(1 + (len(kept) - held + 0.5) / (held + 0.5))
     usual = np.mean([len(words[i]) for i in kept])
+    own, posted, block_least, item_least = [], [], [], []
     for first in range(0, len(kept), BLOCK_ITEMS):
-        own = [words[i] for i in kept[first:first + BLOCK_ITEMS]]
-        block_terms = np.unique(np.concatenate(own))
-        shares = np.zeros((len(block_terms), len(own)), np.float32)
-        for i, item in enumerate(own):
-            found, n = np.unique(item, return_counts=True)
-            gain = rarity[np.searchsorted(terms, found)] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(item) / usual))
-            shares[np.searchsorted(block_terms, found), i] = gain / gain.sum()
-        bounds = np.zeros(2**_TABLE_BITS, np.float32)
-        common = held[np.searchsorted(terms, block_terms)] > COMMON * len(kept)
-        np.maximum.at(bounds, block_terms[~common] >> np.uint64(64 - _TABLE_BITS), shares[~common].max(1, initial=0))
-        blocks.append(Block([items[i][0] for i in kept[first:first + BLOCK_ITEMS]], own, block_terms, shares, bounds,
-                            float(shares[common].sum(0).max(initial=0))))
-    return blocks
-
-
-def leaked_items(index: list[Block | ShortItems], text: Column) -> Column:
+        block = []
+        for i in kept[first:first + BLOCK_ITEMS]:
+            found, n = np.unique(words[i], return_counts=True)
+            gain = rarity[np.searchsorted(terms, found)] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words[i]) / usual))
+            block.append(Item(items[i][0], words[i], found, (gain / gain.sum()).astype(np.float32)))
+        block_terms = np.unique(np.concatenate([x.terms for x in block]))
+        shares = np.zeros((len(block_terms), len(block)), np.float32)
+        for i, item in enumerate(block):
+            shares[np.searchsorted(block_terms, item.terms), i] = item.shares
+        order = np.argsort(-held[np.searchsorted(terms, block_terms)], kind="stable")
+        common = order[:np.searchsorted(np.cumsum(shares[order], 0).max(1), UNPOSTED, "right")]
+        item_least.append(MIN_SCORE - shares[common].sum(0))
+        block_least.append(item_least[-1].min())
+        shares[common] = 0
+        term, slot = np.nonzero(shares)
+        posted.append((block_terms[term], slot + first, shares[term, slot]))
+        own += block
+    term, holders, shares = map(np.concatenate, zip(*posted, strict=True))
+    order = np.lexsort((holders, term))
+    term, holders, shares = term[order], holders[order], shares[order]
+    new_term = np.diff(term, prepend=~term[:1]) != 0
+    postings = np.flatnonzero(new_term | (np.diff(holders // BLOCK_ITEMS, prepend=-1) != 0))
+    seen = np.zeros(2**_TABLE_BITS, bool)
+    seen[term >> np.uint64(64 - _TABLE_BITS)] = True
+    return [*_short_items(items, words), Postings(
+        own, np.array([len(own[min(i + BLOCK_ITEMS, len(own)) - 1].words) for i in range(0, len(own), BLOCK_ITEMS)]),
+        np.array(block_least), np.concatenate(item_least), term[new_term],
+        np.append(np.flatnonzero(new_term[postings]), len(postings)), np.maximum.reduceat(shares, postings),
+        np.append(postings, len(term)), holders, shares, seen)]
+
+
+def leaked_items(index: list[Postings | ShortItems], text: Column) -> Column:
     """The leaked items of a text, each with its best passage; none for null and empty texts."""
     @F.arrow_udf(LEAKS)
     def leaks(column: pa.Array) -> pa.Array:
         best: list[dict] = [{} for _ in range(len(column))]
         for first, hashes, rows in word_hashes(column):
-            for number, block in enumerate(index):
-                for row, item, score, question, answer, token in block.leaks(hashes, rows):
-                    old = best[first + row].get((number, item))
+            for number, part in enumerate(index):
+                for row, place, item, score, question, answer, token in part.leaks(hashes, rows):
+                    old = best[first + row].get((number, place))
                     if old is None or score > old["score"]:
-                        best[first + row][number, item] = {
+                        best[first + row][number, place] = {
                             "item_id": item, "score": score, "question_overlap": question, "answer_overlap": answer,
                             "first_token": token}
         kind = pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("question_overlap", pa.float64()),
@@ -176,7 +268,7 @@ def leaked_items(index: list[Block | ShortItems], text: Column) -> Column:
     return leaks(text)
 
 
-def benchmark_indexes(benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> list[list[Block | ShortItems]]:
+def benchmark_indexes(benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> list[list[Postings | ShortItems]]:
     """One index for each bounded slice of the benchmark (item_id, text)."""
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     slices = -(-items.count() // items_per_pass)

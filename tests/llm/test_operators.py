@@ -107,6 +107,27 @@ def test_leaks_ignore_case_and_punctuation(spark):
     assert {(r.doc_id, r.item_id, r.question_overlap, r.answer_overlap) for r in found.collect()} == {(1, 2, 1.0, 1.0), (2, 3, 1.0, 1.0)}
 
 
+def test_index_finds_what_an_exhaustive_comparison_finds(monkeypatch):
+    """Every passage against every item of a benchmark with many shared words, hits read in small pieces."""
+    import pyarrow as pa
+    monkeypatch.setattr(contamination, "HITS_AT_ONCE", 50)
+    draw, words = random.Random(8), _words(11, 400).split()
+    items = [(i, " ".join(draw.choices(words[:80] if i % 2 else words, k=draw.randint(5, 50)))) for i in range(150)]
+    docs = [" ".join([*draw.choices(words, k=draw.randint(0, 90)), *items[draw.randrange(150)][1].split()[draw.randint(0, 2):],
+                      *draw.choices(words, k=draw.randint(0, 90))]) for _ in range(60)] + ["", words[0]]
+    index, = contamination.build_index(items)
+    (_, hashes, rows), = contamination.word_hashes(pa.array(docs))
+    want = set()
+    for place, item in enumerate(index.items):
+        step = int(index.steps[place // contamination.BLOCK_ITEMS])
+        for row, (a, b) in enumerate(zip(rows[:-1], rows[1:], strict=True)):
+            for start in range(0, max(b - a - step, min(b - a, 1)), step):
+                found = item.compare(hashes[a + start:min(a + start + 2 * step, b)])
+                if found:
+                    want.add((row, place, item.id, *found, start))
+    assert set(index.leaks(hashes, rows)) == want and len(want) > 30
+
+
 def test_short_items_leak_as_a_whole(spark):
     items = [(1, "Who won?"), (2, "Yes."), (3, "Red and blue"), (4, "!"), (5, None), (6, "who WON")]
     docs = [(1, "they asked who won, who won"), (2, "who"), (3, "won yes"), (4, "red and"), (5, "blue")]
