@@ -62,9 +62,19 @@ def _word_runs(hashes: np.ndarray, words: int) -> np.ndarray:
     return out
 
 
+def _held(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Which values are among others; faster than ``np.isin`` for the few words of a passage."""
+    if not len(among):
+        return np.zeros(len(values), bool)
+    among = np.sort(among)
+    return among[np.minimum(np.searchsorted(among, values), len(among) - 1)] == values
+
+
 def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
     words = min(RUN_WORDS, len(part))
-    return float(np.isin(_word_runs(part, words), _word_runs(passage, words)).mean()) if words else 1.0
+    if not words:
+        return 1.0
+    return float(np.count_nonzero(_held(_word_runs(part, words), _word_runs(passage, words))) / (len(part) - words + 1))
 
 
 @dataclass(frozen=True)
@@ -78,13 +88,15 @@ class Item:
 
     def compare(self, passage: np.ndarray) -> tuple[float, float, float] | None:
         """Score, question and answer overlap with a passage; null if one of them is too small."""
-        own = np.sort(passage)
-        score = float(self.shares[own[np.minimum(np.searchsorted(own, self.terms), len(own) - 1)] == self.terms].sum())
+        score = float(self.shares[_held(self.terms, passage)].sum())
         if score < MIN_SCORE:
             return None
-        question, answer = np.split(self.words, [len(self.words) - max(len(self.words) // 3, 1)])
-        found = _overlap(question, passage), _overlap(answer, passage)
-        return (score, *found) if min(found) >= MIN_OVERLAP else None
+        cut = len(self.words) - max(len(self.words) // 3, 1)
+        answer = _overlap(self.words[cut:], passage)
+        if answer < MIN_OVERLAP:
+            return None
+        question = _overlap(self.words[:cut], passage)
+        return (score, question, answer) if question >= MIN_OVERLAP else None
 
 
 @dataclass(frozen=True)
