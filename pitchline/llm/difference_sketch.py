@@ -9,7 +9,8 @@ leaves only the digests that differ, and peeling recovers them: a cell with a
 single digest gives it away and frees its other cells. If peeling fails, a
 larger table is tried. The fingerprint is one small table; texts are
 compared in groups of a few digests with a table each, so that a failure costs
-little. Everything runs as built-in expressions.
+little. Stored fingerprints are compared in the same way, without the texts, as
+long as few digests differ. Everything runs as built-in expressions.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ CELL_BITS = (2, 4, 7, 10, 14)
 #: Digest bits below this one choose cells, those above it groups.
 _GROUP_BIT = 42
 ROUNDS = 10
+#: Fields of a cell and their hexadecimal digits in a stored fingerprint.
+_FIELDS = (("count", 4), ("digest", 16), ("check", 8))
 GROUP_DIGESTS = 4
 
 
@@ -59,6 +62,11 @@ def _marks(cell: Column, bits: Column) -> Column:
     return F.struct(_up(low, part).alias("mask"), _up(low.bitwiseAND(cell.cast("long")), part).alias("value"))
 
 
+def _check(digest: Column) -> Column:
+    """Tells a cell's single digest from the XOR of several."""
+    return F.xxhash64(digest).bitwiseAND(F.lit(0xFFFFFFFF))
+
+
 def _cell(marks: Column, count: Column, digest: Column, check: Column) -> Column:
     return F.struct(marks.alias("marks"), count.alias("count"), digest.alias("digest"), check.alias("check"))
 
@@ -70,7 +78,7 @@ def table(digests: Column, bits: Column) -> Column:
     return F.transform(F.transform(cells, lambda i: _marks(i, bits)), lambda m: _once(
         _own(digests, m["mask"], m["value"]), lambda own: _cell(
             m, F.size(own), F.aggregate(own, zero, lambda c, d: c.bitwiseXOR(d)),
-            F.aggregate(own, zero, lambda c, d: c.bitwiseXOR(F.xxhash64(d))))))
+            F.aggregate(own, zero, lambda c, d: c.bitwiseXOR(_check(d))))))
 
 
 def subtract(old: Column, new: Column) -> Column:
@@ -94,7 +102,7 @@ def peel(cells: Column) -> Column:
             marks, c["count"] - d["times"], c["digest"].bitwiseXOR(d["digest"]), c["check"].bitwiseXOR(d["check"])))))
 
     def peeled(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda c: c["count"].isin(1, -1) & (c["check"] == F.xxhash64(c["digest"])))
+        single = F.filter(state["cells"], lambda c: c["count"].isin(1, -1) & (c["check"] == _check(c["digest"])))
         single = F.array_distinct(F.transform(single, lambda c: F.struct(
             c["digest"].alias("digest"), c["count"].alias("times"), c["check"].alias("check"))))
         return F.when(state["ended"], state).otherwise(_once(single, lambda found: F.struct(
@@ -134,16 +142,40 @@ def differing(pair: Column) -> Column:
             _split(part, n["inner"], F.lit(_GROUP_BIT) + n["outer"]), lambda x: recover(x["old"], x["new"]))))))
 
 
-def likeness(old: Column, new: Column) -> Column:
-    """Share of two texts' digests that both have, from 0 to 1; 1 for two empty texts."""
-    def compare(x: Column) -> Column:
-        total = F.size(x["old"]) + F.size(x["new"])
-        return F.when(total == 0, F.lit(1.0)).otherwise(1 - F.size(differing(x)) / total)
-    return _once(F.struct(old.alias("old"), new.alias("new")), compare)
+def fingerprint_cells(digests: Column) -> Column:
+    """The lookup table that a fingerprint holds."""
+    return _once(digests, lambda d: table(d, F.lit(FINGERPRINT_BITS)))
+
+
+def fingerprint(cells: Column) -> Column:
+    """A fingerprint's table as text: each cell's count, XOR of digests and XOR of checks in hexadecimal digits."""
+    return F.array_join(F.transform(cells, lambda c: F.concat(*(
+        F.lpad(F.hex(c[name].cast("long")), width, "0") for name, width in _FIELDS))), "")
+
 
+def stored_cells(text: Column) -> Column:
+    """The table of a stored fingerprint."""
+    def cell(i: Column, x: Column) -> Column:
+        parts, at = [], i * sum(width for _, width in _FIELDS) + 1
+        for _, width in _FIELDS:
+            parts.append(F.conv(F.substring(x, at, F.lit(width)), 16, -10).cast("long"))
+            at = at + width
+        return _cell(_marks(i, F.lit(FINGERPRINT_BITS)), parts[0].cast("int"), *parts[1:])
+    return _once(text, lambda x: F.transform(F.sequence(F.lit(0), F.lit(3 * 2**FINGERPRINT_BITS - 1)), lambda i: cell(i, x)))
 
-def fingerprint(digests: Column) -> Column:
-    """The smallest table as text: each cell's count and XOR of digests in hexadecimal digits."""
-    cells = _once(digests, lambda d: table(d, F.lit(FINGERPRINT_BITS)))
-    return F.array_join(F.transform(cells, lambda c: F.concat(
-        F.lpad(F.hex(c["count"].cast("long")), 4, "0"), F.lpad(F.hex(c["digest"]), 16, "0"))), "")
+
+def likeness(old: Column, new: Column, old_cells: Column | None = None, new_cells: Column | None = None) -> Column:
+    """Share of two texts' digests that both have, from 0 to 1; 1 for two empty texts.
+
+    The fingerprints' tables are compared first. Only where they can't give all
+    differing digests, larger ones are made.
+    """
+    old_cells = fingerprint_cells(old) if old_cells is None else old_cells
+    new_cells = fingerprint_cells(new) if new_cells is None else new_cells
+
+    def compare(x: Column) -> Column:
+        total = F.size(x["old"]) + F.size(x["new"])
+        differ = _once(peel(subtract(x["old_cells"], x["new_cells"])),
+                       lambda found: F.when(found.isNotNull(), F.size(found)).otherwise(F.size(differing(x))))
+        return F.when(total == 0, F.lit(1.0)).otherwise(1 - differ / total)
+    return _once(F.struct(old.alias("old"), new.alias("new"), old_cells.alias("old_cells"), new_cells.alias("new_cells")), compare)

@@ -225,6 +225,20 @@ def test_sketch_recovers_the_differing_paragraphs(spark):
     assert row.same == 1.0
 
 
+def test_stored_fingerprints_give_the_differing_digests(spark):
+    old, new = "\n".join(_words(i, 12) for i in range(40)), "\n".join(_words(i, 12) for i in (*range(38), 50, 51, 52))
+    rows = spark.createDataFrame([(old, new)], "old string, new string").select(*(
+        sketched.alias(name) for c in ("old", "new") for name, sketched in (
+            (c, difference_sketch.paragraph_digests(F.col(c))),
+            (f"{c}_print", difference_sketch.fingerprint(difference_sketch.fingerprint_cells(difference_sketch.paragraph_digests(F.col(c))))))))
+    row = rows.select("old", "new", difference_sketch.peel(difference_sketch.subtract(
+        *(difference_sketch.stored_cells(F.col(f"{c}_print")) for c in ("old", "new")))).alias("found"),
+        difference_sketch.likeness(F.col("old"), F.col("new")).alias("near")).first()
+    assert {(d.digest, d.times) for d in row.found} == {
+        *((x, 1) for x in set(row.old) - set(row.new)), *((x, -1) for x in set(row.new) - set(row.old))}
+    assert abs(row.near - (1 - len(set(row.old) ^ set(row.new)) / (len(row.old) + len(row.new)))) < 1e-12
+
+
 def test_short_texts_are_alike_in_part(spark):
     for n in (4, 12, 40):
         old, other = _words(1, n).split(), _words(2, n).split()
