@@ -22,13 +22,13 @@ PARAGRAPH = r"\s*+(?:\S++[^\S\n]*+){1,16}+\n*+|\s++"
 OPENING, WORD = r"^\s*+(?:\S++\s*+){1,16}+", r"\s*+\S++\s*+"
 #: Digest bits that choose a cell in each of a table's three parts: in the fingerprint, and in the tables tried in turn.
 FINGERPRINT_BITS = 3
-CELL_BITS = (2, 4, 7, 10, 14)
+CELL_BITS = (1, 2, 4, 7, 10, 14)
 #: Digest bits below this one choose cells, those above it groups.
 _GROUP_BIT = 42
 ROUNDS = 10
 #: Fields of a cell and their hexadecimal digits in a stored fingerprint.
 _FIELDS = (("count", 4), ("digest", 16), ("check", 8))
-GROUP_DIGESTS = 4
+GROUP_DIGESTS = 1
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -121,6 +121,19 @@ def recover(old: Column, new: Column, sizes: tuple[int, ...] = CELL_BITS) -> Col
         found.isNotNull(), found).otherwise(peel(subtract(table(old, bits), table(new, bits)))))
 
 
+def recover_few(old: Column, new: Column) -> Column:
+    """Like :func:`recover`, but a table of one cell comes first: it is enough where at most one digest differs."""
+    kind = "array<struct<digest: bigint, times: int, check: bigint>>"
+    zero = F.lit(0).cast("long")
+
+    def summed(find) -> Column:
+        return F.aggregate(new, F.aggregate(old, zero, lambda c, d: c.bitwiseXOR(find(d))), lambda c, d: c.bitwiseXOR(find(d)))
+    cell = F.struct((F.size(old) - F.size(new)).alias("times"), summed(lambda d: d).alias("digest"), summed(_check).alias("check"))
+    return _once(cell, lambda c: F.when((c["times"] == 0) & (c["digest"] == 0) & (c["check"] == 0), F.array().cast(kind)).when(
+        c["times"].isin(1, -1) & (c["check"] == _check(c["digest"])),
+        F.array(F.struct(c["digest"], c["times"], c["check"]))).otherwise(recover(old, new)))
+
+
 def _split(pair: Column, doublings: Column, first_bit: Column) -> Column:
     """Deal both texts' digests into 2**doublings groups by their bits from ``first_bit`` on."""
     last = _up(F.lit(1).cast("long"), doublings) - 1
@@ -130,7 +143,7 @@ def _split(pair: Column, doublings: Column, first_bit: Column) -> Column:
 
 
 def differing(pair: Column) -> Column:
-    """Digests that differ between a struct's ``old`` and ``new`` ones, compared in groups of about four.
+    """Digests that differ between a struct's ``old`` and ``new`` ones, compared in groups of about one.
 
     Groups are made in two steps, so that the work on a long text stays well below its length squared.
     """
@@ -139,7 +152,7 @@ def differing(pair: Column) -> Column:
     outer = F.shiftright(doublings, 1)
     return _once(F.struct(outer.alias("outer"), (doublings - outer).alias("inner")), lambda n: F.flatten(F.transform(
         _split(pair, n["outer"], F.lit(_GROUP_BIT)), lambda part: F.flatten(F.transform(
-            _split(part, n["inner"], F.lit(_GROUP_BIT) + n["outer"]), lambda x: recover(x["old"], x["new"]))))))
+            _split(part, n["inner"], F.lit(_GROUP_BIT) + n["outer"]), lambda x: recover_few(x["old"], x["new"]))))))
 
 
 def fingerprint_cells(digests: Column) -> Column:
