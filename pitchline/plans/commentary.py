@@ -224,6 +224,105 @@ FROM m WHERE contains(after, ')') GROUP BY ALL
 """
 
 
+# A goal line's running score: the number before its first comma, and the one before its first full stop after a digit.
+RUNNING_SCORE = (r"(?s)^[^,]*?([0-9]+),", r"(?s)^.*?([0-9]+)\. ")
+
+
+def comeback_points(df: DataFrame) -> DataFrame:
+    """Points won after falling behind and points lost after leading, per team.
+
+    Who was ahead at any goal is read before copies of a match are removed, so
+    the commentary itself isn't shuffled.
+    """
+    def ahead(side: int) -> Column:
+        def at(line: Column) -> Column:
+            own, other = (F.regexp_extract(line, RUNNING_SCORE[i], 1).try_cast("bigint") for i in (side - 1, 2 - side))
+            return line.startswith("Goal! ") & (own > other)
+        return F.coalesce(F.exists("event", lambda line: F.coalesce(at(line), F.lit(False))), F.lit(False))
+    named = df.where(F.col("team1_name").isNotNull() & F.col("team2_name").isNotNull())
+    matches = M.scored_matches(named.withColumns({"ahead1": ahead(1), "ahead2": ahead(2)}), extra=["ahead1", "ahead2"])
+    sides = M.team_sides(matches, keep=["competition", "ahead1", "ahead2"])
+    led = F.when(F.col("side") == 1, F.col("ahead1")).otherwise(F.col("ahead2"))
+    trailed = F.when(F.col("side") == 1, F.col("ahead2")).otherwise(F.col("ahead1"))
+    points = scores.result_points(F.col("goals_for"), F.col("goals_against"))
+    return sides.groupBy("competition", "team").agg(
+        F.count(F.lit(1)).alias("matches"), F.count_if(led).alias("led"), F.count_if(trailed).alias("trailed"),
+        F.sum(F.when(trailed, points).otherwise(0)).cast("bigint").alias("points_rescued"),
+        F.sum(F.when(led, 3 - points).otherwise(0)).cast("bigint").alias("points_dropped"))
+
+
+COMEBACK_POINTS_SQL = DISTINCT_RECORDS_SQL + r""",
+p AS (SELECT *, row_number() OVER () AS id, string_split(regexp_extract(event[1], ',(.*?)\.', 1), ',') AS parts
+      FROM d WHERE regexp_matches(event[1], ',(.*?)\.') AND team1_name IS NOT NULL AND team2_name IS NOT NULL),
+m AS (SELECT id, competition, trim(team1_name) AS t1, trim(team2_name) AS t2, event,
+             CAST(regexp_extract(parts[1], '\s([0-9]+)$', 1) AS BIGINT) AS g1, CAST(regexp_extract(parts[2], '\s([0-9]+)$', 1) AS BIGINT) AS g2
+      FROM p WHERE len(parts) = 2 AND regexp_matches(parts[1], '\s[0-9]+$') AND regexp_matches(parts[2], '\s[0-9]+$')),
+l AS (SELECT id, TRY_CAST(regexp_extract(line, '([0-9]+)$', 1) AS BIGINT) AS a, TRY_CAST(regexp_extract(rest, '([0-9]+)\. ', 1) AS BIGINT) AS b
+      FROM (SELECT id, string_split(line, ',')[1] AS line, line AS rest FROM (SELECT id, unnest(event) AS line FROM m)
+            WHERE starts_with(line, 'Goal! ') AND contains(line, ','))),
+x AS (SELECT m.*, coalesce(bool_or(a > b), false) AS up1, coalesce(bool_or(b > a), false) AS up2 FROM m LEFT JOIN l USING (id) GROUP BY ALL),
+s AS (SELECT competition, t1 AS team, g1 AS f, g2 AS g, up1 AS led, up2 AS trailed FROM x
+      UNION ALL SELECT competition, t2, g2, g1, up2, up1 FROM x),
+q AS (SELECT *, CASE WHEN f > g THEN 3 WHEN f = g THEN 1 ELSE 0 END AS points FROM s)
+SELECT competition, team, count(*) AS matches, count_if(led) AS led, count_if(trailed) AS trailed,
+       CAST(sum(CASE WHEN trailed THEN points ELSE 0 END) AS BIGINT) AS points_rescued,
+       CAST(sum(CASE WHEN led THEN 3 - points ELSE 0 END) AS BIGINT) AS points_dropped
+FROM q GROUP BY 1, 2
+"""
+
+# Player and club in a line of commentary: a goal's scorer follows the score and stands before the last bracket.
+GOAL_BY = r"(?s)^Goal! .*?[0-9]\. (.*) \((?!.* \()([^)]*)\)"
+FOUL_BY = r"(?s)^Foul by (.*?) \(([^)]*)\)"
+CARD_FOR = r"(?s)^(.*?) \(([^)]*)\)"
+SEASON_COUNTS = ["starts", "goals", "fouls", "bookings", "sendings_off"]
+
+
+def player_season_summary(df: DataFrame) -> DataFrame:
+    """Starts, goals, fouls and cards per player and club.
+
+    Each match is reduced to its (what, club, player) entries before copies are
+    removed. A line that tells of two things, such as a foul and its booking,
+    counts for both.
+    """
+    def entry(what: str, club: Column, player: Column) -> Column:
+        return F.struct(F.lit(what).alias("what"), scores.club_spelling(club).alias("team"), F.trim(player).alias("player"))
+
+    def told(line: Column) -> Column:
+        tests = [("goals", line.startswith("Goal! "), GOAL_BY), ("fouls", line.startswith("Foul by "), FOUL_BY),
+                 ("bookings", line.contains(" is booked for "), CARD_FOR), ("sendings_off", line.endswith(" is sent off."), CARD_FOR)]
+        return F.array(*(F.when(test & line.rlike(by), entry(what, F.regexp_extract(line, by, 2), F.regexp_extract(line, by, 1)))
+                         for what, test, by in tests))
+
+    def started(side: int) -> Column:
+        return F.transform(M.starters(f"team{side}_startings"), lambda name: entry("starts", F.col(f"team{side}_name"), name))
+    none = F.array().cast("array<struct<what: string, team: string, player: string>>")
+    entries = [F.coalesce(e, none) for e in (F.flatten(F.transform("event", told)), started(1), started(2))]
+    matches = df.where(F.col("competition").isNotNull()).select(
+        *M.record_fingerprint(df), "competition", F.concat(*entries).alias("entries")).dropDuplicates(["_fp"])
+    return matches.select("competition", F.inline("entries")).where(F.col("team").isNotNull() & F.col("player").isNotNull()) \
+        .groupBy("competition", "team", "player").agg(*(F.count_if(F.col("what") == what).alias(what) for what in SEASON_COUNTS))
+
+
+PLAYER_SEASON_SUMMARY_SQL = DISTINCT_RECORDS_SQL + r""",
+l AS (SELECT competition, unnest(event) AS line FROM d),
+g AS (SELECT competition, 'goals' AS what, string_split(line, ' (')[-1] AS club,
+             regexp_replace(array_to_string(string_split(line, ' (')[:-2], ' ('), '^.*?[0-9]\. ', '', 's') AS player
+      FROM l WHERE starts_with(line, 'Goal! ') AND contains(line, ' (')
+             AND regexp_matches(array_to_string(string_split(line, ' (')[:-2], ' ('), '[0-9]\. ')),
+o AS (SELECT competition, line, string_split(line, ' (')[1] AS player, array_to_string(string_split(line, ' (')[2:], ' (') AS club
+      FROM l WHERE contains(line, ' (')),
+e AS (SELECT competition, what, club, player FROM g
+      UNION ALL SELECT competition, 'fouls', club, player[9:] FROM o WHERE starts_with(line, 'Foul by ')
+      UNION ALL SELECT competition, 'bookings', club, player FROM o WHERE contains(line, ' is booked for ')
+      UNION ALL SELECT competition, 'sendings_off', club, player FROM o WHERE ends_with(line, ' is sent off.')),
+a AS (SELECT competition, what, string_split(club, ')')[1] AS club, player FROM e WHERE contains(club, ')')
+      UNION ALL SELECT competition, 'starts', team1_name, unnest(list_distinct(list_transform(team1_startings, lambda x: trim(x)))) FROM d
+      UNION ALL SELECT competition, 'starts', team2_name, unnest(list_distinct(list_transform(team2_startings, lambda x: trim(x)))) FROM d)
+SELECT competition, trim(regexp_replace(replace(club, '&', 'and'), '\s+', ' ', 'g')) AS team, trim(player) AS player,
+       count_if(what = 'starts') AS starts, count_if(what = 'goals') AS goals, count_if(what = 'fouls') AS fouls,
+       count_if(what = 'bookings') AS bookings, count_if(what = 'sendings_off') AS sendings_off
+FROM a WHERE club IS NOT NULL AND player IS NOT NULL GROUP BY 1, 2, 3
+"""
 
 
 commentary_event_counts_from_dir = over_table(commentary_event_counts)
@@ -232,3 +331,5 @@ offside_count_mismatches_from_dir = over_table(offside_count_mismatches)
 outlier_matches_from_dir = over_table(outlier_matches)
 top_scorers_from_commentary_from_dir = over_table(top_scorers_from_commentary)
 player_discipline_from_dir = over_table(player_discipline)
+comeback_points_from_dir = over_table(comeback_points)
+player_season_summary_from_dir = over_table(player_season_summary)

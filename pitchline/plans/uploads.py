@@ -2,11 +2,12 @@
 
 * ``match_record_history``  - each version of a match record, when it was valid and what changed
 * ``landing_pickup_delays`` - which triggered run picked an upload up, and how long it waited
+* ``landing_storage_by_day`` - objects and bytes held on each day
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchline.functions import json_text as J
@@ -14,6 +15,8 @@ from pitchline.operators.blocks import following_minimum, in_blocks
 from pitchline.plans.landing import DEFAULT_PREFIX
 from pitchline.sources.tables import arrival_events, landing_files, over_table
 
+DAY_MICROS = 24 * 3600 * 1_000_000
+
 
 def match_record_history(landing: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """One row per version of a match record.
@@ -88,6 +91,60 @@ FROM judged
 """
 
 
+def landing_storage_by_day(arrivals: DataFrame) -> DataFrame:
+    """Objects and bytes held at the end of each day, and the byte hours used in it.
+
+    Each version adds one change where its storage starts and one where it
+    ends. Running totals over one row per day give the rest, so a version costs
+    the same however long it stays.
+    """
+    written = F.col("event_type") == "finalize"
+    versions = arrivals.groupBy("object_name", "generation").agg(
+        F.min(F.when(written, F.col("updated"))).alias("start"),
+        F.min(F.when(F.col("event_type").isin("archive", "delete"), F.col("updated"))).alias("end"),
+        F.coalesce(F.max(F.when(written, F.col("size_bytes"))), F.lit(0)).alias("size")) \
+        .where(F.col("start").isNotNull() & (F.col("end").isNull() | (F.col("end") > F.col("start"))))
+
+    def change(at: str, sign: int) -> Column:
+        return F.struct(F.col(at).alias("at"), F.lit(sign).alias("objects"), (F.col("size") * sign).alias("bytes"))
+    changes = versions.select(F.inline(F.array(change("start", 1), change("end", -1)))).where(F.col("at").isNotNull())
+    # what happens at midnight already counts for that midnight, so for the day before
+    changes = changes.withColumn("day", F.to_date(F.col("at") - F.expr("INTERVAL 1 MICROSECOND")))
+    left = F.unix_micros(F.date_add("day", 1).cast("timestamp")) - F.unix_micros("at")
+    days = changes.groupBy("day").agg(F.sum("objects").alias("objects"), F.sum("bytes").alias("bytes"), F.sum(
+        F.col("bytes").cast("decimal(20,0)") * left.cast("decimal(12,0)")).alias("part"))
+    span = arrivals.agg(F.to_date(F.min(F.when(written, F.col("updated")))).alias("first"), F.to_date(F.max("updated")).alias("last")) \
+        .where(F.col("first").isNotNull())
+    # the day before the first one takes in versions written at the very first midnight
+    calendar = span.select("first", F.explode(F.sequence(F.date_sub("first", 1), "last")).alias("day"))
+    until = Window.orderBy("day")
+    held = calendar.join(days, "day", "left").select(
+        "day", "first", F.coalesce("part", F.lit(0)).alias("part"),
+        *(F.coalesce(F.sum(c).over(until), F.lit(0)).alias(c) for c in ("objects", "bytes")))
+    return held.withColumn("before", F.lag("bytes", 1, 0).over(until)).where(F.col("day") >= F.col("first")).select(
+        "day", "objects", "bytes",
+        ((F.col("before").cast("decimal(20,0)") * DAY_MICROS + F.col("part")).cast("double") / 3.6e9).alias("byte_hours"))
+
+
+LANDING_STORAGE_BY_DAY_SQL = r"""
+WITH v AS (
+  SELECT min(updated) FILTER (event_type = 'finalize') AS s, min(updated) FILTER (event_type IN ('archive', 'delete')) AS e,
+         coalesce(max(size_bytes) FILTER (event_type = 'finalize'), 0) AS size
+  FROM arrival_events GROUP BY object_name, generation),
+d AS (
+  SELECT CAST(unnest(generate_series(date_trunc('day', min(updated) FILTER (event_type = 'finalize'))::TIMESTAMP,
+                                     date_trunc('day', max(updated))::TIMESTAMP, INTERVAL 1 DAY)) AS DATE) AS day FROM arrival_events),
+x AS (
+  SELECT day, size, s <= day + INTERVAL 1 DAY AND (e IS NULL OR e > day + INTERVAL 1 DAY) AS held,
+         greatest(epoch_us(least(coalesce(e::TIMESTAMP, day + INTERVAL 1 DAY), day + INTERVAL 1 DAY)) - epoch_us(greatest(s::TIMESTAMP, day::TIMESTAMP)), 0) AS us
+  FROM d LEFT JOIN v ON s IS NOT NULL AND (e IS NULL OR e > s))
+SELECT day, count_if(held) AS objects, CAST(coalesce(sum(size) FILTER (held), 0) AS BIGINT) AS bytes,
+       coalesce(sum(size::HUGEINT * us), 0)::DOUBLE / 3.6e9 AS byte_hours
+FROM x GROUP BY day
+"""
+
+
+landing_storage_by_day_from_dir = over_table(landing_storage_by_day, "arrival_events")
 match_record_history_from_dir = over_table(match_record_history, "landing_files")
 
 
