@@ -2,6 +2,7 @@
 
 * ``team_match_facts``      - one clean row per team and match, club spellings unified
 * ``incomplete_matchweeks`` - weeks in which some of a competition's teams have no match
+* ``repair_match_results``  - scores and weeks of matches whose own fields are damaged
 """
 
 from __future__ import annotations
@@ -76,6 +77,41 @@ def incomplete_matchweeks(df: DataFrame) -> DataFrame:
         "competition", "week", F.coalesce("matches", F.lit(0)).alias("matches"), "absent_teams")
 
 
+# A closing line's score: a number before the last comma, and one before the final full stop.
+CLOSING_SCORE = r"(?s)\s([0-9]+),[^,]*\s([0-9]+)\.\z"
+CLOSING_LINES = ("Match ends, ", "Second Half ends, ")
+
+
+def repair_match_results(df: DataFrame) -> DataFrame:
+    """One row per distinct match, with its score and week recovered where possible.
+
+    The score comes from the first line that closes the match, or else the
+    second half, wherever it stands. A week that can't be read is the only one
+    in which neither club plays, if there is just one. Clubs are compared by
+    their sets of weeks, of 38 at most.
+    """
+    def closing(start: str) -> Column:
+        return F.get(F.filter("event", lambda line: line.startswith(start) & line.rlike(CLOSING_SCORE)), 0)
+    week = scores.strict_week(F.col("matchweek"))
+    rows = df.where(F.col("competition").isNotNull()).select(
+        *M.record_fingerprint(df), "competition", "team1_name", "team2_name", F.when(week.between(1, LAST_WEEK), week).alias("given"),
+        F.coalesce(*map(closing, CLOSING_LINES)).alias("score_line"),
+        *(F.lower(scores.club_spelling(F.col(f"team{i}_name"))).alias(f"club{i}") for i in (1, 2))).dropDuplicates(["_fp"])
+    given = rows.where(F.col("given").isNotNull())
+    busy = given.select("competition", "given", F.explode(F.array("club1", "club2")).alias("club")).where(F.col("club").isNotNull()) \
+        .groupBy("competition", "club").agg(F.collect_set("given").alias("weeks"))
+    rows = rows.join(given.groupBy("competition").agg(F.max("given").alias("last")), "competition", "left")
+    for i in (1, 2):
+        rows = rows.join(busy.select("competition", F.col("club").alias(f"club{i}"), F.col("weeks").alias(f"weeks{i}")),
+                         ["competition", f"club{i}"], "left")
+    none = F.array().cast("array<bigint>")
+    free = F.array_except(F.sequence(F.lit(1).cast("long"), "last"), F.concat(F.coalesce("weeks1", none), F.coalesce("weeks2", none)))
+    only = F.when(F.col("given").isNull() & F.col("club1").isNotNull() & F.col("club2").isNotNull() & (F.size(free) == 1), F.get(free, 0))
+    return rows.withColumn("only", only).select(
+        "competition", "team1_name", "team2_name", F.coalesce("given", "only").alias("week"), F.col("only").isNotNull().alias("week_recovered"),
+        *(F.regexp_extract("score_line", CLOSING_SCORE, i).try_cast("bigint").alias(f"goals{i}") for i in (1, 2)), "score_line")
+
+
 _FLAT_SQL = r"""
 WITH d AS (
   SELECT DISTINCT competition, event, matchweek, team1_name, team1_startings, team1_stat,
@@ -124,6 +160,29 @@ SELECT competition, week, (SELECT count(DISTINCT (lower(t1), lower(t2))) FROM f
 FROM a
 """
 
+REPAIR_MATCH_RESULTS_SQL = _FLAT_SQL + r""",
+r AS (
+  SELECT competition, team1_name, team2_name, lower(t1) AS c1, lower(t2) AS c2, CASE WHEN week BETWEEN 1 AND 38 THEN week END AS given,
+         list_filter(event, lambda x: regexp_matches(x, '\s[0-9]+,[^,]*\s[0-9]+\.$')) AS lines FROM f),
+b AS (
+  SELECT competition, c1 AS club, given FROM r WHERE given IS NOT NULL UNION SELECT competition, c2, given FROM r WHERE given IS NOT NULL),
+w AS (SELECT competition, unnest(generate_series(1, max(given))) AS week FROM r GROUP BY competition),
+p AS (
+  SELECT c.competition, c1, c2, min(w.week) AS week
+  FROM (SELECT DISTINCT competition, c1, c2 FROM r WHERE given IS NULL AND c1 IS NOT NULL AND c2 IS NOT NULL) c JOIN w USING (competition)
+  WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.competition = c.competition AND b.given = w.week AND b.club IN (c.c1, c.c2))
+  GROUP BY 1, 2, 3 HAVING count(*) = 1),
+s AS (
+  SELECT r.*, p.week AS found, coalesce(list_filter(lines, lambda x: starts_with(x, 'Match ends, '))[1],
+                                        list_filter(lines, lambda x: starts_with(x, 'Second Half ends, '))[1]) AS score_line
+  FROM r LEFT JOIN p ON r.given IS NULL AND p.competition = r.competition AND p.c1 = r.c1 AND p.c2 = r.c2)
+SELECT competition, team1_name, team2_name, coalesce(given, found) AS week, found IS NOT NULL AS week_recovered,
+       TRY_CAST(regexp_extract(score_line, '\s([0-9]+),[^,]*$', 1) AS BIGINT) AS goals1,
+       TRY_CAST(regexp_extract(score_line, '\s([0-9]+)\.$', 1) AS BIGINT) AS goals2, score_line
+FROM s
+"""
+
 
 team_match_facts_from_dir = over_table(team_match_facts)
 incomplete_matchweeks_from_dir = over_table(incomplete_matchweeks)
+repair_match_results_from_dir = over_table(repair_match_results)

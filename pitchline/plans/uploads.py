@@ -2,6 +2,7 @@
 
 * ``match_record_history``  - each version of a match record, when it was valid and what changed
 * ``landing_pickup_delays`` - which triggered run picked an upload up, and how long it waited
+* ``offside_total_restatements`` - why a club's offsides total changed: new matches or corrections
 * ``landing_storage_by_day`` - objects and bytes held on each day
 """
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchline.functions import json_text as J
+from pitchline.functions import scores
 from pitchline.operators.blocks import following_minimum, in_blocks
 from pitchline.plans.landing import DEFAULT_PREFIX
 from pitchline.sources.tables import arrival_events, landing_files, over_table
@@ -91,6 +93,36 @@ FROM judged
 """
 
 
+def offside_total_restatements(landing: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Daily changes of each club's offsides total, split into new matches and corrections.
+
+    Each match key keeps its last write of a day, reduced to club names and
+    offsides. A key's first day adds to its clubs; each later one takes back
+    what the key added before and adds the new values.
+    """
+    writes = landing.where(F.col("file_name").startswith(prefix)).select(
+        "created_at", "generation", F.inline(J.object_members("body"))) \
+        .where(J.valid_match_key(F.col("key")) & F.col("value").startswith("{")) \
+        .select("key", F.to_date("created_at").alias("load_date"), F.struct("created_at", "generation", "position").alias("place"),
+                J.typed_match_record("value").alias("r"))
+    sides = F.array(*(F.struct(scores.offside_name(F.col(f"r.team{i}_name")).alias("team_names"),
+                               F.coalesce(f"r.team{i}_stat.offsides", F.lit(0)).alias("offsides")) for i in (1, 2)))
+    daily = writes.select("key", "load_date", "place", sides.alias("sides")).groupBy("key", "load_date").agg(
+        F.max_by("sides", "place").alias("sides"))
+    daily = daily.withColumn("before", F.lag("sides").over(Window.partitionBy("key").orderBy("load_date")))
+
+    def changes(column: str, sign: int) -> Column:
+        return F.transform(column, lambda s: F.struct(s["team_names"].alias("team_names"), (s["offsides"] * sign).alias("change")))
+    is_new = F.col("before").isNull()
+    totals = daily.select("load_date", is_new.alias("is_new"), F.inline(
+        F.when(is_new, changes("sides", 1)).otherwise(F.concat(changes("sides", 1), changes("before", -1))))) \
+        .groupBy("load_date", "team_names").agg(*(F.sum(F.when(F.col("is_new") == new, F.col("change")).otherwise(0)).alias(name)
+                                                  for name, new in (("from_new", True), ("from_corrections", False))))
+    return totals.withColumn("total_offsides", F.sum(F.col("from_new") + F.col("from_corrections")).over(
+        Window.partitionBy("team_names").orderBy("load_date"))).where((F.col("from_new") != 0) | (F.col("from_corrections") != 0)) \
+        .select("load_date", "team_names", "from_new", "from_corrections", "total_offsides")
+
+
 def landing_storage_by_day(arrivals: DataFrame) -> DataFrame:
     """Objects and bytes held at the end of each day, and the byte hours used in it.
 
@@ -145,6 +177,7 @@ FROM x GROUP BY day
 
 
 landing_storage_by_day_from_dir = over_table(landing_storage_by_day, "arrival_events")
+offside_total_restatements_from_dir = over_table(offside_total_restatements, "landing_files")
 match_record_history_from_dir = over_table(match_record_history, "landing_files")
 
 

@@ -56,6 +56,49 @@ def test_history_equals_a_replay(spark, folder, scratch_dir):
         assert rows_of(spark.read.parquet(f"{scratch_dir}/history")) == found
 
 
+def restated(landing):
+    """Totals added up again from all records at the end of every day."""
+    def total(records):
+        out = defaultdict(int)
+        for r in map(plain, records.values()):
+            for i in (1, 2):
+                name, stat = r.get(f"team{i}_name"), r.get(f"team{i}_stat")
+                value = stat.get("offsides") if isinstance(stat, dict) else None
+                whole = (isinstance(value, int) and not isinstance(value, bool)) or (isinstance(value, str) and value.lstrip("-").isdigit())
+                out[name and name.replace("&", "and")] += int(value) if whole else 0
+        return out
+    days, records, rows = defaultdict(list), {}, []
+    for r in sorted(landing, key=lambda r: (r["created_at"], r["generation"])):
+        if r["file_name"].startswith("feed_"):
+            days[r["created_at"].date()] += [(k, v) for k, v in parse(r["body"]) or [] if valid(k) and isinstance(v, Obj)]
+    for day, writes in sorted(days.items()):
+        before, known = total(records), set(records)
+        records.update(writes)
+        after, new = total(records), total({k: v for k, v in records.items() if k not in known})
+        rows += [(day, club, new[club], after[club] - before[club] - new[club], after[club]) for club in {*before, *after}
+                 if new[club] or after[club] != before[club]]
+    return sorted(rows, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_restatements_equal_recounted_totals(spark, folder):
+    assert rows_of(U.offside_total_restatements_from_dir(spark, f"{data_root()}/{folder}")) == restated(table(folder, "landing_files"))
+
+
+def test_restatements_of_corrected_and_renamed_clubs(spark):
+    def match(club, other, offsides):
+        return {"team1_name": club, "team2_name": other, "team1_stat": {"offsides": offsides}, "team2_stat": {"offsides": 1}}
+    bodies = [{"1": match("Oak & Fir", "Elm", 3), "01": match("Elm", None, "2")}, {"1": match("Oak and Fir", "Elm", 5), "2": match("Elm", "Ash", 2.5)},
+              {"1": match("Ash", "Elm", 5)}, {"1": 7, "x": match("Ash", "Elm", 9)}]
+    landing = [{"file_name": "feed_x", "generation": i, "created_at": datetime.datetime(2024, 1, 1 + i), "body": json.dumps(b)}
+               for i, b in enumerate(bodies)]
+    frame = spark.createDataFrame(landing, "file_name string, generation long, created_at timestamp, body string")
+    found = rows_of(U.offside_total_restatements(frame))
+    assert found == restated(landing)
+    assert (datetime.date(2024, 1, 2), "Oak and Fir", 0, 2, 5) in found
+    assert U.offside_total_restatements(frame.where("false")).count() == 0
+
+
 def test_history_of_one_busy_key_spans_blocks(spark, several_blocks):
     draw, start = random.Random(3), datetime.datetime(2024, 1, 1)
     landing = [{"file_name": "feed_x", "file_path": f"landing/{i % 5}", "generation": i, "created_at": start + datetime.timedelta(hours=i // 2),
