@@ -38,3 +38,7 @@ def kept_steps(documents, monkeypatch):
 def test_ingest_stream_decodes_few_documents_at_a_time(documents, kept_steps, scratch_dir):
     landing_streams.IngestBatch(scratch_dir)(documents, 0)
     assert kept_steps[0] == {"BatchEvalPython"}
+
+
+def test_landing_documents_are_decoded_few_at_a_time(documents):
+    assert python_steps(landing.decode_landing_documents(documents)) == {"BatchEvalPython"}
