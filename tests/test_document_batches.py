@@ -42,3 +42,7 @@ def test_ingest_stream_decodes_few_documents_at_a_time(documents, kept_steps, sc
 
 def test_landing_documents_are_decoded_few_at_a_time(documents):
     assert python_steps(landing.decode_landing_documents(documents)) == {"BatchEvalPython"}
+
+
+def test_duplicate_keys_are_found_in_few_documents_at_a_time(documents):
+    assert python_steps(landing.duplicate_key_report(documents)) == {"BatchEvalPython"}
