@@ -46,3 +46,7 @@ def test_landing_documents_are_decoded_few_at_a_time(documents):
 
 def test_duplicate_keys_are_found_in_few_documents_at_a_time(documents):
     assert python_steps(landing.duplicate_key_report(documents)) == {"BatchEvalPython"}
+
+
+def test_record_history_decodes_few_documents_at_a_time(documents):
+    assert python_steps(documents.select(J.keyed_records("body"))) == {"BatchEvalPython"}
