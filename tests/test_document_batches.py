@@ -50,3 +50,7 @@ def test_duplicate_keys_are_found_in_few_documents_at_a_time(documents):
 
 def test_record_history_decodes_few_documents_at_a_time(documents):
     assert python_steps(documents.select(J.keyed_records("body"))) == {"BatchEvalPython"}
+
+
+def test_offside_restatements_decode_few_documents_at_a_time(documents):
+    assert python_steps(uploads.offside_total_restatements(documents)) == {"BatchEvalPython"}
