@@ -54,3 +54,8 @@ def test_record_history_decodes_few_documents_at_a_time(documents):
 
 def test_offside_restatements_decode_few_documents_at_a_time(documents):
     assert python_steps(uploads.offside_total_restatements(documents)) == {"BatchEvalPython"}
+
+
+def test_upsert_stream_decodes_few_documents_at_a_time(documents):
+    assert python_steps(landing_streams.upload_writes(documents)) == {"BatchEvalPython"}
+    assert python_steps(landing_streams.undecodable_uploads(documents)) == {"BatchEvalPython"}
