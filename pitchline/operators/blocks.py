@@ -22,11 +22,12 @@ def in_blocks(df: DataFrame, *order: str) -> DataFrame:
 def following_minimum(df: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
     """Add the least ``value`` among the later rows (by ``order``) of the same non-null keys, or of all rows."""
     placed = in_blocks(df, *keys, *order)
-    later = (1, Window.unboundedFollowing)
+    # taken from the end, a running minimum; a frame open to the end would be read again for each row
+    later = (Window.unboundedPreceding, -1)
     blocks = placed.groupBy(*keys, "block").agg(F.min(value).alias("_least"))
     if keys:
         blocks = blocks.select(*keys, "block", F.min("_least").over(
-            Window.partitionBy(*keys).orderBy("block").rowsBetween(*later)).alias("_later"))
+            Window.partitionBy(*keys).orderBy(F.desc("block")).rowsBetween(*later)).alias("_later"))
     else:  # one row for each task that wrote a block
         carried, rows = None, []
         for row in sorted(blocks.collect(), key=lambda r: r.block, reverse=True):
@@ -34,6 +35,6 @@ def following_minimum(df: DataFrame, keys: list[str], order: list[str], value: s
             carried = min((v for v in (row._least, carried) if v is not None), default=None)
         kind = placed.schema[value].dataType.simpleString()
         blocks = F.broadcast(df.sparkSession.createDataFrame(rows, f"block int, _later {kind}"))
-    inside = Window.partitionBy(*keys, "block").orderBy(*order).rowsBetween(*later)
+    inside = Window.partitionBy(*keys, "block").orderBy(*map(F.desc, order)).rowsBetween(*later)
     return placed.withColumn(name, F.min(value).over(inside)).join(blocks, [*keys, "block"]) \
         .withColumn(name, F.least(name, "_later")).drop("_later", "block")

@@ -209,3 +209,10 @@ def test_ledger_is_the_same_however_the_stream_is_cut(spark, scratch_dir, monkey
     assert rows_of(SL.ingest_ledger(spark, root)) == ledger_of(table("odd", "landing_files"))
     archived = {r.generation for r in spark.read.parquet(f"{root}/archive").collect()}
     assert archived == {r[0] for r in ledger_of(table("odd", "landing_files")) if r[2] == "loaded"}
+
+
+@pytest.mark.parametrize("keys", [[], ["k"]])
+def test_following_minimum_reads_no_row_again_for_each_row(spark, keys):
+    """A frame that is open to the end is read anew for every row."""
+    found = following_minimum(spark.sql("SELECT id AS i, id % 2 AS k, id AS v FROM range(9)"), keys, ["i"], "v", "later")
+    assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
