@@ -59,3 +59,9 @@ def test_offside_restatements_decode_few_documents_at_a_time(documents):
 def test_upsert_stream_decodes_few_documents_at_a_time(documents):
     assert python_steps(landing_streams.upload_writes(documents)) == {"BatchEvalPython"}
     assert python_steps(landing_streams.undecodable_uploads(documents)) == {"BatchEvalPython"}
+
+
+def test_refresh_decodes_few_documents_at_a_time(spark, documents, kept_steps, scratch_dir):
+    taken = spark.createDataFrame([("in/feed_1.json", 1, 1)], refresh.TAKEN)
+    refresh._load_batch(documents, taken, 1, f"{scratch_dir}/matches", f"{scratch_dir}/staging")
+    assert kept_steps[0] == {"BatchEvalPython"}
