@@ -65,3 +65,7 @@ def test_refresh_decodes_few_documents_at_a_time(spark, documents, kept_steps, s
     taken = spark.createDataFrame([("in/feed_1.json", 1, 1)], refresh.TAKEN)
     refresh._load_batch(documents, taken, 1, f"{scratch_dir}/matches", f"{scratch_dir}/staging")
     assert kept_steps[0] == {"BatchEvalPython"}
+
+
+def test_staged_lines_are_loaded_few_at_a_time(lines):
+    assert python_steps(staging.load_staged_records(lines)) == {"BatchEvalPython"}
