@@ -69,3 +69,7 @@ def test_refresh_decodes_few_documents_at_a_time(spark, documents, kept_steps, s
 
 def test_staged_lines_are_loaded_few_at_a_time(lines):
     assert python_steps(staging.load_staged_records(lines)) == {"BatchEvalPython"}
+
+
+def test_field_kinds_are_read_from_few_lines_at_a_time(lines):
+    assert python_steps(lines.select(J.field_kinds("line"))) == {"BatchEvalPython"}
