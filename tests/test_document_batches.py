@@ -73,3 +73,8 @@ def test_staged_lines_are_loaded_few_at_a_time(lines):
 
 def test_field_kinds_are_read_from_few_lines_at_a_time(lines):
     assert python_steps(lines.select(J.field_kinds("line"))) == {"BatchEvalPython"}
+
+
+def test_daily_load_decodes_few_documents_at_a_time(spark, documents, kept_steps, scratch_dir):
+    assert daily_load.load_new_days(spark, documents, scratch_dir) == 1
+    assert kept_steps[0] == {"BatchEvalPython"}
