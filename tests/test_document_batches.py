@@ -78,3 +78,7 @@ def test_field_kinds_are_read_from_few_lines_at_a_time(lines):
 def test_daily_load_decodes_few_documents_at_a_time(spark, documents, kept_steps, scratch_dir):
     assert daily_load.load_new_days(spark, documents, scratch_dir) == 1
     assert kept_steps[0] == {"BatchEvalPython"}
+
+
+def test_duplicate_records_are_found_in_few_lines_at_a_time(lines):
+    assert python_steps(staging.duplicate_staged_records(lines)) == {"BatchEvalPython"}
