@@ -82,3 +82,7 @@ def test_daily_load_decodes_few_documents_at_a_time(spark, documents, kept_steps
 
 def test_duplicate_records_are_found_in_few_lines_at_a_time(lines):
     assert python_steps(staging.duplicate_staged_records(lines)) == {"BatchEvalPython"}
+
+
+def test_upsert_by_arrival_decodes_few_documents_at_a_time(documents):
+    assert python_steps(landing.upsert_matches_by_arrival(documents)) == {"BatchEvalPython"}
