@@ -167,6 +167,19 @@ def test_word_memory_gives_the_same_ids_for_odd_texts():
         assert ids[at[i]:at[i + 1]].tolist() == encoder._encode(text or "")
 
 
+def test_words_that_differ_in_case_or_punctuation_are_encoded_once():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    encoder, own = encoding.WordEncoder(encoding.word_vocabulary()), Tokenizer.from_file(encoding.word_vocabulary())
+    texts = ["Garden garden, GARDEN!! (garden)", "J\u030c. j\u030c. \u0130. I\u0307. x\u0301, caf\u00e9's Caf\u00e9\u2019s don't! 'tis a'b", "\xa0a.\x1cb \u03a3\u0391\u03a3.",
+             "<|ENDOFTEXT|> A<|endoftext|>B. <|endoftext|", " ", "c3PO, a.b@c.d {x}_y #A1"]
+    ids, at = next(encoder.encode(pa.array(texts)))
+    assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)] == \
+        [own.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.lengths(pa.array(texts)).tolist() == np.diff(at).tolist()
+    assert {p for p in encoder.places if "garden" in p.lower()} == {"garden", "(garden"}
+
+
 @pytest.mark.parametrize("values", [[0], [0, 0, 0], [0, 5, 5, 9, 2**40], list(range(0, 100_000, 37))])
 def test_elias_fano_round_trip(values):
     code = token_files.EliasFano(token_files.EliasFano.encode(np.array(values)))
